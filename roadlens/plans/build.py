@@ -30,7 +30,11 @@ def default_model_root(spark: SparkSession, raw: DataFrame) -> str:
     return work_path(spark, "models", key)
 
 
-def load_or_build(spark: SparkSession, raw: DataFrame, root: str | None = None) -> Model:
+_AUTO = "auto"
+
+
+def load_or_build(spark: SparkSession, raw: DataFrame, root: str | None = None,
+                  fingerprint: str | None = _AUTO) -> Model:
     """Reuse the finished build of this input, or clean, normalize, validate and write one.
 
     Raises ``ModelValidationError`` (and writes no marker) when a table breaks
@@ -38,7 +42,7 @@ def load_or_build(spark: SparkSession, raw: DataFrame, root: str | None = None)
     """
     root = root or default_model_root(spark, raw)
     store = ModelStore(spark, root)
-    fp = fingerprint_of(spark, raw)
+    fp = fingerprint_of(spark, raw) if fingerprint == _AUTO else fingerprint
     version = store.latest(fp)
     if version is not None:
         return store.load(version)
@@ -53,3 +57,34 @@ def build_model(spark: SparkSession, raw: DataFrame, root: str | None = None) ->
     model = load_or_build(spark, raw, root)
     model.register_views(spark)
     return model.counts_frame(spark)
+
+
+def build_model_from_archives(spark: SparkSession, files: DataFrame,
+                              root: str | None = None) -> DataFrame:
+    """Build (or reuse) the model straight from raw export files.
+
+    The files are parsed once, strictly (any ragged record or missing column
+    fails the whole build: no tables, no marker), into a landing folder of
+    this run, from which the model is built as from landed rows.
+    """
+    from roadlens.schema import REQUIRED_COLUMNS
+    from roadlens.session import remove_own_path
+    from roadlens.sources.exports import export_records
+
+    root = root or default_model_root(spark, files)
+    store = ModelStore(spark, root)
+    fp = fingerprint_of(spark, files)
+    version = store.latest(fp)
+    if version is not None:
+        model = store.load(version)
+    else:
+        import uuid
+
+        landing = f"{root}/_landing-{uuid.uuid4().hex}"
+        try:
+            export_records(files).select(*REQUIRED_COLUMNS).write.parquet(landing)
+            model = store.write(build_tables(clean_staging(spark.read.parquet(landing))), fp)
+        finally:
+            remove_own_path(spark, landing)
+    model.register_views(spark)
+    return model.counts_frame(spark)

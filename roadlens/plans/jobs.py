@@ -239,3 +239,118 @@ def deadly_hex_map_job(spark, folder):
 
 def accident_coordinates_job(spark, folder):
     return geo.accident_coordinates(model(spark, folder))
+
+
+# --- inspection and SQL ---------------------------------------------------
+
+def list_tables_job(spark, folder):
+    from roadlens.operators.profile import list_tables
+    return list_tables(spark, model(spark, folder))
+
+
+def table_shape_job(spark, folder):
+    from roadlens.operators.profile import table_shape
+    return table_shape(spark, model(spark, folder))
+
+
+def table_columns_job(spark, folder):
+    from roadlens.operators.profile import table_columns
+    return table_columns(spark, model(spark, folder))
+
+
+def table_profile_job(spark, folder):
+    from roadlens.operators.profile import table_profile
+    return table_profile(model(spark, folder))
+
+
+def approx_table_profile_job(spark, folder):
+    from roadlens.operators.profile import table_profile
+    return table_profile(model(spark, folder), approx=True)
+
+
+def approx_state_points_job(spark, folder):
+    from roadlens.operators.profile import approx_state_points
+    return approx_state_points(model(spark, folder))
+
+
+def approx_age_quartiles_job(spark, folder):
+    from roadlens.operators.profile import approx_age_quartiles
+    return approx_age_quartiles(model(spark, folder))
+
+
+def run_sql_job(spark, folder):
+    """Example ad-hoc query with bound parameters: monthly accidents and deaths."""
+    from roadlens.plans.sql import MONTHLY_SEVERITY_SQL, run_sql
+    return run_sql(spark, model(spark, folder), MONTHLY_SEVERITY_SQL,
+                   death=PHYSICAL_STATE, since=_dt.date(2024, 1, 1))
+
+
+# --- raw export files -----------------------------------------------------
+
+def _export_files(spark, folder):
+    from roadlens.sources.landed import read_export_files
+    return read_export_files(spark, folder)
+
+
+def csv_scan_job(spark, folder):
+    from roadlens.sources.exports import csv_scan
+    return csv_scan(_export_files(spark, folder))
+
+
+def zip_csv_scan_job(spark, folder):
+    from roadlens.sources.exports import zip_csv_scan
+    return zip_csv_scan(_export_files(spark, folder))
+
+
+def normalize_headers_job(spark, folder):
+    from roadlens.sources.exports import normalize_headers
+    return normalize_headers(_export_files(spark, folder))
+
+
+def ingest_exports_job(spark, folder):
+    import hashlib
+
+    from roadlens.plans.ingest import ingest_exports
+    from roadlens.session import work_path
+    files = _export_files(spark, folder)
+    key = hashlib.sha1("\n".join(sorted(files.inputFiles())).encode()).hexdigest()[:16]
+    return ingest_exports(spark, files, work_path(spark, "raw", key))
+
+
+def build_model_from_archives_job(spark, folder):
+    from roadlens.plans.build import build_model_from_archives
+    return build_model_from_archives(spark, _export_files(spark, folder))
+
+
+# --- revisions, publishing, monitoring --------------------------------------
+
+def _revisions(spark, folder):
+    from roadlens.sources.landed import read_revisions
+    return read_revisions(spark, folder)
+
+
+def apply_revisions_job(spark, folder):
+    from roadlens.operators.revisions import apply_revisions
+    return apply_revisions(read_landed(spark, folder), _revisions(spark, folder))
+
+
+def refresh_model_with_revisions_job(spark, folder):
+    from roadlens.plans.refresh import refresh_model_with_revisions
+    return refresh_model_with_revisions(spark, read_landed(spark, folder), _revisions(spark, folder))
+
+
+def publish_reports_job(spark, folder):
+    import hashlib
+
+    from roadlens.plans.publish import publish_reports
+    from roadlens.session import work_path
+    landed = read_landed(spark, folder)
+    key = hashlib.sha1("\n".join(sorted(landed.inputFiles())).encode()).hexdigest()[:16]
+    return publish_reports(spark, landed, work_path(spark, "published", key), uf=STATE, br=HIGHWAY,
+                           after=AFTER, classification=SEVERITY, physical_state=PHYSICAL_STATE,
+                           weather=WEATHER, limit=HOTSPOT_LIMIT)
+
+
+def late_arrivals_job(spark, folder):
+    from roadlens.operators.monitoring import late_arrivals
+    return late_arrivals(read_landed(spark, folder))
