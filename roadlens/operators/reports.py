@@ -367,3 +367,8 @@ DISTINCT_STATES_SQL = _q("SELECT DISTINCT UF FROM Municipio")
 DISTINCT_HIGHWAYS_SQL = _q("SELECT DISTINCT Br FROM Trecho WHERE Br IS NOT NULL")
 DISTINCT_CLASSIFICATIONS_SQL = _q("SELECT DISTINCT Classificacao FROM Acidente")
 DISTINCT_PHYSICAL_STATES_SQL = _q("SELECT DISTINCT Estado_fisico FROM Envolveu_vitima")
+
+DEATHS_PER_HIGHWAY_SQL = _q("""
+SELECT t.Br, count(*) AS Mortes
+FROM Acidente a JOIN Envolveu_vitima ev ON ev.AID = a.ID LEFT JOIN Trecho t ON t.ID = a.TID
+WHERE ev.Estado_fisico = 'Óbito' GROUP BY t.Br""")

@@ -354,3 +354,54 @@ def publish_reports_job(spark, folder):
 def late_arrivals_job(spark, folder):
     from roadlens.operators.monitoring import late_arrivals
     return late_arrivals(read_landed(spark, folder))
+
+
+# --- streams ----------------------------------------------------------------
+
+def _stream_root(spark, folder, name):
+    import hashlib
+
+    from roadlens.session import work_path
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return work_path(spark, "streams", name, key)
+
+
+def _lines(spark, folder):
+    from roadlens.streaming.sources import table_stream
+    return table_stream(spark, folder, "crash_records")
+
+
+def stream_landing_job(spark, folder):
+    from roadlens.streaming.jobs import stream_landing
+    return stream_landing(spark, _lines(spark, folder), _stream_root(spark, folder, "landing"))
+
+
+def stream_weather_counts_job(spark, folder):
+    from roadlens.streaming.jobs import stream_weather_counts
+    return stream_weather_counts(spark, _lines(spark, folder),
+                                 _stream_root(spark, folder, "weather_counts"))
+
+
+def stream_deaths_by_highway_job(spark, folder):
+    from roadlens.streaming.jobs import stream_deaths_by_highway
+    return stream_deaths_by_highway(spark, _lines(spark, folder),
+                                    _stream_root(spark, folder, "deaths_by_highway"))
+
+
+def stream_dedup_lines_job(spark, folder):
+    from roadlens.streaming.jobs import stream_dedup_lines
+    return stream_dedup_lines(spark, _lines(spark, folder), _stream_root(spark, folder, "dedup_lines"))
+
+
+def daily_accidents_stream_job(spark, folder):
+    from roadlens.streaming.jobs import daily_accidents_stream
+    return daily_accidents_stream(spark, _lines(spark, folder),
+                                  _stream_root(spark, folder, "daily_accidents"))
+
+
+def stream_revisions_upsert_job(spark, folder):
+    from roadlens.streaming.jobs import stream_revisions_upsert
+    from roadlens.streaming.sources import table_stream
+    return stream_revisions_upsert(spark, read_landed(spark, folder),
+                                   table_stream(spark, folder, "record_revisions"),
+                                   _stream_root(spark, folder, "revisions_upsert"))
