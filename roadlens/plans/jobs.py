@@ -405,3 +405,24 @@ def stream_revisions_upsert_job(spark, folder):
     return stream_revisions_upsert(spark, read_landed(spark, folder),
                                    table_stream(spark, folder, "record_revisions"),
                                    _stream_root(spark, folder, "revisions_upsert"))
+
+
+# --- learned scores ---------------------------------------------------------
+
+def fatal_accident_model_job(spark, folder):
+    from roadlens.operators.learn import fatal_accident_model
+    scored, _ = fatal_accident_model(spark, model(spark, folder), read_landed(spark, folder),
+                                     _stream_root(spark, folder, "fatal_accident_model"))
+    return scored
+
+
+def death_risk_model_job(spark, folder):
+    from roadlens.operators.learn import death_risk_model
+    scored, _ = death_risk_model(spark, model(spark, folder), staging(spark, folder),
+                                 read_landed(spark, folder),
+                                 _stream_root(spark, folder, "death_risk_model"))
+    return scored
+
+
+def hotspot_kmeans_job(spark, folder):
+    return geo.hotspot_kmeans(model(spark, folder), k=20)
