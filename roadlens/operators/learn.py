@@ -25,6 +25,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,9 +92,8 @@ def _accident_context(m: Model, raw: DataFrame) -> DataFrame:
 
 def _pipeline(categories: list[str], bags: list[str], numeric: list[str], label: str,
               reg: float = 0.01) -> Pipeline:
-    stages = []
-    for c in categories:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
+    stages = [StringIndexer(inputCols=categories, outputCols=[f"{c}_ix" for c in categories],
+                            handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in categories],
                                 outputCols=[f"{c}_oh" for c in categories], handleInvalid="keep"))
     for b in bags:
@@ -118,19 +118,30 @@ def _no_blank_names(data: DataFrame, categories: list[str], bags: list[str]) ->
 
 
 def _fit_and_score(spark: SparkSession, data: DataFrame, holdout: F.Column, pipeline: Pipeline,
-                   label: str, model_path: str | None) -> tuple[DataFrame, dict]:
-    train = data.where(~holdout)
-    test = data.where(holdout)
+                   keys: list[str], label: str,
+                   model_path: str | None) -> tuple[DataFrame, dict]:
+    # The features feed several estimator passes: keep them once (memory and
+    # disk, recomputed from lineage if an executor is lost).
+    data = data.withColumn("_holdout", holdout).persist(StorageLevel.MEMORY_AND_DISK)
+    train = data.where(~F.col("_holdout"))
+    test = data.where(F.col("_holdout"))
     fitted = pipeline.fit(train)
-    scored = fitted.transform(test).withColumn("p", vector_to_array("probability")[1])
+    scored = fitted.transform(test).select(
+        *keys, label, vector_to_array("probability")[1].alias("p"))
+    if model_path:
+        fitted.write().overwrite().save(f"{model_path}/pipeline")
+        scored.write.mode("overwrite").parquet(f"{model_path}/scores")
+        scored = spark.read.parquet(f"{model_path}/scores")
+    else:
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol=label,
                                         metricName="areaUnderROC").evaluate(scored)
     stats = scored.agg(F.avg("p").alias("mean_p"), F.avg(label).alias("share"),
                        F.count(F.lit(1)).alias("rows")).first()
     quality = {"auc": auc, "mean_p": stats["mean_p"], "positive_share": stats["share"],
                "held_out_rows": stats["rows"]}
+    data.unpersist()
     if model_path:
-        fitted.write().overwrite().save(f"{model_path}/pipeline")
         spark.createDataFrame([(json.dumps(quality),)], "quality string").write.mode(
             "overwrite").text(f"{model_path}/quality")
     return scored, quality
@@ -144,7 +155,7 @@ def fatal_accident_model(spark: SparkSession, m: Model, raw: DataFrame,
     data = _no_blank_names(data, CONTEXT_CATEGORIES, CONTEXT_BAGS)
     pipe = _pipeline(CONTEXT_CATEGORIES, CONTEXT_BAGS, ["n_vehicles", "n_people"], "label")
     scored, quality = _fit_and_score(spark, data, F.col("ID") % HOLDOUT_MODULUS == 0, pipe,
-                                     "label", model_path)
+                                     ["ID"], "label", model_path)
     return scored.select("ID", "label", F.col("p").alias("p_fatal")), quality
 
 
@@ -167,5 +178,5 @@ def death_risk_model(spark: SparkSession, m: Model, staging: DataFrame, raw: Dat
     pipe = _pipeline(PERSON_CATEGORIES, CONTEXT_BAGS, ["year", "n_vehicles", "n_people"], "label",
                      reg=0.05)
     scored, quality = _fit_and_score(spark, data, F.col("PID") % HOLDOUT_MODULUS == 0, pipe,
-                                     "label", model_path)
+                                     ["PID", "AID"], "label", model_path)
     return scored.select("PID", "AID", "label", F.col("p").alias("p_death")), quality

@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 from roadlens.plans.store import Model
 from roadlens.schema import TABLE_NAMES, TABLES
 
-# Relative standard deviation of the approximate distinct counts; the
-# guaranteed bound callers rely on is five times this.
-APPROX_DISTINCT_RSD = 0.01
+# Size of the HyperLogLog sketches of approximate distinct counts: 2^14
+# buckets, a relative standard error of about 0.8%, so the 5% bound callers
+# rely on is over six standard errors. The sketch is a binary aggregation
+# buffer merged across partitions, so no distinct values are shuffled.
+HLL_LG_K = 14
 # Accuracy of approximate percentiles: rank error at most rows / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
+def approx_distinct(c: F.Column) -> F.Column:
+    """Estimated number of distinct non-null values of any column."""
+    return F.coalesce(
+        F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), HLL_LG_K)), F.lit(0)
+    )
+
+
 def list_tables(spark: SparkSession, m: Model) -> DataFrame:
     """The model tables registered for SQL, as the catalog lists them."""
     m.register_views(spark)
@@ -53,8 +62,7 @@ def _profile_one(name: str, df: DataFrame, approx: bool) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in df.columns:
         aggs.append(F.count(c).alias(f"nn__{c}"))
-        distinct = (F.approx_count_distinct(c, APPROX_DISTINCT_RSD) if approx
-                    else F.count_distinct(c))
+        distinct = approx_distinct(F.col(c)) if approx else F.count_distinct(c)
         aggs.append(distinct.alias(f"ud__{c}"))
     one = df.agg(*aggs)
     structs = []
@@ -90,7 +98,7 @@ def approx_state_points(m: Model) -> DataFrame:
                    F.struct("Latitude", "Longitude"))
     per_state = acc.groupBy("UF").agg(
         F.count(F.lit(1)).alias("accidents"),
-        F.approx_count_distinct(point, APPROX_DISTINCT_RSD).alias("points"))
+        approx_distinct(F.to_json(point)).alias("points"))
     return per_state.select("UF", "accidents",
                             F.least("points", "accidents").cast("long").alias("points"))
 

@@ -118,7 +118,17 @@ def bridge_accident_cause_job(spark, folder):
 
 
 def check_constraints_job(spark, folder):
-    return check_constraints(tables.build_tables(staging(spark, folder)))
+    """Key and NOT NULL checks: those a finished build passed, else computed afresh."""
+    from roadlens.plans.build import default_model_root, fingerprint_of
+    from roadlens.plans.store import ModelStore
+
+    raw = read_landed(spark, folder)
+    store = ModelStore(spark, default_model_root(spark, raw))
+    version = store.latest(fingerprint_of(spark, raw))
+    stored = store.checks(version) if version is not None else None
+    if stored is not None:
+        return stored
+    return check_constraints(tables.build_tables(clean_staging(raw)))
 
 
 def find_orphans_job(spark, folder):

@@ -22,6 +22,9 @@ from roadlens.schema import TABLE_NAMES, TABLES
 from roadlens.session import list_dirs, path_exists, remove_own_path
 
 MARKER = "_MODEL_COMPLETE"
+# Validation results of a finished build, kept next to its tables.
+CHECKS = "_CHECKS"
+CHECKS_SCHEMA = "table_name string, rule string, column_name string, violations bigint"
 
 # Largest row count for which a model table may be broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -125,6 +128,12 @@ class ModelStore:
         }
         return Model(tables, counts, path)
 
+    def checks(self, version: str) -> DataFrame | None:
+        """The constraint checks a finished build passed (all zero), if stored."""
+        if not path_exists(self.spark, f"{self.root}/{version}/{CHECKS}/_SUCCESS"):
+            return None
+        return self.spark.read.schema(CHECKS_SCHEMA).parquet(f"{self.root}/{version}/{CHECKS}")
+
     def write(self, tables: dict[str, DataFrame], fingerprint: str | None) -> Model:
         """Write, validate and mark a new version; raise on any violation.
 
@@ -155,9 +164,12 @@ class ModelStore:
 
             counts = {r["table_name"]: int(r["row_count"])
                       for r in reduce(DataFrame.unionByName, counts_rows).collect()}
-            bad = [tuple(r) for r in check_constraints(written).where("violations > 0").collect()]
+            checks = [tuple(r) for r in check_constraints(written).collect()]
+            bad = [r for r in checks if r[3] > 0]
             if bad:
                 raise ModelValidationError(bad)
+            self.spark.createDataFrame(checks, CHECKS_SCHEMA).coalesce(1).write.mode(
+                "error").parquet(f"{path}/{CHECKS}")
         except BaseException:
             remove_own_path(self.spark, path)
             raise

@@ -47,9 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Version of the stored layout (model tables, stream state, landed batches).
+# It is part of every work path, so state written by a release whose
+# builders differ is never reused by this one.
+STORAGE_LAYOUT = "layout-2"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, under this library's own namespace."""
-    return "/".join([shared_dir(spark), "roadlens", *parts])
+    return "/".join([shared_dir(spark), "roadlens", STORAGE_LAYOUT, *parts])
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
