@@ -24,9 +24,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as a character set, for trimming without a regex.
+WS_CHARS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (not only spaces)."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -51,6 +51,19 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.where(" AND ".join(f"{c} IS NOT NULL" for c in COMPLETENESS_COLUMNS))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when a scan yields fewer tasks than the cluster has cores.
+
+    A small input held in one or two Parquet row groups would otherwise be
+    cleaned by one or two tasks. Large inputs already scan in many splits and
+    pass through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def clean_staging(raw: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
     """Typed, cleaned staging rows of landed export lines.
 
@@ -66,7 +79,7 @@ def clean_staging(raw: DataFrame, extra_columns: list[str] | None = None) -> Dat
     complete = F.lit(True)
     for c in COMPLETENESS_COLUMNS:
         complete = complete & clean_text(c).isNotNull()
-    return raw.where(complete).select(*keep, *typed_columns(raw))
+    return spread(raw).where(complete).select(*keep, *typed_columns(raw))
 
 
 def filter_age(staging: DataFrame, max_age: int | None = MAX_PLAUSIBLE_AGE) -> DataFrame:

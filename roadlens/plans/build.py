@@ -7,7 +7,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators.clean import clean_staging
-from roadlens.operators.model import build_tables
 from roadlens.plans.store import Model, ModelStore
 from roadlens.session import input_fingerprint, work_path
 
@@ -46,7 +45,7 @@ def load_or_build(spark: SparkSession, raw: DataFrame, root: str | None = None,
     version = store.latest(fp)
     if version is not None:
         return store.load(version)
-    return store.write(build_tables(clean_staging(raw)), fp)
+    return store.build(clean_staging(raw), fp)
 
 
 def build_model(spark: SparkSession, raw: DataFrame, root: str | None = None) -> DataFrame:
@@ -83,7 +82,7 @@ def build_model_from_archives(spark: SparkSession, files: DataFrame,
         landing = f"{root}/_landing-{uuid.uuid4().hex}"
         try:
             export_records(files).select(*REQUIRED_COLUMNS).write.parquet(landing)
-            model = store.write(build_tables(clean_staging(spark.read.parquet(landing))), fp)
+            model = store.build(clean_staging(spark.read.parquet(landing)), fp)
         finally:
             remove_own_path(spark, landing)
     model.register_views(spark)

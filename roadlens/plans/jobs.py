@@ -57,64 +57,82 @@ def vanished_accidents_job(spark, folder):
     return vanished_accidents(read_landed(spark, folder))
 
 
+def _finished_or_lazy(spark, folder, builder):
+    """A model table: read from a finished build of this input, else built lazily.
+
+    Lazily built tables are unvalidated, so a key conflict shows as rows
+    rather than failing the job.
+    """
+    from roadlens.plans.build import default_model_root, fingerprint_of
+    from roadlens.plans.store import ModelStore
+
+    raw = read_landed(spark, folder)
+    store = ModelStore(spark, default_model_root(spark, raw))
+    version = store.latest(fingerprint_of(spark, raw))
+    name = {v: k for k, v in tables.BUILDERS.items()}[builder]
+    if version is not None:
+        return store.load(version)[name]
+    return builder(clean_staging(raw))
+
+
 def dim_cause_job(spark, folder):
     """Causa: distinct causes with stable ids."""
-    return tables.dim_cause(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.dim_cause)
 
 
 def dim_vehicle_job(spark, folder):
     """Veiculo: one row per vehicle attribute set."""
-    return tables.dim_vehicle(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.dim_vehicle)
 
 
 def dim_person_job(spark, folder):
     """Vitima: one row per person and sex."""
-    return tables.dim_person(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.dim_person)
 
 
 def dim_weather_job(spark, folder):
     """Condicao_climatica: distinct (day phase, weather)."""
-    return tables.dim_weather(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.dim_weather)
 
 
 def dim_station_job(spark, folder):
     """Delegacia: one row per police station."""
-    return tables.dim_station(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.dim_station)
 
 
 def dim_municipality_job(spark, folder):
     """Municipio: distinct (name, state)."""
-    return tables.dim_municipality(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.dim_municipality)
 
 
 def dim_segment_job(spark, folder):
     """Trecho: distinct road segments."""
-    return tables.dim_segment(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.dim_segment)
 
 
 def bridge_segment_layout_job(spark, folder):
     """Tracado_via: layouts per segment."""
-    return tables.bridge_segment_layout(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.bridge_segment_layout)
 
 
 def fact_accident_job(spark, folder):
     """Acidente: one row per accident."""
-    return tables.fact_accident(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.fact_accident)
 
 
 def bridge_accident_vehicle_job(spark, folder):
     """Envolveu_veiculo: vehicle-accident pairs."""
-    return tables.bridge_accident_vehicle(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.bridge_accident_vehicle)
 
 
 def bridge_accident_person_job(spark, folder):
     """Envolveu_vitima: person-accident rows."""
-    return tables.bridge_accident_person(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.bridge_accident_person)
 
 
 def bridge_accident_cause_job(spark, folder):
     """Tem_causa: accident causes with the main flag."""
-    return tables.bridge_accident_cause(staging(spark, folder))
+    return _finished_or_lazy(spark, folder, tables.bridge_accident_cause)
 
 
 def check_constraints_job(spark, folder):

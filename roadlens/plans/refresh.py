@@ -42,6 +42,7 @@ def refresh_model_with_revisions(spark: SparkSession, landed: DataFrame, revisio
         new_rows = clean_staging(winning_rows(revisions))
         merged = clean_staging(apply_revisions(landed, revisions))
         tables = build_tables(merged)
+        # Only the dimensions are re-derived from the merged lines.
         for name, key in ACCIDENT_KEYED.items():
             kept = previous[name].join(changed.withColumnRenamed("_aid", key), key, "left_anti")
             # Rows of one accident come only from that accident's lines, so the

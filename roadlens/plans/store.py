@@ -134,6 +134,21 @@ class ModelStore:
             return None
         return self.spark.read.schema(CHECKS_SCHEMA).parquet(f"{self.root}/{version}/{CHECKS}")
 
+    def build(self, staging: DataFrame, fingerprint: str | None) -> Model:
+        """Materialize staging once in a fresh folder, then write the model from it.
+
+        Cleaning then runs once, spread over the cluster, and every table
+        job restarts from the written staging rather than the raw lines.
+        """
+        from roadlens.operators.model import build_tables
+
+        path = f"{self.root}/_staging-{uuid.uuid4().hex}"
+        try:
+            staging.write.parquet(path)
+            return self.write(build_tables(self.spark.read.parquet(path)), fingerprint)
+        finally:
+            remove_own_path(self.spark, path)
+
     def write(self, tables: dict[str, DataFrame], fingerprint: str | None) -> Model:
         """Write, validate and mark a new version; raise on any violation.
 
