@@ -454,3 +454,8 @@ def death_risk_model_job(spark, folder):
 
 def hotspot_kmeans_job(spark, folder):
     return geo.hotspot_kmeans(model(spark, folder), k=20)
+
+
+def hotspot_clusters_job(spark, folder):
+    from roadlens.operators.clusters import hotspot_clusters
+    return hotspot_clusters(spark, model(spark, folder))
