@@ -372,3 +372,38 @@ DEATHS_PER_HIGHWAY_SQL = _q("""
 SELECT t.Br, count(*) AS Mortes
 FROM Acidente a JOIN Envolveu_vitima ev ON ev.AID = a.ID LEFT JOIN Trecho t ON t.ID = a.TID
 WHERE ev.Estado_fisico = 'Óbito' GROUP BY t.Br""")
+
+
+def accidents_by_weekday_hour(m: Model) -> DataFrame:
+    """Accidents and fatal accidents per ISO weekday (1 = Monday) and hour of day."""
+    acc = m["Acidente"].select(
+        (F.weekday("Data") + 1).alias("weekday"),
+        F.substring("Horario", 1, 2).try_cast("int").alias("hour"),
+        (F.col("Classificacao") == "Fatal").alias("fatal"),
+    )
+    return acc.groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("accidents"), F.count_if("fatal").alias("fatal_accidents")
+    ).orderBy("weekday", "hour")
+
+
+def deaths_by_vehicle_type(staging: DataFrame) -> DataFrame:
+    """People who died per vehicle type of their own line, most first.
+
+    A person counts once per accident and vehicle type, however many cause
+    and accident-type lines repeat them.
+    """
+    dead = staging.where(F.col("estado_fisico") == DEATH).select(
+        "pesid", "id", F.col("tipo_veiculo").alias("Tipo")).distinct()
+    return dead.groupBy("Tipo").agg(F.count(F.lit(1)).alias("Mortes")).orderBy(
+        F.desc("Mortes"), F.asc_nulls_first("Tipo"))
+
+
+ACCIDENTS_BY_WEEKDAY_HOUR_SQL = _q("""
+SELECT CAST(isodow(Data) AS INTEGER) AS weekday, TRY_CAST(substr(Horario, 1, 2) AS INTEGER) AS hour,
+       count(*) AS accidents, count(*) FILTER (WHERE Classificacao = 'Fatal') AS fatal_accidents
+FROM Acidente GROUP BY 1, 2 ORDER BY 1, 2""")
+
+DEATHS_BY_VEHICLE_TYPE_SQL = _q("""
+SELECT Tipo, count(*) AS Mortes FROM (
+  SELECT DISTINCT pesid, id, tipo_veiculo AS Tipo FROM staging WHERE estado_fisico = 'Óbito')
+GROUP BY Tipo ORDER BY Mortes DESC, Tipo NULLS FIRST""")

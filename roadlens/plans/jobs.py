@@ -459,3 +459,11 @@ def hotspot_kmeans_job(spark, folder):
 def hotspot_clusters_job(spark, folder):
     from roadlens.operators.clusters import hotspot_clusters
     return hotspot_clusters(spark, model(spark, folder))
+
+
+def accidents_by_weekday_hour_job(spark, folder):
+    return reports.accidents_by_weekday_hour(model(spark, folder))
+
+
+def deaths_by_vehicle_type_job(spark, folder):
+    return reports.deaths_by_vehicle_type(staging(spark, folder))

@@ -27,7 +27,7 @@ CHECKS = "_CHECKS"
 CHECKS_SCHEMA = "table_name string, rule string, column_name string, violations bigint"
 
 # Largest row count for which a model table may be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 # Within-file ordering of written tables, so that Parquet row-group statistics
 # let the common report filters (date, severity, physical state, highway,
