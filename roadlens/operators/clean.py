@@ -58,6 +58,8 @@ def spread(df: DataFrame) -> DataFrame:
     cleaned by one or two tasks. Large inputs already scan in many splits and
     pass through unchanged, without a shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
