@@ -150,7 +150,16 @@ def check_constraints_job(spark, folder):
 
 
 def find_orphans_job(spark, folder):
-    return find_orphans(model(spark, folder).tables)
+    """Orphan counts: of the finished build if there is one, else of the unvalidated tables."""
+    from roadlens.plans.build import default_model_root, fingerprint_of
+    from roadlens.plans.store import ModelStore
+
+    raw = read_landed(spark, folder)
+    store = ModelStore(spark, default_model_root(spark, raw))
+    version = store.latest(fingerprint_of(spark, raw))
+    if version is not None:
+        return find_orphans(store.load(version).tables)
+    return find_orphans(tables.build_tables(clean_staging(raw)))
 
 
 # --- reports --------------------------------------------------------------

@@ -49,7 +49,7 @@ class ModelValidationError(RuntimeError):
 
     def __init__(self, violations: list[tuple]):
         self.violations = violations
-        lines = ", ".join(f"{t}.{c or ''} {r}={v}" for t, r, c, v in violations)
+        lines = ", ".join(f"{t}{'.' + c if c else ''} {r}={v}" for t, r, c, v in violations)
         super().__init__(f"model validation failed: {lines}")
 
 
