@@ -96,3 +96,15 @@ def test_ingest_quarantines_and_is_idempotent(spark, tmp_path):
     assert set(reasons) == {"/in/bad.zip", "/in/missing.csv"}
     again = ingest_exports(spark, files, root)
     assert again.count() == len(edge_rows())
+
+
+def test_reads_files_from_paths(spark, tmp_path):
+    from roadlens.sources.exports import read_export_files
+
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(export_text(edge_rows(), NOTES))
+    (folder / "b.zip").write_bytes(zipped("b.csv", export_text(edge_rows()[:3], NOTES[:3])))
+    files = read_export_files(spark, str(folder))
+    assert csv_scan(files).count() == len(edge_rows())
+    assert zip_csv_scan(files).count() == 3
