@@ -11,9 +11,11 @@ it without comparing all pairs of accidents:
    the row's cosine, so cell sides are true metres.
 3. Two nodes are joined when any point of one lies within ``link_m`` of any
    point of the other. Only cells up to two rows/columns apart can be that
-   close; each candidate pair of non-empty cells is tested in one task with
-   vectorized NumPy distances (in blocks, stopping at the first link), and
-   yields a single row, never a row per point pair.
+   close; the points of each candidate pair of non-empty cells are brought
+   together by a shuffle on the pair, sorted, and tested in one streaming
+   Python pass per partition with vectorized NumPy distances (in blocks,
+   stopping at the first link). Each pair yields a single row, never a row
+   per point pair.
 4. Connected components of the cell graph are found with min-label
    propagation plus pointer jumping, each round written to the shared folder
    to cut the lineage; it stops when no label changes.
@@ -86,15 +88,12 @@ def _neighbour_cells(cells: DataFrame) -> DataFrame:
     return pairs.join(present, "b", "left_semi").distinct()
 
 
-def _linked(batch: pd.DataFrame) -> pd.DataFrame:
-    """Whether two cells hold any pair of points within the link distance."""
-    a = batch[batch["side"] == 0]
-    b = batch[batch["side"] == 1]
+def _pair_linked(a: pd.DataFrame, b: pd.DataFrame) -> bool:
+    """Whether any point of ``a`` lies within the link distance of any point of ``b``."""
     la, oa = np.radians(a["lat"].to_numpy()), np.radians(a["lon"].to_numpy())
     lb, ob = np.radians(b["lat"].to_numpy()), np.radians(b["lon"].to_numpy())
     # Haversine: d <= L  <=>  hav(d/R) <= hav(L/R).
     limit = math.sin(LINK_M / EARTH_RADIUS_M / 2) ** 2
-    found = False
     for i in range(0, len(la), BLOCK):
         p1, l1 = la[i:i + BLOCK, None], oa[i:i + BLOCK, None]
         c1 = np.cos(p1)
@@ -102,11 +101,37 @@ def _linked(batch: pd.DataFrame) -> pd.DataFrame:
             p2, l2 = lb[None, j:j + BLOCK], ob[None, j:j + BLOCK]
             h = np.sin((p2 - p1) / 2) ** 2 + c1 * np.cos(p2) * np.sin((l2 - l1) / 2) ** 2
             if (h <= limit).any():
-                found = True
-                break
-        if found:
-            break
-    return pd.DataFrame({"a": [batch["a"].iloc[0]], "b": [batch["b"].iloc[0]], "linked": [found]})
+                return True
+    return False
+
+
+def _test_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    out_a, out_b, out_l = [], [], []
+    for (a, b), grp in rows.groupby(["a", "b"], sort=False):
+        side = grp["side"].to_numpy()
+        out_a.append(a)
+        out_b.append(b)
+        out_l.append(_pair_linked(grp[side == 0], grp[side == 1]))
+    return pd.DataFrame({"a": pd.Series(out_a, dtype="int64"), "b": pd.Series(out_b, dtype="int64"),
+                         "linked": pd.Series(out_l, dtype="bool")})
+
+
+def _linked_pairs(batches):
+    """Test cell pairs from rows sorted by pair; a pair cut by a batch boundary is carried over."""
+    carry = None
+    for batch in batches:
+        if carry is not None and len(carry):
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last_a, last_b = batch["a"].iloc[-1], batch["b"].iloc[-1]
+        tail = (batch["a"] == last_a) & (batch["b"] == last_b)
+        carry = batch[tail]
+        done = batch[~tail]
+        if len(done):
+            yield _test_pairs(done)
+    if carry is not None and len(carry):
+        yield _test_pairs(carry)
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
@@ -167,8 +192,10 @@ def hotspot_clusters(spark: SparkSession, m: Model, link_m: float = LINK_M,
         .withColumn("side", F.lit(0))
     side_b = pairs.join(points.select(F.col("cell").alias("b"), "lat", "lon"), "b") \
         .withColumn("side", F.lit(1))
-    tested = side_a.unionByName(side_b).groupBy("a", "b").applyInPandas(
-        _linked, "a long, b long, linked boolean")
+    # Rows of one pair are brought together and sorted, then streamed through
+    # one Python pass per partition (no per-pair task or call overhead).
+    rows = side_a.unionByName(side_b).repartition("a", "b").sortWithinPartitions("a", "b", "side")
+    tested = rows.mapInPandas(_linked_pairs, "a long, b long, linked boolean")
     tested.write.parquet(f"{run}/edges")
     edges = spark.read.parquet(f"{run}/edges").where("linked")
     labels = connected_components(spark, cells.select(F.col("cell").alias("node")), edges,
