@@ -114,8 +114,8 @@ def vanished_accidents(raw: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) of the same cleaning, used by the tests as an
 # independent statement of what staging holds. ``crash_records`` is a view of
-# the landed table. Strict typing is plain casts here: the reference data has
-# no malformed ids or dates.
+# the landed table. Strict typing is plain casts here, which also fail on a
+# malformed id or date.
 _WS = r"[\x09-\x0D\x1C-\x20\x85\xA0]"
 
 
