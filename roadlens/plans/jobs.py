@@ -367,8 +367,15 @@ def _revisions(spark, folder):
 
 
 def apply_revisions_job(spark, folder):
-    from roadlens.operators.revisions import apply_revisions
-    return apply_revisions(read_landed(spark, folder), _revisions(spark, folder))
+    """Upsert republished accidents into the landed rows, written as a new version."""
+    import hashlib
+
+    from roadlens.plans.landing import upsert_revisions
+    from roadlens.session import work_path
+    landed = read_landed(spark, folder)
+    key = hashlib.sha1("\n".join(sorted(landed.inputFiles())).encode()).hexdigest()[:16]
+    return upsert_revisions(spark, landed, _revisions(spark, folder),
+                            work_path(spark, "landed", key))
 
 
 def refresh_model_with_revisions_job(spark, folder):

@@ -60,3 +60,16 @@ def test_work_paths_live_below_checkpoint_dir(spark):
 def test_tables_are_lazy_until_written(spark):
     tables = build_tables(clean_staging(edge_frame(spark)))
     assert set(tables) >= {"Acidente", "Tem_causa"}
+
+
+def test_revision_upsert_is_written_once(spark, data_dir, tmp_path):
+    from roadlens.plans.landing import upsert_revisions
+    from roadlens.sources.landed import read_revisions
+
+    raw = read_landed(spark, f"{data_dir}/sf0.001")
+    rev = read_revisions(spark, f"{data_dir}/sf0.001")
+    root = str(tmp_path / "landed")
+    first = upsert_revisions(spark, raw, rev, root).count()
+    versions = list_dirs(spark, root)
+    assert upsert_revisions(spark, raw, rev, root).count() == first
+    assert list_dirs(spark, root) == versions and len(versions) == 1
