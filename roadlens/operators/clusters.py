@@ -5,8 +5,9 @@ Two accidents are linked when their great-circle distance is at most
 it without comparing all pairs of accidents:
 
 1. Accidents at equal coordinates are one point (they always share a cluster).
-2. Points fall into grid cells whose diagonal is just under ``link_m``, so
-   all points of a cell are linked to each other: a cell is one graph node.
+2. Points fall into grid cells whose diagonal is just under ``link_m`` (141 m
+   cells for the default 200 m), so all points of a cell are linked to each
+   other: a cell is one graph node.
    Cells are laid out in latitude rows; within a row, longitudes are scaled by
    the row's cosine, so cell sides are true metres.
 3. Two nodes are joined when any point of one lies within ``link_m`` of any
@@ -37,49 +38,50 @@ from roadlens.session import remove_own_path, work_path
 
 LINK_M = 200.0
 MIN_CLUSTER = 5
-# Cell side: the diagonal stays a hair under the link distance, so that
-# points sharing a cell are always linked (the margin covers the planar
-# approximation within a cell).
-CELL_M = LINK_M / math.sqrt(2) * 0.999
+# Cell side as a share of the link distance: the diagonal stays a hair under
+# it, so points sharing a cell are always linked (the margin covers the
+# planar approximation within a cell).
+CELL_SHARE = 1 / math.sqrt(2) * 0.999
 # Points per block in the pairwise distance test of two cells.
 BLOCK = 2048
 ROW_OFFSET = 1 << 21
 COL_OFFSET = 1 << 30
 
 
-def _row(lat: Column) -> Column:
-    return F.floor(F.radians(lat) * F.lit(EARTH_RADIUS_M / CELL_M))
+def _row(lat: Column, cell_m: float) -> Column:
+    return F.floor(F.radians(lat) * F.lit(EARTH_RADIUS_M / cell_m))
 
 
-def _row_cos(row: Column) -> Column:
+def _row_cos(row: Column, cell_m: float) -> Column:
     """Cosine of a row's centre latitude."""
-    return F.cos((row + F.lit(0.5)) * F.lit(CELL_M / EARTH_RADIUS_M))
+    return F.cos((row + F.lit(0.5)) * F.lit(cell_m / EARTH_RADIUS_M))
 
 
-def _col(lon: Column, row: Column) -> Column:
-    return F.floor(F.radians(lon) * F.lit(EARTH_RADIUS_M / CELL_M) * _row_cos(row))
+def _col(lon: Column, row: Column, cell_m: float) -> Column:
+    return F.floor(F.radians(lon) * F.lit(EARTH_RADIUS_M / cell_m) * _row_cos(row, cell_m))
 
 
 def _cell_id(row: Column, col: Column) -> Column:
     return (row + F.lit(ROW_OFFSET)) * F.lit(1 << 32) + (col + F.lit(COL_OFFSET))
 
 
-def _neighbour_cells(cells: DataFrame) -> DataFrame:
+def _neighbour_cells(cells: DataFrame, link_m: float) -> DataFrame:
     """Candidate cell pairs (a < b) that may hold points within the link distance."""
-    reach_rows = math.ceil(LINK_M / CELL_M)
-    scale = EARTH_RADIUS_M / CELL_M
+    cell_m = link_m * CELL_SHARE
+    reach_rows = math.ceil(link_m / cell_m)
+    scale = EARTH_RADIUS_M / cell_m
     c = cells.select("cell", "row", "col")
     # Longitude span of the cell, widened by the link distance at the
     # cell's poleward edge (the narrowest longitude metres).
-    cos_r = _row_cos(F.col("row"))
+    cos_r = _row_cos(F.col("row"), cell_m)
     lo = F.col("col") / (F.lit(scale) * cos_r)
     hi = (F.col("col") + 1) / (F.lit(scale) * cos_r)
-    edge_lat = (F.abs(F.col("row") + F.lit(0.5)) + F.lit(reach_rows + 1)) * F.lit(CELL_M / EARTH_RADIUS_M)
-    widen = F.lit(LINK_M / EARTH_RADIUS_M) / F.greatest(F.cos(F.least(edge_lat, F.lit(1.5))),
+    edge_lat = (F.abs(F.col("row") + F.lit(0.5)) + F.lit(reach_rows + 1)) * F.lit(cell_m / EARTH_RADIUS_M)
+    widen = F.lit(link_m / EARTH_RADIUS_M) / F.greatest(F.cos(F.least(edge_lat, F.lit(1.5))),
                                                          F.lit(1e-6))
     near = c.withColumn("drow", F.explode(F.sequence(F.lit(-reach_rows), F.lit(reach_rows))))
     near = near.withColumn("row2", F.col("row") + F.col("drow"))
-    cos2 = _row_cos(F.col("row2"))
+    cos2 = _row_cos(F.col("row2"), cell_m)
     near = near.withColumn("col2", F.explode(F.sequence(
         F.floor((lo - widen) * F.lit(scale) * cos2), F.floor((hi + widen) * F.lit(scale) * cos2))))
     pairs = near.select(F.col("cell").alias("a"), _cell_id(F.col("row2"), F.col("col2")).alias("b"))
@@ -88,12 +90,12 @@ def _neighbour_cells(cells: DataFrame) -> DataFrame:
     return pairs.join(present, "b", "left_semi").distinct()
 
 
-def _pair_linked(a: pd.DataFrame, b: pd.DataFrame) -> bool:
-    """Whether any point of ``a`` lies within the link distance of any point of ``b``."""
+def _pair_linked(a: pd.DataFrame, b: pd.DataFrame, link_m: float) -> bool:
+    """Whether any point of ``a`` lies within ``link_m`` of any point of ``b``."""
     la, oa = np.radians(a["lat"].to_numpy()), np.radians(a["lon"].to_numpy())
     lb, ob = np.radians(b["lat"].to_numpy()), np.radians(b["lon"].to_numpy())
     # Haversine: d <= L  <=>  hav(d/R) <= hav(L/R).
-    limit = math.sin(LINK_M / EARTH_RADIUS_M / 2) ** 2
+    limit = math.sin(link_m / EARTH_RADIUS_M / 2) ** 2
     for i in range(0, len(la), BLOCK):
         p1, l1 = la[i:i + BLOCK, None], oa[i:i + BLOCK, None]
         c1 = np.cos(p1)
@@ -105,18 +107,18 @@ def _pair_linked(a: pd.DataFrame, b: pd.DataFrame) -> bool:
     return False
 
 
-def _test_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+def _test_pairs(rows: pd.DataFrame, link_m: float) -> pd.DataFrame:
     out_a, out_b, out_l = [], [], []
     for (a, b), grp in rows.groupby(["a", "b"], sort=False):
         side = grp["side"].to_numpy()
         out_a.append(a)
         out_b.append(b)
-        out_l.append(_pair_linked(grp[side == 0], grp[side == 1]))
+        out_l.append(_pair_linked(grp[side == 0], grp[side == 1], link_m))
     return pd.DataFrame({"a": pd.Series(out_a, dtype="int64"), "b": pd.Series(out_b, dtype="int64"),
                          "linked": pd.Series(out_l, dtype="bool")})
 
 
-def _linked_pairs(batches):
+def _linked_pairs(batches, link_m: float):
     """Test cell pairs from rows sorted by pair; a pair cut by a batch boundary is carried over."""
     carry = None
     for batch in batches:
@@ -129,9 +131,9 @@ def _linked_pairs(batches):
         carry = batch[tail]
         done = batch[~tail]
         if len(done):
-            yield _test_pairs(done)
+            yield _test_pairs(done, link_m)
     if carry is not None and len(carry):
-        yield _test_pairs(carry)
+        yield _test_pairs(carry, link_m)
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
@@ -175,19 +177,18 @@ def hotspot_clusters(spark: SparkSession, m: Model, link_m: float = LINK_M,
     id of the component) and ``cluster_size`` (accidents in it). The result
     is written below the shared folder and read back.
     """
-    if link_m != LINK_M:
-        raise ValueError("the cell grid is laid out for the default link distance")
+    cell_m = link_m * CELL_SHARE
     run = work_path(spark, "clusters", uuid.uuid4().hex)
     acc = m["Acidente"].where("Latitude IS NOT NULL AND Longitude IS NOT NULL").select(
         "ID", F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"))
-    row = _row(F.col("lat"))
+    row = _row(F.col("lat"), cell_m)
     points = acc.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n")).select(
-        "lat", "lon", "n", row.alias("row"), _col(F.col("lon"), row).alias("col"))
+        "lat", "lon", "n", row.alias("row"), _col(F.col("lon"), row, cell_m).alias("col"))
     points = points.withColumn("cell", _cell_id(F.col("row"), F.col("col")))
     points.write.parquet(f"{run}/points")
     points = spark.read.parquet(f"{run}/points")
     cells = points.groupBy("cell", "row", "col").agg(F.sum("n").alias("n"))
-    pairs = _neighbour_cells(cells)
+    pairs = _neighbour_cells(cells, link_m)
     side_a = pairs.join(points.select(F.col("cell").alias("a"), "lat", "lon"), "a") \
         .withColumn("side", F.lit(0))
     side_b = pairs.join(points.select(F.col("cell").alias("b"), "lat", "lon"), "b") \
@@ -195,7 +196,8 @@ def hotspot_clusters(spark: SparkSession, m: Model, link_m: float = LINK_M,
     # Rows of one pair are brought together and sorted, then streamed through
     # one Python pass per partition (no per-pair task or call overhead).
     rows = side_a.unionByName(side_b).repartition("a", "b").sortWithinPartitions("a", "b", "side")
-    tested = rows.mapInPandas(_linked_pairs, "a long, b long, linked boolean")
+    tested = rows.mapInPandas(lambda batches: _linked_pairs(batches, link_m),
+                              "a long, b long, linked boolean")
     tested.write.parquet(f"{run}/edges")
     edges = spark.read.parquet(f"{run}/edges").where("linked")
     labels = connected_components(spark, cells.select(F.col("cell").alias("node")), edges,

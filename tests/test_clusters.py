@@ -84,3 +84,13 @@ def test_matches_brute_force_on_landed_data(spark, data_dir):
     expected = brute_force([p.ID for p in pts], np.array([p.Latitude for p in pts]),
                            np.array([p.Longitude for p in pts]))
     assert clusters_of(hotspot_clusters(spark, m)) == expected
+
+
+def test_other_link_distance(spark):
+    step = 300.0 / R * 180 / math.pi  # 300 m apart in latitude
+    rows = [(k, -12.0 + k * step, -40.0) for k in range(6)] + [(50, -12.0 + 9 * step, -40.0)]
+    ids = [r[0] for r in rows]
+    lat = np.array([r[1] for r in rows])
+    lon = np.array([r[2] for r in rows])
+    got = clusters_of(hotspot_clusters(spark, accident_model(spark, rows), link_m=350.0))
+    assert got == brute_force(ids, lat, lon, link=350.0) == {frozenset(range(6))}
