@@ -73,3 +73,41 @@ def test_revision_upsert_is_written_once(spark, data_dir, tmp_path):
     versions = list_dirs(spark, root)
     assert upsert_revisions(spark, raw, rev, root).count() == first
     assert list_dirs(spark, root) == versions and len(versions) == 1
+
+
+def _with(overrides):
+    from tests.fixtures import BASE
+    from roadlens.schema import REQUIRED_COLUMNS
+
+    return tuple({**BASE, **overrides}[c] for c in REQUIRED_COLUMNS)
+
+
+def test_empty_input_gives_empty_tables(spark, tmp_path):
+    counts = {r.table_name: r.row_count
+              for r in build_model(spark, edge_frame(spark, []), str(tmp_path / "m")).collect()}
+    assert len(counts) == 12 and set(counts.values()) == {0}
+
+
+def test_cause_flagged_both_ways_fails(spark, tmp_path):
+    # One accident and cause marked both main and not main breaks Tem_causa's key.
+    rows = edge_rows() + [_with({"causa_principal": "Não"})]
+    with pytest.raises(ModelValidationError, match="Tem_causa pk_duplicate"):
+        load_or_build(spark, edge_frame(spark, rows), str(tmp_path / "m"))
+
+
+def test_missing_make_fails_not_null(spark, tmp_path):
+    # A surviving line whose make is the sentinel NA/NA leaves Veiculo.Marca null.
+    rows = edge_rows() + [_with({"id": "8", "pesid": "81", "id_veiculo": "801", "marca": "NA/NA"})]
+    with pytest.raises(ModelValidationError, match="Veiculo.Marca not_null=1"):
+        load_or_build(spark, edge_frame(spark, rows), str(tmp_path / "m"))
+
+
+def test_bad_id_or_date_fails_the_load(spark):
+    for bad in ({"id": "x"}, {"data_inversa": "01/03/2024"}):
+        with pytest.raises(Exception, match="not a whole number|not an ISO date"):
+            clean_staging(edge_frame(spark, [_with(bad)])).collect()
+
+
+def test_scientific_id_is_accepted(spark):
+    got = clean_staging(edge_frame(spark, [_with({"id": "1e+05"})])).first()
+    assert got.id == 100000
