@@ -1,5 +1,7 @@
 """Physical plan shapes: pushdown, pruning, partial limits, no Cartesian products."""
 
+import re
+
 import pytest
 
 from roadlens.operators import geo, reports
@@ -75,3 +77,12 @@ def test_model_build_runs_without_python(spark, data_dir):
     for name, df in tables.items():
         text = plan(df)
         assert "Python" not in text and "CartesianProduct" not in text, name
+
+
+def test_no_unpartitioned_windows(model):
+    frames = all_report_frames(model)
+    frames["hotspot_kmeans"] = geo.hotspot_kmeans(model, k=5)
+    for name, df in frames.items():
+        text = plan(df)
+        # A window whose specification starts with an ordering has no partition keys.
+        assert not re.search(r"windowspecdefinition\([^,()]*(ASC|DESC)", text), name
