@@ -44,6 +44,11 @@ CLUSTER_BY = {
 WRITE_THREADS = 4
 
 
+def _tag(fingerprint: str | None) -> str:
+    """Short form of an input fingerprint, part of a version's folder name."""
+    return (fingerprint or "adhoc")[:20]
+
+
 class ModelValidationError(RuntimeError):
     """The built tables break a primary-key or NOT NULL rule."""
 
@@ -99,24 +104,21 @@ class ModelStore:
     def _marker(self, version: str) -> str:
         return f"{self.root}/{version}/{MARKER}"
 
-    def complete_versions(self) -> list[tuple[str, dict]]:
-        out = []
-        for v in list_dirs(self.spark, self.root):
-            if v.startswith("v-") and path_exists(self.spark, self._marker(v) + "/_SUCCESS"):
-                rows = self.spark.read.json(self._marker(v)).collect()
-                info = {
-                    "counts": {r["table_name"]: int(r["row_count"]) for r in rows},
-                    "fingerprint": rows[0]["fingerprint"] if rows else None,
-                }
-                out.append((v, info))
-        return out
+    def complete_versions(self) -> list[str]:
+        """Finished versions (marker committed), found from folder listings only."""
+        return [v for v in list_dirs(self.spark, self.root)
+                if v.startswith("v-") and path_exists(self.spark, self._marker(v) + "/_SUCCESS")]
 
     def latest(self, fingerprint: str | None = "*") -> str | None:
-        """Newest complete version, optionally only one built from ``fingerprint``."""
+        """Newest complete version, optionally only one built from ``fingerprint``.
+
+        A version's folder name ends with the fingerprint of its input, so
+        no marker has to be read to find it.
+        """
         if fingerprint is None:
             return None
-        found = [v for v, info in self.complete_versions()
-                 if fingerprint == "*" or info["fingerprint"] == fingerprint]
+        found = [v for v in self.complete_versions()
+                 if fingerprint == "*" or v.endswith("-" + _tag(fingerprint))]
         return max(found) if found else None
 
     def load(self, version: str) -> Model:
@@ -156,7 +158,7 @@ class ModelStore:
         previous versions and their markers untouched.
         """
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        version = f"v-{stamp}-{uuid.uuid4().hex[:8]}"
+        version = f"v-{stamp}-{uuid.uuid4().hex[:8]}-{_tag(fingerprint)}"
         path = f"{self.root}/{version}"
 
         def write_one(name: str) -> None:

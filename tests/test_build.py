@@ -27,11 +27,12 @@ def test_unfinished_build_is_redone(spark, data_dir, tmp_path):
     root = str(tmp_path / "model")
     raw = read_landed(spark, f"{data_dir}/sf0.001")
     # A build stopped before its marker: tables without a completion marker.
-    spark.range(3).write.parquet(f"{root}/v-00000000000000000000-deadbeef/Acidente")
+    stale = "v-00000000000000000000-deadbeef-adhoc"
+    spark.range(3).write.parquet(f"{root}/{stale}/Acidente")
     assert ModelStore(spark, root).latest("*") is None
     model = load_or_build(spark, raw, root)
     assert model.counts["Acidente"] > 0
-    assert ModelStore(spark, root).latest("*") != "v-00000000000000000000-deadbeef"
+    assert ModelStore(spark, root).latest("*") != stale
 
 
 def test_violations_fail_without_marker(spark, tmp_path):
