@@ -40,6 +40,9 @@ CLUSTER_BY = {
     "Condicao_climatica": ["Descricao"],
 }
 
+# Finished versions already opened in this application: (application, path) -> Model.
+_LOADED: dict[tuple[str, str], "Model"] = {}
+
 # Parallel table writes: independent Spark jobs share the cluster's slots.
 WRITE_THREADS = 4
 
@@ -122,6 +125,15 @@ class ModelStore:
         return max(found) if found else None
 
     def load(self, version: str) -> Model:
+        """The tables of a finished version (immutable, so cached per application)."""
+        path = f"{self.root}/{version}"
+        key = (self.spark.sparkContext.applicationId, path)
+        if key in _LOADED:
+            return _LOADED[key]
+        _LOADED[key] = self._load(version)
+        return _LOADED[key]
+
+    def _load(self, version: str) -> Model:
         path = f"{self.root}/{version}"
         rows = self.spark.read.json(self._marker(version)).collect()
         counts = {r["table_name"]: int(r["row_count"]) for r in rows}
