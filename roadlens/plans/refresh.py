@@ -11,6 +11,8 @@ which also drops dimension rows that no accident uses any more.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.functions.text import clean_text, strict_long
@@ -19,6 +21,7 @@ from roadlens.operators.model import BUILDERS, build_tables
 from roadlens.operators.revisions import apply_revisions, latest_revisions, winning_rows
 from roadlens.plans.build import default_model_root, fingerprint_of, load_or_build
 from roadlens.plans.store import ModelStore
+from roadlens.session import remove_own_path
 
 # Accident-keyed tables and their accident-id column.
 ACCIDENT_KEYED = {"Acidente": "ID", "Envolveu_veiculo": "AID", "Envolveu_vitima": "AID",
@@ -40,15 +43,20 @@ def refresh_model_with_revisions(spark: SparkSession, landed: DataFrame, revisio
         changed = latest_revisions(revisions).select(
             strict_long(clean_text("_acc"), "id").alias("_aid")).distinct()
         new_rows = clean_staging(winning_rows(revisions))
-        merged = clean_staging(apply_revisions(landed, revisions))
-        tables = build_tables(merged)
-        # Only the dimensions are re-derived from the merged lines.
-        for name, key in ACCIDENT_KEYED.items():
-            kept = previous[name].join(changed.withColumnRenamed("_aid", key), key, "left_anti")
-            # Rows of one accident come only from that accident's lines, so the
-            # carried-over and rebuilt rows never overlap.
-            tables[name] = kept.unionByName(BUILDERS[name](new_rows))
-        model = store.write(tables, target_fp)
+        # The merged lines feed eight dimension jobs: stage them once.
+        staged = f"{store.root}/_staging-{uuid.uuid4().hex}"
+        try:
+            clean_staging(apply_revisions(landed, revisions)).write.parquet(staged)
+            tables = build_tables(spark.read.parquet(staged))
+            # Only the dimensions are re-derived from the merged lines.
+            for name, key in ACCIDENT_KEYED.items():
+                kept = previous[name].join(changed.withColumnRenamed("_aid", key), key, "left_anti")
+                # Rows of one accident come only from that accident's lines, so the
+                # carried-over and rebuilt rows never overlap.
+                tables[name] = kept.unionByName(BUILDERS[name](new_rows))
+            model = store.write(tables, target_fp)
+        finally:
+            remove_own_path(spark, staged)
     model.register_views(spark)
     return model.counts_frame(spark)
 
