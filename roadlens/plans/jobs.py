@@ -42,18 +42,22 @@ def staging(spark: SparkSession, folder: str) -> DataFrame:
 # --- load -----------------------------------------------------------------
 
 def build_model_job(spark, folder):
+    """Build (or reuse) the validated model; one row per table with its row count."""
     return build_model(spark, read_landed(spark, folder))
 
 
 def clean_staging_job(spark, folder):
+    """Typed, cleaned staging lines; lines without person, vehicle or role dropped."""
     return staging(spark, folder)
 
 
 def filter_age_job(spark, folder):
+    """Staging lines with a known age of at most 116 (the opt-in age rule)."""
     return filter_age(staging(spark, folder))
 
 
 def vanished_accidents_job(spark, folder):
+    """Accidents that vanish in cleaning, with their raw and pedestrian line counts."""
     return vanished_accidents(read_landed(spark, folder))
 
 
@@ -165,152 +169,187 @@ def find_orphans_job(spark, folder):
 # --- reports --------------------------------------------------------------
 
 def vehicles_by_type_job(spark, folder):
+    """Vehicles per type except the catch-all type, most first."""
     return reports.vehicles_by_type(model(spark, folder))
 
 
 def municipalities_in_state_job(spark, folder):
+    """The default state's municipalities by name."""
     return reports.municipalities_in_state(model(spark, folder), STATE)
 
 
 def accidents_by_weather_job(spark, folder):
+    """Accidents per weather description, most first."""
     return reports.accidents_by_weather(model(spark, folder))
 
 
 def top_highway_km_job(spark, folder):
+    """The default highway's ten whole kilometres with most accidents."""
     return reports.top_highway_km(model(spark, folder), HIGHWAY, 10)
 
 
 def top_km_all_highways_job(spark, folder):
+    """Every highway's ten worst whole kilometres, ranked."""
     return reports.top_km_all_highways(model(spark, folder), 10)
 
 
 def top_stations_after_job(spark, folder):
+    """The ten police stations with most accidents after the default date."""
     return reports.top_stations_after(model(spark, folder), AFTER, 10)
 
 
 def condition_probability_job(spark, folder):
+    """Weather, day phase and layout shares of all accidents for fatal accidents."""
     return reports.condition_probability(model(spark, folder), SEVERITY)
 
 
 def condition_probability_all_job(spark, folder):
+    """The condition shares for every severity."""
     return reports.condition_probability(model(spark, folder), None)
 
 
 def top_times_by_outcome_job(spark, folder):
+    """Times and day phases with most people killed."""
     return reports.top_times_by_outcome(model(spark, folder), PHYSICAL_STATE, 10)
 
 
 def top_times_all_outcomes_job(spark, folder):
+    """The busiest times for every recorded physical state, ranked."""
     return reports.top_times_all_outcomes(model(spark, folder), 10)
 
 
 def top_makes_in_weather_job(spark, folder):
+    """Makes with most vehicle-accident pairs in rain."""
     return reports.top_makes_in_weather(model(spark, folder), WEATHER, 6)
 
 
 def top_makes_all_weathers_job(spark, folder):
+    """The most involved makes under every weather, ranked."""
     return reports.top_makes_all_weathers(model(spark, folder), 6)
 
 
 def top_cause_per_state_job(spark, folder):
+    """Each state's most frequent accident cause."""
     return reports.top_cause_per_state(model(spark, folder))
 
 
 def deadliest_highways_job(spark, folder):
+    """The ten highways with most deaths."""
     return reports.deadliest_highways(model(spark, folder), 10)
 
 
 def distinct_states_job(spark, folder):
+    """States that have municipalities (state picker)."""
     return reports.distinct_states(model(spark, folder))
 
 
 def distinct_highways_job(spark, folder):
+    """Highways of the segment table (highway picker)."""
     return reports.distinct_highways(model(spark, folder))
 
 
 def distinct_classifications_job(spark, folder):
+    """Severities present (severity picker)."""
     return reports.distinct_classifications(model(spark, folder))
 
 
 def distinct_physical_states_job(spark, folder):
+    """Physical states recorded for people (outcome picker)."""
     return reports.distinct_physical_states(model(spark, folder))
 
 
 # --- maps -----------------------------------------------------------------
 
 def state_hotspots_job(spark, folder):
+    """The default state's 1,000 busiest coordinates."""
     return geo.state_hotspots(model(spark, folder), STATE, HOTSPOT_LIMIT)
 
 
 def hotspots_all_states_job(spark, folder):
+    """Every state's 1,000 busiest coordinates, ranked."""
     return geo.hotspots_all_states(model(spark, folder), HOTSPOT_LIMIT)
 
 
 def deadly_highway_points_job(spark, folder):
+    """All accidents per coordinate on the ten deadliest highways."""
     return geo.deadly_highway_points(model(spark, folder), 10)
 
 
 def map_center_job(spark, folder):
+    """Centre of the state map: medians over its five busiest points."""
     return geo.map_center(geo.state_hotspots(model(spark, folder), STATE, HOTSPOT_LIMIT))
 
 
 def deadly_map_center_job(spark, folder):
+    """Centre of the deadly-highways map."""
     return geo.map_center(geo.deadly_highway_points(model(spark, folder), 10))
 
 
 def hex_density_job(spark, folder):
+    """Nationwide 10 km hexagon layer of accident positions."""
     return geo.hex_density(geo.accident_points(model(spark, folder)), NATIONWIDE_HEX_RADIUS_M)
 
 
 def state_hex_map_job(spark, folder):
+    """The state map's 100 m hexagon layer."""
     return geo.state_hex_map(model(spark, folder), STATE, HOTSPOT_LIMIT)
 
 
 def all_state_hex_maps_job(spark, folder):
+    """The 100 m hexagon layer of every state."""
     return geo.all_state_hex_maps(model(spark, folder), HOTSPOT_LIMIT)
 
 
 def deadly_hex_map_job(spark, folder):
+    """The deadly-highways map's 10 km hexagon layer."""
     return geo.deadly_hex_map(model(spark, folder), 10)
 
 
 def accident_coordinates_job(spark, folder):
+    """Every accident's position."""
     return geo.accident_coordinates(model(spark, folder))
 
 
 # --- inspection and SQL ---------------------------------------------------
 
 def list_tables_job(spark, folder):
+    """Model tables registered for SQL."""
     from roadlens.operators.profile import list_tables
     return list_tables(spark, model(spark, folder))
 
 
 def table_shape_job(spark, folder):
+    """Rows and columns of each model table."""
     from roadlens.operators.profile import table_shape
     return table_shape(spark, model(spark, folder))
 
 
 def table_columns_job(spark, folder):
+    """Column names of each model table, in order."""
     from roadlens.operators.profile import table_columns
     return table_columns(spark, model(spark, folder))
 
 
 def table_profile_job(spark, folder):
+    """Per-column profile with exact distinct counts."""
     from roadlens.operators.profile import table_profile
     return table_profile(model(spark, folder))
 
 
 def approx_table_profile_job(spark, folder):
+    """Per-column profile with sketch-estimated distinct counts."""
     from roadlens.operators.profile import table_profile
     return table_profile(model(spark, folder), approx=True)
 
 
 def approx_state_points_job(spark, folder):
+    """Per state: accidents and estimated distinct positions."""
     from roadlens.operators.profile import approx_state_points
     return approx_state_points(model(spark, folder))
 
 
 def approx_age_quartiles_job(spark, folder):
+    """Approximate age quartiles per physical state."""
     from roadlens.operators.profile import approx_age_quartiles
     return approx_age_quartiles(model(spark, folder))
 
@@ -330,21 +369,25 @@ def _export_files(spark, folder):
 
 
 def csv_scan_job(spark, folder):
+    """Records of the plain export CSV files, strictly parsed."""
     from roadlens.sources.exports import csv_scan
     return csv_scan(_export_files(spark, folder))
 
 
 def zip_csv_scan_job(spark, folder):
+    """Records of the CSV members of zipped exports, strictly parsed."""
     from roadlens.sources.exports import zip_csv_scan
     return zip_csv_scan(_export_files(spark, folder))
 
 
 def normalize_headers_job(spark, folder):
+    """Each export file's header fields with their column names."""
     from roadlens.sources.exports import normalize_headers
     return normalize_headers(_export_files(spark, folder))
 
 
 def ingest_exports_job(spark, folder):
+    """Land export files not landed before, quarantining unreadable ones; all landed records."""
     import hashlib
 
     from roadlens.plans.ingest import ingest_exports
@@ -355,6 +398,7 @@ def ingest_exports_job(spark, folder):
 
 
 def build_model_from_archives_job(spark, folder):
+    """Build (or reuse) the model straight from the export files."""
     from roadlens.plans.build import build_model_from_archives
     return build_model_from_archives(spark, _export_files(spark, folder))
 
@@ -379,11 +423,13 @@ def apply_revisions_job(spark, folder):
 
 
 def refresh_model_with_revisions_job(spark, folder):
+    """Refresh the written model with republished accidents; row counts."""
     from roadlens.plans.refresh import refresh_model_with_revisions
     return refresh_model_with_revisions(spark, read_landed(spark, folder), _revisions(spark, folder))
 
 
 def publish_reports_job(spark, folder):
+    """Write every dashboard result set to its own folder; row counts."""
     import hashlib
 
     from roadlens.plans.publish import publish_reports
@@ -396,6 +442,7 @@ def publish_reports_job(spark, folder):
 
 
 def late_arrivals_job(spark, folder):
+    """Per landing batch: lines, distinct lines, late lines and arrival span."""
     from roadlens.operators.monitoring import late_arrivals
     return late_arrivals(read_landed(spark, folder))
 
@@ -416,34 +463,40 @@ def _lines(spark, folder):
 
 
 def stream_landing_job(spark, folder):
+    """Streamed landing of cleaned lines, each (file, line) once."""
     from roadlens.streaming.jobs import stream_landing
     return stream_landing(spark, _lines(spark, folder), _stream_root(spark, folder, "landing"))
 
 
 def stream_weather_counts_job(spark, folder):
+    """Accidents per weather kept current from the line stream."""
     from roadlens.streaming.jobs import stream_weather_counts
     return stream_weather_counts(spark, _lines(spark, folder),
                                  _stream_root(spark, folder, "weather_counts"))
 
 
 def stream_deaths_by_highway_job(spark, folder):
+    """Deaths per highway kept current from the line stream."""
     from roadlens.streaming.jobs import stream_deaths_by_highway
     return stream_deaths_by_highway(spark, _lines(spark, folder),
                                     _stream_root(spark, folder, "deaths_by_highway"))
 
 
 def stream_dedup_lines_job(spark, folder):
+    """Distinct export lines at their first arrival, from the line stream."""
     from roadlens.streaming.jobs import stream_dedup_lines
     return stream_dedup_lines(spark, _lines(spark, folder), _stream_root(spark, folder, "dedup_lines"))
 
 
 def daily_accidents_stream_job(spark, folder):
+    """Accidents and people per day from the line stream; late lines set aside."""
     from roadlens.streaming.jobs import daily_accidents_stream
     return daily_accidents_stream(spark, _lines(spark, folder),
                                   _stream_root(spark, folder, "daily_accidents"))
 
 
 def stream_revisions_upsert_job(spark, folder):
+    """Landed lines with streamed revisions applied, newest revision winning."""
     from roadlens.streaming.jobs import stream_revisions_upsert
     from roadlens.streaming.sources import table_stream
     return stream_revisions_upsert(spark, read_landed(spark, folder),
@@ -454,6 +507,7 @@ def stream_revisions_upsert_job(spark, folder):
 # --- learned scores ---------------------------------------------------------
 
 def fatal_accident_model_job(spark, folder):
+    """Held-out chance that an accident is fatal; the model is saved."""
     from roadlens.operators.learn import fatal_accident_model
     scored, _ = fatal_accident_model(spark, model(spark, folder), read_landed(spark, folder),
                                      _stream_root(spark, folder, "fatal_accident_model"))
@@ -461,6 +515,7 @@ def fatal_accident_model_job(spark, folder):
 
 
 def death_risk_model_job(spark, folder):
+    """Held-out chance that a person dies; the model is saved."""
     from roadlens.operators.learn import death_risk_model
     scored, _ = death_risk_model(spark, model(spark, folder), staging(spark, folder),
                                  read_landed(spark, folder),
@@ -469,17 +524,21 @@ def death_risk_model_job(spark, folder):
 
 
 def hotspot_kmeans_job(spark, folder):
+    """Twenty centroid regions of accident positions."""
     return geo.hotspot_kmeans(model(spark, folder), k=20)
 
 
 def hotspot_clusters_job(spark, folder):
+    """Accidents in chains within 200 m, clusters of five or more."""
     from roadlens.operators.clusters import hotspot_clusters
     return hotspot_clusters(spark, model(spark, folder))
 
 
 def accidents_by_weekday_hour_job(spark, folder):
+    """Accidents and fatal accidents per weekday and hour."""
     return reports.accidents_by_weekday_hour(model(spark, folder))
 
 
 def deaths_by_vehicle_type_job(spark, folder):
+    """People who died per vehicle type of their own line."""
     return reports.deaths_by_vehicle_type(staging(spark, folder))
