@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.geo import EARTH_RADIUS_M
 from roadlens.plans.store import Model
-from roadlens.session import remove_own_path, work_path
+from roadlens.session import remove_own_path, ship_package, work_path
 
 LINK_M = 200.0
 MIN_CLUSTER = 5
@@ -177,6 +177,7 @@ def hotspot_clusters(spark: SparkSession, m: Model, link_m: float = LINK_M,
     id of the component) and ``cluster_size`` (accidents in it). The result
     is written below the shared folder and read back.
     """
+    ship_package(spark)
     cell_m = link_m * CELL_SHARE
     run = work_path(spark, "clusters", uuid.uuid4().hex)
     acc = m["Acidente"].where("Latitude IS NOT NULL AND Longitude IS NOT NULL").select(

@@ -109,3 +109,36 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             else:
                 entries.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    The few steps that run Python on executors (export-file parsing, cluster
+    link tests) call this first; the package's sources are zipped once per
+    application and distributed with ``SparkContext.addPyFile``, so jobs
+    also run where the package is not installed on the workers.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import roadlens
+
+    package = os.path.dirname(os.path.abspath(roadlens.__file__))
+    parent = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="roadlens-code-"), "roadlens.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
