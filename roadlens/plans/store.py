@@ -95,10 +95,6 @@ class Model:
         return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def in_memory_model(tables: dict[str, DataFrame]) -> Model:
-    return Model(tables)
-
-
 class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

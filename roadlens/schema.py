@@ -105,6 +105,3 @@ FOREIGN_KEYS = [
     ("Tem_causa", "AID", "Acidente"),
     ("Tem_causa", "CID", "Causa"),
 ]
-
-# Tables whose size is bounded by a category domain, not by the data volume.
-DIMENSION_DOMAINS = ("Causa", "Condicao_climatica", "Delegacia", "Municipio")

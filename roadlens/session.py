@@ -8,7 +8,6 @@ so that a lost executor never loses state that a later stage needs.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,11 +57,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "roadlens", STORAGE_LAYOUT, *parts])
 
 
-def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unused folder below the shared folder (one per run)."""
-    return work_path(spark, *parts, uuid.uuid4().hex)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
