@@ -92,3 +92,30 @@ def test_no_python_in_model_plans(spark):
     for df in tables.values():
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def _line(**overrides):
+    from tests.fixtures import BASE
+    from roadlens.schema import REQUIRED_COLUMNS
+
+    return tuple({**BASE, **overrides}[c] for c in REQUIRED_COLUMNS)
+
+
+def test_deadliest_highway_sorting_last_is_on_the_map(spark):
+    # Eleven highways with one death each (made up), and highway 999 with two.
+    lines = [_line(id=str(10 + i), pesid=str(100 + i), id_veiculo=str(1000 + i), br=str(100 + i),
+                   latitude=f"-10,{i:02d}") for i in range(11)]
+    lines += [_line(id="50", pesid=str(500 + k), id_veiculo="5000", br="999", latitude="-20,5")
+              for k in range(2)]
+    m = Model(build_tables(clean_staging(edge_frame(spark, lines))))
+    top = rows(reports.deadliest_highways(m))
+    assert top[0] == ("999", 2) and len(top) == 10
+    points = {r.lat for r in geo.deadly_highway_points(m).collect()}
+    assert -20.5 in points and len(points) == 10
+
+
+def test_tied_causes_go_to_the_first_text(spark):
+    # Two causes with one line each in one state (made up): the first text wins.
+    lines = [_line(causa_acidente="Zebra na pista"), _line(causa_acidente="Animais na pista")]
+    m = Model(build_tables(clean_staging(edge_frame(spark, lines))))
+    assert rows(reports.top_cause_per_state(m)) == [("MG", "Animais na pista", 1)]
