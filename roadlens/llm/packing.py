@@ -7,14 +7,19 @@ driver plans them from one small table, whatever the number of documents.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from roadlens.llm.blocks import NO_ID, checkpointed, mapped, with_offsets
 
@@ -29,14 +34,30 @@ PIECES = ", ".join(f"{c} long" for c in NUMBERS) + ", ids binary"
 
 
 class WordTokenizer:
-    """Ids of texts under a vocabulary that drops white space, so that each word can be looked up alone."""
+    """Ids of texts under a vocabulary that drops white space, so that each word can be looked up alone.
 
+    Most of the time of ``Tokenizer.encode`` goes into normalizing and splitting. Where the
+    vocabulary does that in the steps ``STEPS``, words of ASCII and accented Latin letters are split
+    here by its own pattern, and only its model is asked; all others are encoded in full.
+    """
+
+    STEPS = ["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]
+    EASY = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
     shared: dict[str, WordTokenizer] = {}
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.ids: dict[bytes, bytes] = {}
+        parts = json.loads(self.tokenizer.to_str())
+        steps = [(parts[a] or {}).get(b) or [] for a, b in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        self.split = None
+        if tuple([x["type"] for x in s] for s in steps) == self.STEPS:
+            self.split = regex.compile(steps[1][0]["pattern"]["Regex"]).findall
+            spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+            self.spelling = {c: spell(chr(c))[0][0] for c in range(0xC0, 0x100)}
+            self.special = [t["content"] for t in parts["added_tokens"]]
 
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
@@ -47,22 +68,24 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids."""
-        split = [t.split() for t in texts]
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        new = list({w for words in split for w in words if w not in self.ids})
-        for k in range(0, len(new), 2000):
-            self._learn(new[k:k + 2000])
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        owner = np.searchsorted(ends, np.array([a for a, _ in found.offsets], np.int64), "right")
-        edges = np.searchsorted(owner, np.arange(len(words) + 1))
-        ids = np.array(found.ids, "<u4")
-        self.ids.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, edges, edges[1:]))
+        out = []
+        for text in texts:
+            words = text.split()
+            for w in {*words}.difference(self.ids):
+                self.ids[w] = self._ids(w.decode())
+            out.append(b"".join(map(self.ids.__getitem__, words)))
+        return out
+
+    def _ids(self, word: str) -> bytes:
+        if self.split and word.isascii() and word.isalpha():
+            ids = [t.id for t in self.model.tokenize(word.lower())]
+        elif self.split and self.EASY.fullmatch(word) and not any(s in word for s in self.special):
+            ids = [t.id for part in self.split(word.lower()) for t in self.model.tokenize(part.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def fill(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
