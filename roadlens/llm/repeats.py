@@ -30,7 +30,8 @@ from roadlens.llm.blocks import BLOCK_BYTES, NO_ID, mapped, total_bytes
 
 #: Text that a bucket receives on average, before compression.
 BUCKET_BYTES = 8 << 20
-PACKED = "bucket long, docs binary, starts binary, sizes binary, keys binary, known binary, text binary"
+PACKED = "bucket long, places binary, keys binary, known binary, text binary"
+ZSTD_LEVEL = 5
 SPANS = "doc long, start long, stop long"
 
 
@@ -44,6 +45,17 @@ class Packed:
     keys: np.ndarray
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit numbers by bytes of equal weight, as most of the high ones are zero."""
+    planes = np.ascontiguousarray(numbers.astype(np.int64).reshape(-1, 1).view(np.uint8).T)
+    return zstandard.compress(planes.tobytes(), ZSTD_LEVEL)
+
+
+def expand(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64)[:, 0]
+
+
 def combined(p: Packed, counts: Callable[[bytes], int]) -> tuple[Packed, np.ndarray]:
     """The first of each set of equal strings, and the (doc, start, stop) that the others repeat."""
     seen: dict[bytes, int] = {}
@@ -75,16 +87,16 @@ def repeated_spans(df: DataFrame, pack: Callable, find: Callable, counts: Callab
         bucket = (packed.keys >> np.uint64(20)).astype(np.int64) % buckets
         order = np.argsort(bucket, kind="stable")
         edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-        zstd = zstandard.ZstdCompressor(level=3)
+        zstd = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
         share = -(-len(known) // (len(edges) - 1))  # what is known already travels with any bucket
-        rows = {name: [] for name in ("bucket", "docs", "starts", "sizes", "keys", "known", "text")}
+        rows = {name: [] for name in ("bucket", "places", "keys", "known", "text")}
         for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
             own = order[a:b]
             parts = [packed.texts[i] for i in own]
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts))
             for name, value in (
-                    ("bucket", int(bucket[own[0]])), ("docs", packed.docs[own].astype(np.int64).tobytes()),
-                    ("starts", packed.starts[own].astype(np.int32).tobytes()),
-                    ("sizes", np.fromiter(map(len, parts), np.int32, len(parts)).tobytes()),
+                    ("bucket", int(bucket[own[0]])),
+                    ("places", squeeze(np.stack([np.diff(packed.docs[own], prepend=0), packed.starts[own], sizes]))),
                     ("keys", packed.keys[own].astype(np.uint32).tobytes()),
                     ("known", known[k * share:(k + 1) * share].tobytes()),
                     ("text", zstd.compress(b"".join(parts)))):
@@ -92,14 +104,16 @@ def repeated_spans(df: DataFrame, pack: Callable, find: Callable, counts: Callab
         yield rows
 
     def settle(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        docs, starts, keys = column("docs", np.int64), column("starts", np.int32), column("keys", np.uint32)
-        sizes, known = column("sizes", np.int32).astype(np.int64), column("known", np.int64).reshape(-1, 3)
+        places = [expand(x).reshape(3, -1) for x in table["places"].to_pylist()]
+        docs = np.concatenate([np.cumsum(p[0]) for p in places])
+        starts, sizes = np.concatenate([p[1:] for p in places], axis=1)
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32)
+        known = np.frombuffer(b"".join(table["known"].to_pylist()), np.int64).reshape(-1, 3)
         data = b"".join(map(zstandard.ZstdDecompressor().decompress, table["text"].to_pylist()))
         ends = np.cumsum(sizes)
         order = np.lexsort((starts, docs))
         texts = [data[a:b] for a, b in zip((ends - sizes)[order].tolist(), ends[order].tolist())]
-        packed, again = combined(Packed(docs[order], starts[order].astype(np.int64), texts, keys[order]), counts)
+        packed, again = combined(Packed(docs[order], starts[order], texts, keys[order]), counts)
         found = np.concatenate([known, again, find(packed)])
         return pa.table({"doc": found[:, 0], "start": found[:, 1], "stop": found[:, 2]})
 

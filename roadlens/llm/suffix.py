@@ -17,7 +17,7 @@ from roadlens.llm.repeats import Packed, candidates, repeated_spans, without_spa
 
 WIDTH = 100
 #: Bytes of the grams whose least hash is a string's minimiser.
-GRAM = 16
+GRAM = 12
 #: Bytes of text under one suffix array.
 SHARD_BYTES = 1 << 20
 BLOCK_BYTES = 2 << 20
