@@ -26,12 +26,3 @@ def key_text(*parts: Column) -> Column:
 def surrogate_key(*parts: Column | str) -> Column:
     cols = [F.col(p) if isinstance(p, str) else p for p in parts]
     return F.conv(F.substring(F.md5(key_text(*cols)), 1, 15), 16, 10).cast("long")
-
-
-# The same key in DuckDB SQL, for reference queries: parts are SQL expressions.
-def surrogate_key_sql(*parts: str) -> str:
-    enc = [
-        f"coalesce(CAST(length(CAST({p} AS VARCHAR)) AS VARCHAR) || ':' || CAST({p} AS VARCHAR), '-')"
-        for p in parts
-    ]
-    return f"CAST(('0x' || substr(md5(concat_ws(',', {', '.join(enc)})), 1, 15)) AS BIGINT)"

@@ -46,34 +46,16 @@ def typed_columns(df: DataFrame) -> list:
     return [typed.get(name, c[name]).alias(name) for name in REQUIRED_COLUMNS]
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drop rows without a person, a vehicle or a role (tested on cleaned text)."""
-    return df.where(" AND ".join(f"{c} IS NOT NULL" for c in COMPLETENESS_COLUMNS))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition when a scan yields fewer tasks than the cluster has cores.
-
-    A small input held in one or two Parquet row groups would otherwise be
-    cleaned by one or two tasks. Large inputs already scan in many splits and
-    pass through unchanged, without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def clean_staging(raw: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+def clean_staging(raw: DataFrame, extra_columns: list[str] | None = None,
+                  partitions: int | None = None) -> DataFrame:
     """Typed, cleaned staging rows of landed export lines.
 
     Sentinels become null, text is stripped, age and km are read leniently,
     flags and coordinates are parsed, ids and dates are typed strictly (a bad
     one fails the job), and lines without person, vehicle or role are dropped.
     ``extra_columns`` are passed through untouched (for example landing
-    metadata that a streaming job keys on).
+    metadata that a streaming job keys on). ``partitions`` deals the lines out
+    before they are cleaned, for inputs in fewer pieces than there are cores.
     """
     keep = [F.col(c) for c in (extra_columns or [])]
     # The completeness test runs on cleaned text before any typing, so the
@@ -81,7 +63,8 @@ def clean_staging(raw: DataFrame, extra_columns: list[str] | None = None) -> Dat
     complete = F.lit(True)
     for c in COMPLETENESS_COLUMNS:
         complete = complete & clean_text(c).isNotNull()
-    return spread(raw).where(complete).select(*keep, *typed_columns(raw))
+    raw = raw.repartition(partitions) if partitions else raw
+    return raw.where(complete).select(*keep, *typed_columns(raw))
 
 
 def filter_age(staging: DataFrame, max_age: int | None = MAX_PLAUSIBLE_AGE) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import clean_text, strict_long
+from roadlens.functions.text import clean_text
 from roadlens.plans.store import Model
 
 FATAL = "Fatal"
@@ -69,7 +69,8 @@ def _accident_context(m: Model, raw: DataFrame) -> DataFrame:
                                                       F.collect_set("Tipo").alias("vehicle_types")))
     causes = (m["Tem_causa"].join(m.small("Causa").select(F.col("ID").alias("CID"), "Descricao"), "CID")
               .groupBy(F.col("AID").alias("ID")).agg(F.collect_set("Descricao").alias("causes")))
-    lines = raw.select(strict_long(clean_text("id"), "id").alias("ID"),
+    # Lines that cleaning drops may have ids of any form; they belong to no accident of the model.
+    lines = raw.select(clean_text("id").try_cast("long").alias("ID"),
                        clean_text("tipo_acidente").alias("t"), clean_text("tipo_envolvido").alias("r"))
     kinds = lines.groupBy("ID").agg(F.collect_set("t").alias("accident_types"),
                                     F.collect_set("r").alias("roles"))

@@ -25,7 +25,8 @@ def late_arrivals(landed: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     whole batch in one task.
     """
     d = readable_date("data_inversa")
-    late = F.datediff(F.to_date(F.col("received_at")), d) > F.lit(days)
+    arrived = F.floor(F.unix_micros("received_at") / 86_400_000_000)  # the UTC day, whatever the session's time zone
+    late = arrived - F.unix_date(d) > F.lit(days)
     per_line = landed.groupBy("batch_id", "line_no").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("source_file").alias("source_file"),

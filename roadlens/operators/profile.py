@@ -110,30 +110,3 @@ def approx_age_quartiles(m: Model) -> DataFrame:
     agg = people.groupBy("Estado_fisico").agg(F.count("Idade").alias("people"), q.alias("_q"))
     return agg.select("Estado_fisico", "people", *[
         F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(["p25", "p50", "p75"])])
-
-
-# Reference SQL (DuckDB dialect) over the model CTEs; used by the tests.
-def _q(select: str) -> str:
-    from roadlens.operators.model import _model_sql
-
-    return _model_sql(select)
-
-
-LIST_TABLES_SQL = "SELECT * FROM (VALUES " + ", ".join(
-    f"('{n}')" for n in TABLE_NAMES) + ") AS t(table_name)"
-
-TABLE_SHAPE_SQL = _q(" UNION ALL ".join(
-    f"SELECT '{n}' AS table_name, count(*) AS n_rows, CAST({len(TABLES[n].columns)} AS INTEGER) "
-    f"AS n_columns FROM {n}" for n in TABLE_NAMES))
-
-TABLE_COLUMNS_SQL = "SELECT table_name, CAST(cid AS INTEGER) AS cid, name FROM (VALUES " + ", ".join(
-    f"('{n}', {i}, '{c}')" for n in TABLE_NAMES for i, (c, _) in enumerate(TABLES[n].columns)
-) + ") AS t(table_name, cid, name)"
-
-TABLE_PROFILE_SQL = _q(" UNION ALL ".join(
-    f"SELECT '{n}' AS table_name, CAST({i} AS INTEGER) AS cid, '{c}' AS name, '{t}' AS type, "
-    f"{'true' if c in TABLES[n].not_null else 'false'} AS notnull, "
-    f"CAST({TABLES[n].key.index(c) + 1 if c in TABLES[n].key else 0} AS INTEGER) AS pk, "
-    f"count(*) AS row_count, count({c}) AS notnull_count, count(DISTINCT {c}) AS unique_count "
-    f"FROM {n}"
-    for n in TABLE_NAMES for i, (c, t) in enumerate(TABLES[n].columns)))

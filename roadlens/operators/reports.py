@@ -72,13 +72,7 @@ def top_highway_km(m: Model, br: str, k: int = 10) -> DataFrame:
     """The highway's whole kilometres with most accidents (km truncated toward zero)."""
     segs = m["Trecho"].where(F.col("Br") == F.lit(br)).select(
         F.col("ID").alias("TID"), F.col("Km").cast("long").alias("KM_Trecho"))
-    if m.bounded("Trecho"):
-        # Filter the facts through the highway's few segments first.
-        counted = m["Acidente"].select("TID").join(F.broadcast(segs), "TID").groupBy(
-            "KM_Trecho").agg(_count("Quantidade"))
-    else:
-        counted = _accidents_per_segment(m).join(segs, "TID").groupBy("KM_Trecho").agg(
-            _sum("Quantidade"))
+    counted = _accidents_per_segment(m).join(segs, "TID").groupBy("KM_Trecho").agg(_sum("Quantidade"))
     return counted.orderBy(F.desc("Quantidade"), F.asc("KM_Trecho")).limit(k)
 
 
@@ -260,120 +254,6 @@ def distinct_physical_states(m: Model) -> DataFrame:
     return m["Envolveu_vitima"].select("Estado_fisico").distinct()
 
 
-# Reference SQL (DuckDB dialect) of the reports with the dashboard's default
-# parameters, over the model CTEs of ``model.MODEL_CTES_SQL``; used by the
-# tests as an independent statement of each report.
-def _q(select: str) -> str:
-    from roadlens.operators.model import _model_sql
-
-    return _model_sql(select)
-
-
-VEHICLES_BY_TYPE_SQL = _q("""
-SELECT Tipo, count(*) AS quantidade FROM Veiculo WHERE Tipo != 'Outros'
-GROUP BY Tipo ORDER BY quantidade DESC, Tipo""")
-
-MUNICIPALITIES_IN_STATE_SQL = _q("SELECT Nome FROM Municipio WHERE UF = 'MG' ORDER BY Nome")
-
-ACCIDENTS_BY_WEATHER_SQL = _q("""
-SELECT c.Descricao AS Condicao_Climatica, count(a.ID) AS Total_Acidentes
-FROM Acidente a JOIN Condicao_climatica c ON a.CID = c.ID
-GROUP BY c.Descricao ORDER BY Total_Acidentes DESC, Condicao_Climatica""")
-
-TOP_HIGHWAY_KM_SQL = _q("""
-SELECT CAST(trunc(t.Km) AS BIGINT) AS KM_Trecho, count(*) AS Quantidade
-FROM Trecho t JOIN Acidente a ON t.ID = a.TID WHERE t.Br = '116'
-GROUP BY 1 ORDER BY Quantidade DESC, KM_Trecho LIMIT 10""")
-
-TOP_KM_ALL_HIGHWAYS_SQL = _q("""
-SELECT Br, KM_Trecho, Quantidade, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT Br, KM_Trecho, Quantidade,
-         row_number() OVER (PARTITION BY Br ORDER BY Quantidade DESC, KM_Trecho) AS rank
-  FROM (SELECT t.Br, CAST(trunc(t.Km) AS BIGINT) AS KM_Trecho, count(*) AS Quantidade
-        FROM Trecho t JOIN Acidente a ON t.ID = a.TID WHERE t.Br IS NOT NULL GROUP BY 1, 2))
-WHERE rank <= 10""")
-
-TOP_STATIONS_AFTER_SQL = _q("""
-SELECT d.ID, count(*) AS Quantidade FROM Delegacia d JOIN Acidente a ON d.ID = a.DID
-WHERE a.Data > DATE '2024-06-30' GROUP BY d.ID ORDER BY Quantidade DESC, d.ID LIMIT 10""")
-
-_CONDITION_PROBABILITY = """
-SELECT a.Classificacao, c.Descricao, c.Fase_dia, tv.Tipo AS Tipo_trecho,
-       round(CAST(count(*) AS DOUBLE) * 100.0 / (SELECT count(*) FROM Acidente), 3) AS Probabilidade
-FROM Acidente a
-LEFT JOIN Condicao_climatica c ON a.CID = c.ID
-LEFT JOIN Trecho t ON a.TID = t.ID
-LEFT JOIN Tracado_via tv ON tv.TID = t.ID
-WHERE tv.Tipo IS NOT NULL {where}
-GROUP BY a.Classificacao, c.Fase_dia, tv.Tipo, c.Descricao
-ORDER BY {order}Probabilidade DESC, Descricao NULLS FIRST, Fase_dia NULLS FIRST,
-         Tipo_trecho NULLS FIRST"""
-
-CONDITION_PROBABILITY_SQL = _q(_CONDITION_PROBABILITY.format(
-    where="AND a.Classificacao = 'Fatal'", order=""))
-CONDITION_PROBABILITY_ALL_SQL = _q(_CONDITION_PROBABILITY.format(where="", order="Classificacao, "))
-
-TOP_TIMES_BY_OUTCOME_SQL = _q("""
-SELECT a.Horario, c.Fase_dia, count(*) AS Total_Estado
-FROM Acidente a JOIN Envolveu_vitima ev ON a.ID = ev.AID
-JOIN Condicao_climatica c ON a.CID = c.ID
-WHERE ev.Estado_fisico = 'Óbito'
-GROUP BY a.Horario, c.Fase_dia
-ORDER BY Total_Estado DESC, Horario NULLS FIRST, Fase_dia NULLS FIRST LIMIT 10""")
-
-TOP_TIMES_ALL_OUTCOMES_SQL = _q("""
-SELECT Estado_fisico, Horario, Fase_dia, Total_Estado, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT *, row_number() OVER (PARTITION BY Estado_fisico ORDER BY Total_Estado DESC,
-                               Horario NULLS FIRST, Fase_dia NULLS FIRST) AS rank
-  FROM (SELECT ev.Estado_fisico, a.Horario, c.Fase_dia, count(*) AS Total_Estado
-        FROM Acidente a JOIN Envolveu_vitima ev ON a.ID = ev.AID
-        JOIN Condicao_climatica c ON a.CID = c.ID
-        WHERE ev.Estado_fisico IS NOT NULL GROUP BY 1, 2, 3))
-WHERE rank <= 10""")
-
-TOP_MAKES_IN_WEATHER_SQL = _q("""
-SELECT v.Marca, count(*) AS Total_Acidentes
-FROM Veiculo v JOIN Envolveu_veiculo ev ON v.ID = ev.VID
-JOIN Acidente a ON ev.AID = a.ID JOIN Condicao_climatica c ON a.CID = c.ID
-WHERE c.Descricao = 'Chuva'
-GROUP BY v.Marca ORDER BY Total_Acidentes DESC, Marca NULLS FIRST LIMIT 6""")
-
-TOP_MAKES_ALL_WEATHERS_SQL = _q("""
-SELECT Descricao, Marca, Total_Acidentes, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT *, row_number() OVER (PARTITION BY Descricao
-                               ORDER BY Total_Acidentes DESC, Marca NULLS FIRST) AS rank
-  FROM (SELECT c.Descricao, v.Marca, count(*) AS Total_Acidentes
-        FROM Veiculo v JOIN Envolveu_veiculo ev ON v.ID = ev.VID
-        JOIN Acidente a ON ev.AID = a.ID JOIN Condicao_climatica c ON a.CID = c.ID
-        WHERE c.Descricao IS NOT NULL GROUP BY 1, 2))
-WHERE rank <= 6""")
-
-TOP_CAUSE_PER_STATE_SQL = _q("""
-SELECT Estado, Causa, Total_Acidentes FROM (
-  SELECT m.UF AS Estado, c.Descricao AS Causa, count(*) AS Total_Acidentes,
-         row_number() OVER (PARTITION BY m.UF ORDER BY count(*) DESC, c.Descricao) AS rn
-  FROM Acidente a JOIN Tem_causa tc ON a.ID = tc.AID JOIN Causa c ON tc.CID = c.ID
-  JOIN Trecho t ON a.TID = t.ID JOIN Municipio m ON t.MID = m.ID
-  GROUP BY m.UF, c.Descricao)
-WHERE rn = 1 ORDER BY Estado""")
-
-DEADLIEST_HIGHWAYS_SQL = _q("""
-SELECT t.Br, count(*) AS Mortes
-FROM Acidente a JOIN Envolveu_vitima ev ON ev.AID = a.ID LEFT JOIN Trecho t ON t.ID = a.TID
-WHERE ev.Estado_fisico = 'Óbito'
-GROUP BY t.Br ORDER BY Mortes DESC, Br ASC NULLS FIRST LIMIT 10""")
-
-DISTINCT_STATES_SQL = _q("SELECT DISTINCT UF FROM Municipio")
-DISTINCT_HIGHWAYS_SQL = _q("SELECT DISTINCT Br FROM Trecho WHERE Br IS NOT NULL")
-DISTINCT_CLASSIFICATIONS_SQL = _q("SELECT DISTINCT Classificacao FROM Acidente")
-DISTINCT_PHYSICAL_STATES_SQL = _q("SELECT DISTINCT Estado_fisico FROM Envolveu_vitima")
-
-DEATHS_PER_HIGHWAY_SQL = _q("""
-SELECT t.Br, count(*) AS Mortes
-FROM Acidente a JOIN Envolveu_vitima ev ON ev.AID = a.ID LEFT JOIN Trecho t ON t.ID = a.TID
-WHERE ev.Estado_fisico = 'Óbito' GROUP BY t.Br""")
-
-
 def accidents_by_weekday_hour(m: Model) -> DataFrame:
     """Accidents and fatal accidents per ISO weekday (1 = Monday) and hour of day."""
     acc = m["Acidente"].select(
@@ -396,14 +276,3 @@ def deaths_by_vehicle_type(staging: DataFrame) -> DataFrame:
         "pesid", "id", F.col("tipo_veiculo").alias("Tipo")).distinct()
     return dead.groupBy("Tipo").agg(F.count(F.lit(1)).alias("Mortes")).orderBy(
         F.desc("Mortes"), F.asc_nulls_first("Tipo"))
-
-
-ACCIDENTS_BY_WEEKDAY_HOUR_SQL = _q("""
-SELECT CAST(isodow(Data) AS INTEGER) AS weekday, TRY_CAST(substr(Horario, 1, 2) AS INTEGER) AS hour,
-       count(*) AS accidents, count(*) FILTER (WHERE Classificacao = 'Fatal') AS fatal_accidents
-FROM Acidente GROUP BY 1, 2 ORDER BY 1, 2""")
-
-DEATHS_BY_VEHICLE_TYPE_SQL = _q("""
-SELECT Tipo, count(*) AS Mortes FROM (
-  SELECT DISTINCT pesid, id, tipo_veiculo AS Tipo FROM staging WHERE estado_fisico = 'Óbito')
-GROUP BY Tipo ORDER BY Mortes DESC, Tipo NULLS FIRST""")

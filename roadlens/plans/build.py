@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators.clean import clean_staging
 from roadlens.plans.store import Model, ModelStore
-from roadlens.session import input_fingerprint, work_path
+from roadlens.session import input_fingerprint, source_key, work_path
 
 
 def fingerprint_of(spark: SparkSession, *frames: DataFrame) -> str | None:
@@ -23,13 +23,17 @@ def fingerprint_of(spark: SparkSession, *frames: DataFrame) -> str | None:
 
 
 def default_model_root(spark: SparkSession, raw: DataFrame) -> str:
-    """A model folder below the shared folder, one per input location."""
-    files = sorted(raw.inputFiles())
-    key = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16] if files else "adhoc"
-    return work_path(spark, "models", key)
+    """A model folder below the shared folder, one for each set of folders that the input lies in.
+
+    It stays the same when files are added. Several sources in one folder need roots of their own.
+    """
+    folders = sorted({f.rsplit("/", 1)[0] for f in raw.inputFiles()})
+    return work_path(spark, "models", source_key(*folders) if folders else "adhoc")
 
 
 _AUTO = "auto"
+#: Session setting: deal the landed lines out to so many partitions before they are cleaned.
+PARTITIONS_SETTING = "roadlens.load.partitions"
 
 
 def load_or_build(spark: SparkSession, raw: DataFrame, root: str | None = None,
@@ -45,7 +49,8 @@ def load_or_build(spark: SparkSession, raw: DataFrame, root: str | None = None,
     version = store.latest(fp)
     if version is not None:
         return store.load(version)
-    return store.build(clean_staging(raw), fp)
+    partitions = spark.conf.get(PARTITIONS_SETTING, None)
+    return store.build(clean_staging(raw, partitions=int(partitions) if partitions else None), fp)
 
 
 def build_model(spark: SparkSession, raw: DataFrame, root: str | None = None) -> DataFrame:

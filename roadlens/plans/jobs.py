@@ -13,13 +13,14 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import geo, reports
+from roadlens.operators import geo, reports, safety
 from roadlens.operators.clean import clean_staging, filter_age, vanished_accidents
 from roadlens.operators import model as tables
 from roadlens.operators.quality import check_constraints, find_orphans
 from roadlens.plans.build import build_model, load_or_build
 from roadlens.plans.store import Model
-from roadlens.sources.landed import read_landed
+from roadlens.session import source_key, work_path
+from roadlens.sources.landed import EXPORT_FILES_TABLE, LANDED_TABLE, read_landed, read_table, table_path
 
 STATE = "MG"
 HIGHWAY = "116"
@@ -31,8 +32,13 @@ HOTSPOT_LIMIT = 1000
 NATIONWIDE_HEX_RADIUS_M = 10_000.0
 
 
+def root_of(spark: SparkSession, kind: str, folder: str, table: str = LANDED_TABLE) -> str:
+    """Where results of a landed table are kept; the same when files are added to it."""
+    return work_path(spark, kind, source_key(table_path(folder, table)))
+
+
 def model(spark: SparkSession, folder: str) -> Model:
-    return load_or_build(spark, read_landed(spark, folder))
+    return load_or_build(spark, read_landed(spark, folder), root_of(spark, "models", folder))
 
 
 def staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +49,7 @@ def staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_model_job(spark, folder):
     """Build (or reuse) the validated model; one row per table with its row count."""
-    return build_model(spark, read_landed(spark, folder))
+    return build_model(spark, read_landed(spark, folder), root_of(spark, "models", folder))
 
 
 def clean_staging_job(spark, folder):
@@ -67,11 +73,11 @@ def _finished_or_lazy(spark, folder, builder):
     Lazily built tables are unvalidated, so a key conflict shows as rows
     rather than failing the job.
     """
-    from roadlens.plans.build import default_model_root, fingerprint_of
+    from roadlens.plans.build import fingerprint_of
     from roadlens.plans.store import ModelStore
 
     raw = read_landed(spark, folder)
-    store = ModelStore(spark, default_model_root(spark, raw))
+    store = ModelStore(spark, root_of(spark, "models", folder))
     version = store.latest(fingerprint_of(spark, raw))
     name = {v: k for k, v in tables.BUILDERS.items()}[builder]
     if version is not None:
@@ -141,11 +147,11 @@ def bridge_accident_cause_job(spark, folder):
 
 def check_constraints_job(spark, folder):
     """Key and NOT NULL checks: those a finished build passed, else computed afresh."""
-    from roadlens.plans.build import default_model_root, fingerprint_of
+    from roadlens.plans.build import fingerprint_of
     from roadlens.plans.store import ModelStore
 
     raw = read_landed(spark, folder)
-    store = ModelStore(spark, default_model_root(spark, raw))
+    store = ModelStore(spark, root_of(spark, "models", folder))
     version = store.latest(fingerprint_of(spark, raw))
     stored = store.checks(version) if version is not None else None
     if stored is not None:
@@ -155,11 +161,11 @@ def check_constraints_job(spark, folder):
 
 def find_orphans_job(spark, folder):
     """Orphan counts: of the finished build if there is one, else of the unvalidated tables."""
-    from roadlens.plans.build import default_model_root, fingerprint_of
+    from roadlens.plans.build import fingerprint_of
     from roadlens.plans.store import ModelStore
 
     raw = read_landed(spark, folder)
-    store = ModelStore(spark, default_model_root(spark, raw))
+    store = ModelStore(spark, root_of(spark, "models", folder))
     version = store.latest(fingerprint_of(spark, raw))
     if version is not None:
         return find_orphans(store.load(version).tables)
@@ -388,19 +394,16 @@ def normalize_headers_job(spark, folder):
 
 def ingest_exports_job(spark, folder):
     """Land export files not landed before, quarantining unreadable ones; all landed records."""
-    import hashlib
-
     from roadlens.plans.ingest import ingest_exports
-    from roadlens.session import work_path
     files = _export_files(spark, folder)
-    key = hashlib.sha1("\n".join(sorted(files.inputFiles())).encode()).hexdigest()[:16]
-    return ingest_exports(spark, files, work_path(spark, "raw", key))
+    return ingest_exports(spark, files, root_of(spark, "raw", folder, EXPORT_FILES_TABLE))
 
 
 def build_model_from_archives_job(spark, folder):
     """Build (or reuse) the model straight from the export files."""
     from roadlens.plans.build import build_model_from_archives
-    return build_model_from_archives(spark, _export_files(spark, folder))
+    return build_model_from_archives(spark, _export_files(spark, folder),
+                                     root_of(spark, "models", folder, EXPORT_FILES_TABLE))
 
 
 # --- revisions, publishing, monitoring --------------------------------------
@@ -412,31 +415,24 @@ def _revisions(spark, folder):
 
 def apply_revisions_job(spark, folder):
     """Upsert republished accidents into the landed rows, written as a new version."""
-    import hashlib
-
     from roadlens.plans.landing import upsert_revisions
-    from roadlens.session import work_path
     landed = read_landed(spark, folder)
-    key = hashlib.sha1("\n".join(sorted(landed.inputFiles())).encode()).hexdigest()[:16]
     return upsert_revisions(spark, landed, _revisions(spark, folder),
-                            work_path(spark, "landed", key))
+                            root_of(spark, "landed", folder))
 
 
 def refresh_model_with_revisions_job(spark, folder):
     """Refresh the written model with republished accidents; row counts."""
     from roadlens.plans.refresh import refresh_model_with_revisions
-    return refresh_model_with_revisions(spark, read_landed(spark, folder), _revisions(spark, folder))
+    return refresh_model_with_revisions(spark, read_landed(spark, folder), _revisions(spark, folder),
+                                        root_of(spark, "models", folder))
 
 
 def publish_reports_job(spark, folder):
     """Write every dashboard result set to its own folder; row counts."""
-    import hashlib
-
     from roadlens.plans.publish import publish_reports
-    from roadlens.session import work_path
     landed = read_landed(spark, folder)
-    key = hashlib.sha1("\n".join(sorted(landed.inputFiles())).encode()).hexdigest()[:16]
-    return publish_reports(spark, landed, work_path(spark, "published", key), uf=STATE, br=HIGHWAY,
+    return publish_reports(spark, landed, root_of(spark, "published", folder), uf=STATE, br=HIGHWAY,
                            after=AFTER, classification=SEVERITY, physical_state=PHYSICAL_STATE,
                            weather=WEATHER, limit=HOTSPOT_LIMIT)
 
@@ -450,11 +446,7 @@ def late_arrivals_job(spark, folder):
 # --- streams ----------------------------------------------------------------
 
 def _stream_root(spark, folder, name):
-    import hashlib
-
-    from roadlens.session import work_path
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return work_path(spark, "streams", name, key)
+    return work_path(spark, "streams", name, source_key(folder.rstrip("/")))
 
 
 def _lines(spark, folder):
@@ -542,3 +534,35 @@ def accidents_by_weekday_hour_job(spark, folder):
 def deaths_by_vehicle_type_job(spark, folder):
     """People who died per vehicle type of their own line."""
     return reports.deaths_by_vehicle_type(staging(spark, folder))
+
+
+# --- road safety ------------------------------------------------------------
+
+def severity_by_road_layout_job(spark, folder):
+    """Share of fatal accidents for each road layout and carriageway type."""
+    return safety.severity_by_road_layout(model(spark, folder))
+
+
+def pedestrian_deaths_by_highway_job(spark, folder):
+    """Pedestrians killed per highway and 10 km band."""
+    return safety.pedestrian_deaths_by_highway(read_landed(spark, folder))
+
+
+def accident_rate_by_highway_job(spark, folder):
+    """Accidents per million vehicle-kilometres, the fair ranking of highways."""
+    return safety.accident_rate_by_highway(model(spark, folder), read_table(spark, folder, "traffic_volumes"))
+
+
+def secondary_accidents_job(spark, folder):
+    """Accidents within two hours and five kilometres after another."""
+    return safety.secondary_accidents(model(spark, folder))
+
+
+def unify_municipalities_job(spark, folder):
+    """Each stored municipality with the common name and accidents of its town."""
+    return safety.unify_municipalities(model(spark, folder))
+
+
+def accident_history_job(spark, folder):
+    """Every published version of each accident and what it corrected."""
+    return safety.accident_history(read_landed(spark, folder), _revisions(spark, folder))

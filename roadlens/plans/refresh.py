@@ -20,7 +20,7 @@ from roadlens.operators.clean import clean_staging
 from roadlens.operators.model import BUILDERS, build_tables
 from roadlens.operators.revisions import apply_revisions, latest_revisions, winning_rows
 from roadlens.plans.build import default_model_root, fingerprint_of, load_or_build
-from roadlens.plans.store import ModelStore
+from roadlens.plans.store import ModelStore, ModelValidationError
 from roadlens.session import remove_own_path
 
 # Accident-keyed tables and their accident-id column.
@@ -39,7 +39,10 @@ def refresh_model_with_revisions(spark: SparkSession, landed: DataFrame, revisio
     if done is not None:
         model = store.load(done)
     else:
-        previous = load_or_build(spark, landed, root, base_fp)
+        try:
+            previous = load_or_build(spark, landed, root, base_fp)
+        except ModelValidationError:  # the revisions may mend it
+            previous = None
         changed = latest_revisions(revisions).select(
             strict_long(clean_text("_acc"), "id").alias("_aid")).distinct()
         new_rows = clean_staging(winning_rows(revisions))
@@ -49,7 +52,7 @@ def refresh_model_with_revisions(spark: SparkSession, landed: DataFrame, revisio
             clean_staging(apply_revisions(landed, revisions)).write.parquet(staged)
             tables = build_tables(spark.read.parquet(staged))
             # Only the dimensions are re-derived from the merged lines.
-            for name, key in ACCIDENT_KEYED.items():
+            for name, key in ACCIDENT_KEYED.items() if previous else ():
                 kept = previous[name].join(changed.withColumnRenamed("_aid", key), key, "left_anti")
                 # Rows of one accident come only from that accident's lines, so the
                 # carried-over and rebuilt rows never overlap.

@@ -8,6 +8,9 @@ so that a lost executor never loses state that a later stage needs.
 
 from __future__ import annotations
 
+import hashlib
+import re
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -83,26 +86,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Identity of input files: their names, sizes and modification times.
+# How Hadoop prints the status of a file.
+_FILE_STATUS = re.compile(r"path=([^;]*); isDirectory=false; length=(\d+);[^}]*?modification_time=(\d+)")
+
+
+def input_fingerprint(spark: SparkSession, files: list[str]) -> str:
+    """Identity of input files (``DataFrame.inputFiles()``): their names, sizes and modification times.
 
     A finished build is reused only when the input it was built from has not
     changed; the fingerprint is stored with the build's completion marker.
+    Each folder is listed once, in one call. A file that isn't there is an error.
     """
-    import hashlib
-
-    entries = []
-    for p in paths:
-        fs, hpath = _fs(spark, p)
-        for st in fs.globStatus(hpath) or []:
-            if st.isDirectory():
-                it = fs.listFiles(st.getPath(), True)
-                while it.hasNext():
-                    f = it.next()
-                    entries.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
-            else:
-                entries.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
+    jvm = spark.sparkContext._jvm
+    wanted = {unquote(urlsplit(f).path) for f in files}
+    found: dict[str, tuple] = {}
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for name, size, changed in _FILE_STATUS.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(path))):
+            found[re.sub("^[a-z0-9+.-]+:(//[^/]*)?", "", name)] = (size, changed)
+    if missing := wanted - found.keys():
+        raise FileNotFoundError(f"{len(missing)} input files are not there, such as {min(missing)}")
+    return hashlib.sha1(repr(sorted((f, *found[f]) for f in wanted)).encode()).hexdigest()
+
+
+def source_key(*parts: str) -> str:
+    """A short name for a source, such as a table's path; it stays when files are added to it."""
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
 _SHIPPED: set[str] = set()

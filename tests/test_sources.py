@@ -108,3 +108,49 @@ def test_reads_files_from_paths(spark, tmp_path):
     files = read_export_files(spark, str(folder))
     assert csv_scan(files).count() == len(edge_rows())
     assert zip_csv_scan(files).count() == 3
+
+
+def test_damaged_files_are_set_aside_whole(spark, tmp_path):
+    rows = edge_rows()
+    good, long_note = export_text(rows, NOTES), export_text(rows, ["x" * 200_000, *NOTES[1:]])
+    many = zipped("many.csv", export_text(rows * 3000, NOTES * 3000))
+    broken = bytearray(many)
+    broken[len(many) // 2] ^= 0xFF  # made-up damage in the middle of the compressed data
+    unclosed = good + b'"never closed;' + b"y" * 300_000
+    files = files_frame(spark, [("/in/good.csv", good), ("/in/long.csv", long_note), ("/in/empty.csv", b""),
+                                ("/in/broken.zip", bytes(broken)), ("/in/no.zip", b"not an archive"),
+                                ("/in/unclosed.csv", unclosed)])
+    root = str(tmp_path / "raw")
+    assert {r.path for r in ingest_exports(spark, files, root).collect()} == {"/in/good.csv", "/in/long.csv"}
+    assert {r.path for r in quarantined(spark, root).collect()} == {
+        "/in/empty.csv", "/in/broken.zip", "/in/no.zip", "/in/unclosed.csv"}
+    with pytest.raises(Exception, match="missing columns"):
+        csv_scan(files.where("path = '/in/empty.csv'")).collect()
+
+
+def test_model_from_good_archives(spark, tmp_path):
+    from roadlens.plans.build import build_model_from_archives
+
+    files = files_frame(spark, [("/in/a.csv", export_text(edge_rows(), NOTES)),
+                                ("/in/b.zip", zipped("b.csv", export_text(edge_rows()[:3], NOTES[:3])))])
+    folder = str(tmp_path / "files.parquet")
+    files.drop("modificationTime").write.parquet(folder)
+    counts = {r.table_name: r.row_count for r in build_model_from_archives(
+        spark, spark.read.parquet(folder), str(tmp_path / "model")).collect()}
+    assert (counts["Acidente"], counts["Veiculo"], counts["Tem_causa"]) == (5, 6, 7)
+
+
+def test_input_identity(spark, tmp_path):
+    from roadlens.plans.build import default_model_root, fingerprint_of
+
+    folder = f"{tmp_path}/a folder, 50% full/t.parquet"
+    spark.range(5).coalesce(1).write.parquet(folder)
+    before, root = fingerprint_of(spark, spark.read.parquet(folder)), default_model_root(spark, spark.read.parquet(folder))
+    assert fingerprint_of(spark, spark.read.parquet(folder)) == before
+    spark.range(3).coalesce(1).write.mode("append").parquet(folder)
+    more = spark.read.parquet(folder)
+    assert fingerprint_of(spark, more) != before and default_model_root(spark, more) == root
+    gone = spark.read.parquet(folder)
+    spark.range(9).coalesce(1).write.mode("overwrite").parquet(folder)
+    with pytest.raises(FileNotFoundError):
+        fingerprint_of(spark, gone)
