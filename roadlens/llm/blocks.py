@@ -147,7 +147,8 @@ class Words:
         powers = np.full(int(lengths.max()) + 1, FACTOR)
         powers[0] = 1
         powers = np.cumprod(powers, dtype=np.uint64)
-        place = np.arange(len(self.bytes), dtype=np.int32) - np.repeat(self.starts, lengths + 1).astype(np.int32)
+        place = np.arange(len(self.bytes), dtype=np.int32)
+        place -= np.repeat(self.starts.astype(np.int32), lengths + 1)
         values = BYTE_VALUES.copy()
         values[list(SEPARATORS)] = 0
         terms = values[self.bytes]

@@ -15,7 +15,6 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,8 +26,8 @@ LENGTH = 2048
 VOCABULARY = "word_bpe_49k.json"
 #: Follows each document.
 END_ID = 1
-#: Words whose ids a worker keeps at most.
-CACHED_WORDS = 300_000
+#: Words whose ids a task keeps at most.
+CACHED_WORDS = 250_000
 NUMBERS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 PIECES = ", ".join(f"{c} long" for c in NUMBERS) + ", ids binary"
 
@@ -37,55 +36,49 @@ class WordTokenizer:
     """Ids of texts under a vocabulary that drops white space, so that each word can be looked up alone.
 
     Most of the time of ``Tokenizer.encode`` goes into normalizing and splitting. Where the
-    vocabulary does that in the steps ``STEPS``, words of ASCII and accented Latin letters are split
-    here by its own pattern, and only its model is asked; all others are encoded in full.
+    vocabulary does that in the steps ``STEPS``, texts of ASCII and accented Latin letters are split
+    here by its own pattern, and only its model is asked for the parts; others are encoded word by word.
     """
 
     STEPS = ["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]
-    EASY = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-    shared: dict[str, WordTokenizer] = {}
+    EASY = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.ids: dict[bytes, bytes] = {}
+        self.ids: dict[str, bytes] = {}  # of parts
+        self.word_ids: dict[str, bytes] = {}
         parts = json.loads(self.tokenizer.to_str())
         steps = [(parts[a] or {}).get(b) or [] for a, b in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
         self.split = None
         if tuple([x["type"] for x in s] for s in steps) == self.STEPS:
-            self.split = regex.compile(steps[1][0]["pattern"]["Regex"]).findall
+            # Among these characters, in lower case, this is what letters and digits come to.
+            pattern = steps[1][0]["pattern"]["Regex"].replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9")
+            self.split = re.compile(pattern).findall
             spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
             self.spelling = {c: spell(chr(c))[0][0] for c in range(0xC0, 0x100)}
             self.special = [t["content"] for t in parts["added_tokens"]]
 
-    @classmethod
-    def of(cls, path: str) -> WordTokenizer:
-        """One for each worker process, whose tasks share what it has learned."""
-        if path not in cls.shared:
-            cls.shared[path] = cls(path)
-        return cls.shared[path]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids."""
-        if len(self.ids) > CACHED_WORDS:
+        if len(self.ids) + len(self.word_ids) > CACHED_WORDS:
             self.ids.clear()
-        out = []
-        for text in texts:
-            words = text.split()
-            for w in {*words}.difference(self.ids):
-                self.ids[w] = self._ids(w.decode())
-            out.append(b"".join(map(self.ids.__getitem__, words)))
-        return out
-
-    def _ids(self, word: str) -> bytes:
-        if self.split and word.isascii() and word.isalpha():
-            ids = [t.id for t in self.model.tokenize(word.lower())]
-        elif self.split and self.EASY.fullmatch(word) and not any(s in word for s in self.special):
-            ids = [t.id for part in self.split(word.lower()) for t in self.model.tokenize(part.translate(self.spelling))]
+            self.word_ids.clear()
+        if self.split and self.EASY.fullmatch(text) and not any(s in text for s in self.special):
+            words, known, ids_of = self.split(text.lower()), self.ids, self._part
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+            words, known, ids_of = re.split("[\t-\r ]+", text), self.word_ids, self._word
+        for w in {*words}.difference(known):
+            ids = ids_of(w)
+            known[w] = struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(known.__getitem__, words))
+
+    def _part(self, part: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.spelling))]
+
+    def _word(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
 def fill(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -152,8 +145,12 @@ def pack_documents(df: DataFrame, vocabulary: str | None = None, length: int = L
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
+    tokenizers: list[WordTokenizer] = []  # one for each task
+
     def encode(docs, texts):
-        encoded = [ids + end_id.to_bytes(4, "little") for ids in WordTokenizer.of(path).encode(texts)]
+        if not tokenizers:
+            tokenizers.append(WordTokenizer(path))
+        encoded = [tokenizers[0].encode(t.decode()) + end_id.to_bytes(4, "little") for t in texts]
         yield {"doc": docs, "tokens": [len(ids) // 4 for ids in encoded],
                "crcs": [[zlib.crc32(ids[a:a + 4 * length]) for a in range(0, len(ids), 4 * length)] for ids in encoded],
                "ids": [zlib.compress(ids, 1) if with_ids else None for ids in encoded]}
