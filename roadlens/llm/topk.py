@@ -80,7 +80,7 @@ def kth_scores(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int)
         reached = np.zeros(len(ids), bool)
         for r in rows:
             reached[r["query"]] = True
-            low.view(np.uint64)[r["query"]] += np.uint64(r["bin"] << bits)
+            low.view(np.uint64)[[r["query"]]] += np.uint64(r["bin"] << bits)
             rest[r["query"]] = r["rest"]
         low[~reached] = least  # fewer than k vectors: all of them count
         shared.unpersist()
