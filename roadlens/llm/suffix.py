@@ -9,6 +9,8 @@ occur in several shards are found by binary search in the arrays of the earlier
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -168,14 +170,56 @@ def _packer(width: int, gram: int):
     return pack
 
 
+def sliced(p: Packed, size: int) -> Iterator[Packed]:
+    """The strings in parts of about ``size`` bytes."""
+    sizes = np.fromiter(map(len, p.texts), np.int64, len(p.texts))
+    edges = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1, append=-1))
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield Packed(p.docs[a:b], p.starts[a:b], p.texts[a:b], p.keys[a:b])
+
+
+def flanks(p: Packed, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(string, side, hash) of the text on either side of each place where a string holds its minimiser.
+
+    Equal windows hold it in the same place, and half of what else they hold is on one side of it:
+    a string that has no flank in common with another place holds no repeat.
+    """
+    span = gram + (width - gram + 1) // 2
+    sizes = np.fromiter(map(len, p.texts), np.int64, len(p.texts))
+    ends, owner = np.cumsum(sizes), np.repeat(np.arange(len(sizes)), sizes)
+    values = BYTE_VALUES[np.frombuffer(b"".join(p.texts), np.uint8)]
+    grams = mixed(window_hashes(values, gram)).astype(np.uint32)
+    at = np.flatnonzero(grams == p.keys.astype(np.uint32)[owner[:len(grams)]])
+    hashes, own = window_hashes(values, span), owner[at]
+    found = []
+    for side, first in enumerate((at, at + gram - span)):
+        inside = (first >= (ends - sizes)[own]) & (first + span <= ends[own])
+        found.append((own[inside], np.full(inside.sum(), side), hashes[first[inside]]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def with_common_flanks(p: Packed, width: int, gram: int, part_bytes: int) -> Packed:
+    """The strings that have a flank of their minimiser in common with another place."""
+    keep, done, found = np.zeros(len(p.texts), bool), 0, []
+    for part in sliced(p, part_bytes):
+        own, side, hashes = flanks(part, width, gram)
+        found.append((own + done, side, hashes))
+        done += len(part.texts)
+    if found:
+        own, side, hashes = map(np.concatenate, zip(*found))
+        for k in (0, 1):
+            _, back, times = np.unique(hashes[side == k], return_inverse=True, return_counts=True)
+            keep[own[side == k][times[back] > 1]] = True
+    keep = np.flatnonzero(keep)
+    return Packed(p.docs[keep], p.starts[keep], [p.texts[i] for i in keep], p.keys[keep])
+
+
 def _finder(width: int, gram: int, shard_bytes: int):
     def find(p: Packed) -> np.ndarray:
-        p = candidates(p, lambda t: len(t) > 2 * width - gram)
-        sizes = np.fromiter(map(len, p.texts), np.int64, len(p.texts))
-        edges = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // shard_bytes, prepend=-1, append=-1))
+        p = with_common_flanks(candidates(p, lambda t: len(t) > 2 * width - gram), width, gram, shard_bytes)
         shards: list[Shard] = []
-        for a, b in zip(edges[:-1], edges[1:]):
-            shard = Shard(Packed(p.docs[a:b], p.starts[a:b], p.texts[a:b], p.keys[a:b]), width)
+        for part in sliced(p, shard_bytes):
+            shard = Shard(part, width)
             for earlier in shards:
                 shard.mark_known(earlier)
             shards.append(shard)
