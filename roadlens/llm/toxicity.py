@@ -86,11 +86,12 @@ def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...]
     empty, and every score is the share of toxic documents.
     """
     toxic = (F.col(toxic) if isinstance(toxic, str) else toxic).cast("int")
-    sample = df.where(toxic.isin(0, 1)).groupBy("text", toxic.alias("_toxic")).agg(  # copies say nothing new
-        (F.min(F.coalesce(F.col("doc_id").cast("long"), F.lit(0))) * 2).alias("_even"))
-    sample = sample.select((F.col("_even") + F.col("_toxic")).alias("doc_id"), "text")  # the lowest bit is the label
-    sample = checkpointed(sample.orderBy(F.xxhash64("doc_id"), "text").limit(sample_rows).repartition(
-        sample.sparkSession.sparkContext.defaultParallelism))
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)) * 2 + toxic  # the lowest bit is the label
+    rows = df.where(toxic.isin(0, 1)).select(number.alias("doc_id"), "text", F.xxhash64("text").alias("_hash"))
+    chosen = rows.groupBy("_hash", F.col("doc_id").bitwiseAND(1)).agg(  # copies say nothing new
+        F.min("doc_id").alias("doc_id")).select("doc_id", "_hash").orderBy(F.xxhash64("doc_id"), "_hash").limit(sample_rows)
+    sample = rows.join(F.broadcast(chosen), ["doc_id", "_hash"]).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    sample = checkpointed(sample.repartition(sample.sparkSession.sparkContext.defaultParallelism))
     sizes = {r[0]: r[1] for r in sample.groupBy(F.col("doc_id").bitwiseAND(1)).count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     share = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
