@@ -14,9 +14,9 @@ it without comparing all pairs of accidents:
    point of the other. Only cells up to two rows/columns apart can be that
    close; the points of each candidate pair of non-empty cells are brought
    together by a shuffle on the pair, sorted, and tested in one streaming
-   Python pass per partition with vectorized NumPy distances (in blocks,
-   stopping at the first link). Each pair yields a single row, never a row
-   per point pair.
+   Python pass per partition with vectorized NumPy distances. Cells of many
+   points are tested block by block, in different tasks. Two blocks yield a
+   single row, never a row per point pair.
 4. Connected components of the cell graph are found with min-label
    propagation plus pointer jumping, each round written to the shared folder
    to cut the lineage; it stops when no label changes.
@@ -44,6 +44,8 @@ MIN_CLUSTER = 5
 CELL_SHARE = 1 / math.sqrt(2) * 0.999
 # Points per block in the pairwise distance test of two cells.
 BLOCK = 2048
+# What is tested together: two cells and a block of points of each.
+PAIR = ["a", "b", "block_a", "block_b"]
 ROW_OFFSET = 1 << 21
 COL_OFFSET = 1 << 30
 
@@ -109,7 +111,7 @@ def _pair_linked(a: pd.DataFrame, b: pd.DataFrame, link_m: float) -> bool:
 
 def _test_pairs(rows: pd.DataFrame, link_m: float) -> pd.DataFrame:
     out_a, out_b, out_l = [], [], []
-    for (a, b), grp in rows.groupby(["a", "b"], sort=False):
+    for (a, b, _, _), grp in rows.groupby(PAIR, sort=False):
         side = grp["side"].to_numpy()
         out_a.append(a)
         out_b.append(b)
@@ -119,15 +121,14 @@ def _test_pairs(rows: pd.DataFrame, link_m: float) -> pd.DataFrame:
 
 
 def _linked_pairs(batches, link_m: float):
-    """Test cell pairs from rows sorted by pair; a pair cut by a batch boundary is carried over."""
+    """Test pairs of blocks from rows sorted by pair; one cut by a batch boundary is carried over."""
     carry = None
     for batch in batches:
         if carry is not None and len(carry):
             batch = pd.concat([carry, batch], ignore_index=True)
         if batch.empty:
             continue
-        last_a, last_b = batch["a"].iloc[-1], batch["b"].iloc[-1]
-        tail = (batch["a"] == last_a) & (batch["b"] == last_b)
+        tail = (batch[PAIR] == batch[PAIR].iloc[-1]).all(axis=1)
         carry = batch[tail]
         done = batch[~tail]
         if len(done):
@@ -170,9 +171,11 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
 
 def hotspot_clusters(spark: SparkSession, m: Model, link_m: float = LINK_M,
-                     min_size: int = MIN_CLUSTER) -> DataFrame:
+                     min_size: int = MIN_CLUSTER, block: int = BLOCK) -> DataFrame:
     """Accidents in clusters of at least ``min_size`` chained within ``link_m`` metres.
 
+    ``block`` is about how many points of a cell are tested in one go.
+
     One row per clustered accident: ``ID``, ``cluster`` (the smallest cell
     id of the component) and ``cluster_size`` (accidents in it). The result
     is written below the shared folder and read back.
@@ -188,19 +191,27 @@ def hotspot_clusters(spark: SparkSession, m: Model, link_m: float = LINK_M,
     points = points.withColumn("cell", _cell_id(F.col("row"), F.col("col")))
     points.write.parquet(f"{run}/points")
     points = spark.read.parquet(f"{run}/points")
-    cells = points.groupBy("cell", "row", "col").agg(F.sum("n").alias("n"))
+    cells = points.groupBy("cell", "row", "col").agg(
+        F.sum("n").alias("n"), F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     pairs = _neighbour_cells(cells, link_m)
-    side_a = pairs.join(points.select(F.col("cell").alias("a"), "lat", "lon"), "a") \
-        .withColumn("side", F.lit(0))
-    side_b = pairs.join(points.select(F.col("cell").alias("b"), "lat", "lon"), "b") \
-        .withColumn("side", F.lit(1))
+    for side in ("a", "b"):
+        pairs = pairs.join(cells.select(F.col("cell").alias(side), F.col("blocks").alias(f"blocks_{side}")), side)
+    # The points of a dense cell are dealt out to blocks, and each block meets every
+    # block of the other cell: no task holds the whole of a dense pair.
+    sides = []
+    for number, (own, other) in enumerate((("a", "b"), ("b", "a"))):
+        dealt = F.pmod(F.xxhash64("lat", "lon"), F.col(f"blocks_{own}")).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1))
+        sides.append(pairs.join(points.select(F.col("cell").alias(own), "lat", "lon"), own).select(
+            "a", "b", "lat", "lon", F.lit(number).alias("side"), dealt.alias(f"block_{own}"),
+            every.alias(f"block_{other}")))
     # Rows of one pair are brought together and sorted, then streamed through
     # one Python pass per partition (no per-pair task or call overhead).
-    rows = side_a.unionByName(side_b).repartition("a", "b").sortWithinPartitions("a", "b", "side")
+    rows = sides[0].unionByName(sides[1]).repartition(*PAIR).sortWithinPartitions(*PAIR, "side")
     tested = rows.mapInPandas(lambda batches: _linked_pairs(batches, link_m),
                               "a long, b long, linked boolean")
-    tested.write.parquet(f"{run}/edges")
-    edges = spark.read.parquet(f"{run}/edges").where("linked")
+    tested.where("linked").select("a", "b").distinct().write.parquet(f"{run}/edges")
+    edges = spark.read.parquet(f"{run}/edges")
     labels = connected_components(spark, cells.select(F.col("cell").alias("node")), edges,
                                   f"{run}/labels")
     sized = cells.join(labels.withColumnRenamed("node", "cell"), "cell")

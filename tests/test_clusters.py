@@ -86,6 +86,19 @@ def test_matches_brute_force_on_landed_data(spark, data_dir):
     assert clusters_of(hotspot_clusters(spark, m)) == expected
 
 
+def test_dense_cells_are_tested_in_blocks(spark):
+    # Made-up crowds of 300 points in 100 m; the second is linked to the first by its
+    # nearest points only, the third is out of reach.
+    rng = np.random.default_rng(5)
+    lat = -15.0 + rng.uniform(0, 9e-4, 900)
+    lon = -45.0 + rng.uniform(0, 9e-4, 900) + np.repeat([0.0, 26.5e-4, 80e-4], 300)
+    ids = list(range(900))
+    rows = [(i, float(a), float(b)) for i, a, b in zip(ids, lat, lon)]
+    expected = brute_force(ids, lat, lon)
+    assert expected == {frozenset(range(600)), frozenset(range(600, 900))}
+    assert clusters_of(hotspot_clusters(spark, accident_model(spark, rows), block=40)) == expected
+
+
 def test_other_link_distance(spark):
     step = 300.0 / R * 180 / math.pi  # 300 m apart in latitude
     rows = [(k, -12.0 + k * step, -40.0) for k in range(6)] + [(50, -12.0 + 9 * step, -40.0)]
