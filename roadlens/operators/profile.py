@@ -1,9 +1,8 @@
 """Table inspection: names, shapes, columns and column profiles of the model.
 
-A profile is one aggregation per table computing the row count and, for every
-column, its non-null and distinct counts in a single pass; the per-column
-results are turned into rows with ``inline`` on the one-row aggregate, so no
-join or driver-side reshaping is involved.
+An exact profile groups each column on its own, as several distinct counts in
+one aggregation would copy every row once per column. An approximate one is a
+single pass per table; its one-row result is turned into rows with ``inline``.
 """
 
 from __future__ import annotations
@@ -56,21 +55,39 @@ def table_columns(spark: SparkSession, m: Model) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, cid int, name string")
 
 
+def _exact_profile(name: str, df: DataFrame) -> DataFrame:
+    """One grouping for each column: it reads that column alone and combines equal values early."""
+    spec = TABLES[name]
+    parts = []
+    for i, (c, kind) in enumerate(spec.columns):
+        values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("long")
+        parts.append(values.agg(
+            total(F.col("n")).alias("row_count"),
+            total(F.when(F.col("value").isNotNull(), F.col("n"))).alias("notnull_count"),
+            F.count("value").alias("unique_count"),
+        ).select(
+            F.lit(name).alias("table_name"), F.lit(i).alias("cid"), F.lit(c).alias("name"),
+            F.lit(kind).alias("type"), F.lit(c in spec.not_null).alias("notnull"),
+            F.lit(spec.key.index(c) + 1 if c in spec.key else 0).alias("pk"),
+            "row_count", "notnull_count", "unique_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _profile_one(name: str, df: DataFrame, approx: bool) -> DataFrame:
+    if not approx:
+        return _exact_profile(name, df)
     spec = TABLES[name]
     types = dict(spec.columns)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in df.columns:
         aggs.append(F.count(c).alias(f"nn__{c}"))
-        distinct = approx_distinct(F.col(c)) if approx else F.count_distinct(c)
-        aggs.append(distinct.alias(f"ud__{c}"))
+        aggs.append(approx_distinct(F.col(c)).alias(f"ud__{c}"))
     one = df.agg(*aggs)
     structs = []
     for i, c in enumerate(df.columns):
         pk = spec.key.index(c) + 1 if c in spec.key else 0
-        unique = F.col(f"ud__{c}")
-        if approx:
-            unique = F.least(unique, F.col(f"nn__{c}"))
+        unique = F.least(F.col(f"ud__{c}"), F.col(f"nn__{c}"))
         structs.append(F.struct(
             F.lit(name).alias("table_name"), F.lit(i).alias("cid"), F.lit(c).alias("name"),
             F.lit(types[c]).alias("type"), F.lit(c in spec.not_null).alias("notnull"),

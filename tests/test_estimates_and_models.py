@@ -116,3 +116,19 @@ def test_revision_merge_is_idempotent_and_order_free(spark, data_dir):
     assert sorted(map(tuple, shuffled.collect()), key=repr) == once
     merged = apply_revisions(apply_revisions(raw, rev).drop("revision_id"), rev)
     assert sorted(map(tuple, merged.collect()), key=repr) == once
+
+
+def test_exact_profile_of_made_up_causes(spark):
+    from roadlens.plans.store import Model
+    from roadlens.schema import TABLES
+
+    tables = {n: spark.createDataFrame([], t.ddl) for n, t in TABLES.items()}
+    tables["Causa"] = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "b")], TABLES["Causa"].ddl)
+    rows = {(r.table_name, r.name): r for r in table_profile(Model(tables)).collect()}
+    assert len(rows) == sum(len(t.columns) for t in TABLES.values())
+    text = rows["Causa", "Descricao"]
+    assert (text.row_count, text.notnull_count, text.unique_count, text.pk) == (4, 3, 2, 0)
+    key = rows["Causa", "ID"]
+    assert (key.row_count, key.notnull_count, key.unique_count, key.pk) == (4, 4, 4, 1)
+    empty = rows["Municipio", "ID"]
+    assert (empty.row_count, empty.notnull_count, empty.unique_count) == (0, 0, 0)
