@@ -28,6 +28,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: Words whose ids a task keeps at most.
 CACHED_WORDS = 250_000
+#: Documents whose ids a task unpacks at a time.
+LAID_ROWS = 200
 NUMBERS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 PIECES = ", ".join(f"{c} long" for c in NUMBERS) + ", ids binary"
 
@@ -170,9 +172,9 @@ def pack_documents(df: DataFrame, vocabulary: str | None = None, length: int = L
     def lay(batches):
         layout = shared.value
         keys = layout[:, 0] << 44 | layout[:, 1]
-        for batch in batches:
+        for part in (b.slice(k, LAID_ROWS) for b in batches for k in range(0, len(b), LAID_ROWS)):
             out = []
-            for r in batch.to_pylist():
+            for r in part.to_pylist():
                 full, rest = divmod(r["tokens"], length)
                 ids = zlib.decompress(r["ids"]) if r["ids"] is not None else None
                 spots = [(sequences + r["before"] + k, 0) for k in range(full)]
@@ -184,8 +186,8 @@ def pack_documents(df: DataFrame, vocabulary: str | None = None, length: int = L
                 for k, (sequence, offset) in enumerate(spots):
                     start = k * length
                     size = min(length, r["tokens"] - start)
-                    out.append({"doc_id": r["doc"] if r["doc"] != NO_ID else None, "start": start, "length": size, "ids_crc32": r["crcs"][k],
-                                "doc_tokens": r["tokens"], "sequence_id": sequence, "offset": offset,
+                    out.append({"doc_id": r["doc"] if r["doc"] != NO_ID else None, "start": start, "length": size,
+                                "ids_crc32": r["crcs"][k], "doc_tokens": r["tokens"], "sequence_id": sequence, "offset": offset,
                                 "ids": ids and ids[4 * start:4 * (start + size)]})
             yield pa.RecordBatch.from_pylist(
                 out, pa.schema([*((c, pa.int64()) for c in NUMBERS), ("ids", pa.binary())]))
