@@ -489,11 +489,13 @@ def daily_accidents_stream_job(spark, folder):
 
 def stream_revisions_upsert_job(spark, folder):
     """Landed lines with streamed revisions applied, newest revision winning."""
+    from roadlens.plans.build import fingerprint_of
     from roadlens.streaming.jobs import stream_revisions_upsert
     from roadlens.streaming.sources import table_stream
-    return stream_revisions_upsert(spark, read_landed(spark, folder),
-                                   table_stream(spark, folder, "record_revisions"),
-                                   _stream_root(spark, folder, "revisions_upsert"))
+    landed = read_landed(spark, folder)
+    root = _stream_root(spark, folder, "revisions_upsert")
+    return stream_revisions_upsert(spark, landed, table_stream(spark, folder, "record_revisions"),
+                                   f"{root}/{fingerprint_of(spark, landed)}")
 
 
 # --- learned scores ---------------------------------------------------------
