@@ -120,13 +120,6 @@ def repeated_spans(df: DataFrame, pack: Callable, find: Callable, counts: Callab
     return mapped(df, deal, PACKED, block).groupBy("bucket").applyInArrow(settle, SPANS)
 
 
-def candidates(p: Packed, longest: Callable[[bytes], bool]) -> Packed:
-    """The strings that share a minimiser with another one, or are so long that they may repeat inside."""
-    _, back, times = np.unique(p.keys, return_inverse=True, return_counts=True)
-    keep = np.flatnonzero((times[back] > 1) | np.fromiter(map(longest, p.texts), bool, len(p.texts)))
-    return Packed(p.docs[keep], p.starts[keep], [p.texts[i] for i in keep], p.keys[keep])
-
-
 def without_spans(df: DataFrame, spans: DataFrame, cut: Callable[[bytes, list], tuple],
                   binary: bool) -> DataFrame:
     """All rows of ``df`` with ``text`` cut by its spans, and n_units, n_removed and n_spans.

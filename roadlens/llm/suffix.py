@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from roadlens.llm.blocks import BYTE_VALUES, mixed, runs, sliding_min, window_hashes
-from roadlens.llm.repeats import Packed, candidates, repeated_spans, without_spans
+from roadlens.llm.repeats import Packed, repeated_spans, without_spans
 
 WIDTH = 100
 #: Bytes of the grams whose least hash is a string's minimiser.
@@ -216,7 +216,7 @@ def with_common_flanks(p: Packed, width: int, gram: int, part_bytes: int) -> Pac
 
 def _finder(width: int, gram: int, shard_bytes: int):
     def find(p: Packed) -> np.ndarray:
-        p = with_common_flanks(candidates(p, lambda t: len(t) > 2 * width - gram), width, gram, shard_bytes)
+        p = with_common_flanks(p, width, gram, shard_bytes)
         shards: list[Shard] = []
         for part in sliced(p, shard_bytes):
             shard = Shard(part, width)
