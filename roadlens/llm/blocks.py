@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -39,6 +39,11 @@ def keyed_text(df: DataFrame) -> DataFrame:
                      F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
+def text_digest() -> Column:
+    """XXH64 of the text's bytes, which tells documents of the same id apart; a missing text is empty."""
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows, stored in the cluster's checkpoint folder: computed once, safe from lost executors."""
     sc = df.sparkSession.sparkContext

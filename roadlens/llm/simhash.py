@@ -11,14 +11,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.blocks import NO_ID, Words, checkpointed, mapped
+from roadlens.llm.blocks import NO_ID, Words, checkpointed, mapped, text_digest
 from roadlens.operators.clusters import connected_components
 from roadlens.session import remove_own_path, work_path
 
 SHINGLE = 4
 MAX_BITS = 4
 BITS = 64
-#: Seed of the shingles' XXH64.
+#: Seed of XXH64, the one that Spark's own function has.
 SEED = 42
 #: Blocks that fingerprints must agree in before the trie compares them. Larger makes smaller groups
 #: and more of them.
@@ -28,10 +28,10 @@ FRONTIER = 1 << 18
 
 
 def fingerprints(df: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc, fingerprint): each bit is the majority of the shingles' hashes; no words make zero.
+    """(doc, digest, fingerprint): each bit is the majority of the shingles' hashes; no words make zero.
 
     Words are runs of anything but ASCII white space, without regard to the case of A-Z. A text of
-    fewer words than a shingle is one shingle.
+    fewer words than a shingle is one shingle. ``digest`` is that of the text as ``text_digest`` has it.
     """
     def sketch(docs, texts):
         words = Words([b" ".join(t.lower().split()) for t in texts])
@@ -47,9 +47,10 @@ def fingerprints(df: DataFrame, shingle: int = SHINGLE) -> DataFrame:
             bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS)
             most = np.add.reduceat(bits, at, axis=0, dtype=np.int32) * 2 > times[:, None]
             out[own] = np.packbits(most, axis=1, bitorder="little").view(np.int64)[:, 0]
-        yield {"doc": docs, "fingerprint": out}
+        whole_texts = np.fromiter((digest(t, SEED) for t in texts), np.uint64, len(texts)).view(np.int64)
+        yield {"doc": docs, "digest": whole_texts, "fingerprint": out}
 
-    return mapped(df, sketch, "doc long, fingerprint long")
+    return mapped(df, sketch, "doc long, digest long, fingerprint long")
 
 
 class Forest:
@@ -119,12 +120,11 @@ def trie_self_join(groups: list[np.ndarray], max_bits: int) -> tuple[np.ndarray,
     return values[linked].view(np.int64), values[forest.root[linked]].view(np.int64)
 
 
-def near_duplicates(df: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS,
-                    shared_blocks: int = SHARED_BLOCKS) -> DataFrame:
-    """Group documents whose fingerprints are linked by steps of ``max_bits`` differing bits at most.
+def linked_documents(df: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS,
+                     shared_blocks: int = SHARED_BLOCKS) -> DataFrame:
+    """(doc, digest, fingerprint, first): ``first`` is the least (doc, digest) of the document's group.
 
-    Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the least ``doc_id`` that can be
-    reached (rows without one come first and make it null). Repeated rows are in the same group.
+    An id alone doesn't tell documents apart, as it may be missing or be there for several texts.
 
     The bits are cut into ``max_bits + shared_blocks`` blocks. Fingerprints that are near enough agree
     in some ``shared_blocks`` of them, so each distinct fingerprint goes to a group for each choice of
@@ -132,7 +132,7 @@ def near_duplicates(df: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_B
     """
     spark = df.sparkSession
     docs = checkpointed(fingerprints(df, shingle))
-    distinct = docs.groupBy("fingerprint").agg(F.min("doc").alias("first_doc"))
+    distinct = docs.groupBy("fingerprint").agg(F.min(F.struct("doc", "digest")).alias("first"))
     cuts = np.linspace(0, BITS, max_bits + shared_blocks + 1).astype(int).tolist()
     blocks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(cuts, cuts[1:])]
     masks = [sum(c) for c in combinations(blocks, shared_blocks)]
@@ -157,17 +157,32 @@ def near_duplicates(df: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_B
     finally:
         remove_own_path(spark, scratch)
     firsts = labels.join(distinct.withColumnRenamed("fingerprint", "node"), "node")
-    least = firsts.groupBy("label").agg(F.min("first_doc").alias("component_id"))
-    linked = labels.join(least, "label").select(F.col("node").alias("fingerprint"), "component_id")
+    least = firsts.groupBy("label").agg(F.min("first").alias("least"))
+    linked = labels.join(least, "label").select(F.col("node").alias("fingerprint"), "least")
     found = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_doc").alias("component_id"))
-    id_or_null = lambda c: F.nullif(F.col(c), F.lit(NO_ID)).alias(c if c != "doc" else "doc_id")
-    return docs.join(found, "fingerprint").select(id_or_null("doc"), "fingerprint", id_or_null("component_id"))
+        "fingerprint", F.coalesce("least", "first").alias("first"))
+    return docs.join(found, "fingerprint")
+
+
+def near_duplicates(df: DataFrame, **options) -> DataFrame:
+    """Group documents whose fingerprints are linked by steps of ``max_bits`` differing bits at most.
+
+    Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the least ``doc_id`` that can be
+    reached (rows without one come first and make it null). Repeated rows are in the same group.
+    ``options`` are those of ``linked_documents``.
+    """
+    id_or_null = lambda c: F.nullif(F.col(c), F.lit(NO_ID))
+    return linked_documents(df, **options).select(
+        id_or_null("doc").alias("doc_id"), "fingerprint", id_or_null("first.doc").alias("component_id"))
 
 
 def drop_near_duplicates(df: DataFrame, **options) -> DataFrame:
-    """One document of each near-duplicate group, the one with the least ``doc_id``, with all its columns."""
-    kept = near_duplicates(df, **options).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("_doc")).distinct()
-    own = df.select(F.struct("*").alias("_row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc"))
-    return own.join(kept, "_doc").groupBy("_doc").agg(F.first("_row").alias("_row")).select("_row.*")
+    """One document of each near-duplicate group, the one with the least ``doc_id``, with all its columns.
+
+    Documents without an id come first; among those of the same id the digest of the text decides.
+    """
+    kept = linked_documents(df, **options).where("doc = first.doc AND digest = first.digest").select(
+        F.col("doc").alias("_doc"), F.col("digest").alias("_digest")).distinct()
+    own = df.select(F.struct("*").alias("_row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc"),
+                    text_digest().alias("_digest"))
+    return own.join(kept, ["_doc", "_digest"]).groupBy("_doc", "_digest").agg(F.first("_row").alias("_row")).select("_row.*")

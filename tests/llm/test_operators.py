@@ -192,6 +192,15 @@ def test_near_duplicates(spark):
     assert near_duplicates(df.where("false")).collect() == []
 
 
+def test_near_duplicates_without_an_id_or_with_a_shared_one(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in ("sand", "reef", "gull", "foam", "kelp")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (5, texts[1]), (6, texts[3]), (6, texts[4]),
+            (7, texts[4]), (8, None), (9, "")]
+    df = spark.createDataFrame(rows, DOCS).repartition(3)
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(df).collect()]
+    assert sorted(kept, key=str) == sorted([*((None, t) for t in texts[:3]), (6, texts[3]), (6, texts[4]), (8, None)], key=str)
+
+
 @pytest.mark.parametrize("scale,block", [(256, 4096), (256, 3), (10**9, 4096)])
 def test_nearest_vectors(spark, scale, block):
     import math
