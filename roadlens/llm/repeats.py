@@ -26,13 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from roadlens.llm.blocks import BLOCK_BYTES, NO_ID, mapped, total_bytes
+from roadlens.llm.blocks import BLOCK_BYTES, NO_ID, checkpointed, doc_blocks, text_digest, total_bytes
+from roadlens.session import ship_package
 
 #: Text that a bucket receives on average, before compression.
 BUCKET_BYTES = 8 << 20
 PACKED = "bucket long, places binary, keys binary, known binary, text binary"
 ZSTD_LEVEL = 5
-SPANS = "doc long, start long, stop long"
+SPANS = "doc long, tie long, start long, stop long"
+#: Columns that tell documents apart while their repeats are searched.
+DOC, TIE = "_place_doc", "_place_tie"
+#: Ids of several texts that are sent to all tasks at most; more of them are joined by a shuffle.
+SENT_IDS = 100_000
 
 
 @dataclass
@@ -69,21 +74,53 @@ def combined(p: Packed, counts: Callable[[bytes], int]) -> tuple[Packed, np.ndar
             np.stack([p.docs[again], p.starts[again], stops], axis=1).astype(np.int64))
 
 
+def told_apart(df: DataFrame) -> DataFrame:
+    """``df`` with the document's id and a number that tells different texts of the same id apart.
+
+    That is the text's digest where the id is missing or several texts have it, and zero elsewhere,
+    which takes no room in the shuffle.
+    """
+    rows = df.withColumn(DOC, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+    digests = rows.where(F.col(DOC) != NO_ID).select(DOC, text_digest().alias("_digest"))
+    shared = checkpointed(digests.groupBy(DOC).agg(F.min("_digest").alias("a"), F.max("_digest").alias("b")).where(
+        "a != b").select(DOC, F.lit(True).alias(TIE)))
+    several, n = F.col(DOC) == NO_ID, shared.count()
+    if n:
+        rows = rows.join(F.broadcast(shared) if n <= SENT_IDS else shared, DOC, "left")
+        several = several | F.col(TIE).isNotNull()
+    return rows.withColumn(TIE, F.when(several, text_digest()).otherwise(0))
+
+
+def numbered(docs: np.ndarray, ties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each document that sorts like it, and the (doc, tie) of each number."""
+    order = np.lexsort((ties, docs))
+    pairs = np.stack([docs, ties], axis=1)[order]
+    new = np.concatenate(([True], (pairs[1:] != pairs[:-1]).any(axis=1)))[:len(pairs)]
+    numbers = np.empty(len(docs), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return numbers, pairs[new]
+
+
 def repeated_spans(df: DataFrame, pack: Callable, find: Callable, counts: Callable,
                    growth: float, block: int = BLOCK_BYTES) -> DataFrame:
-    """(doc, start, stop) of runs of units that are covered by windows that start earlier elsewhere.
+    """(doc, tie, start, stop) of runs of units that are covered by windows that start earlier elsewhere.
 
+    ``df`` is what ``told_apart`` returns.
     ``pack(docs, texts)`` returns the packed strings of a block, ``find(packed)`` the spans that
     repeat among different strings, ``counts(string)`` its units. ``growth`` is the text that is
     packed for each byte of input; with it the number of buckets follows the input.
     """
     buckets = math.ceil((total_bytes(df) * growth + 1) / BUCKET_BYTES)
 
-    def deal(docs, texts):
-        packed = pack(docs, texts)
+    def deal(docs, ties, texts):
+        numbers, pairs = numbered(docs, ties)
+        order = np.argsort(numbers, kind="stable")
+        packed = pack(numbers[order], [texts[i] for i in order])
         if not len(packed.docs):
-            return
+            return None
         packed, known = combined(packed, counts)
+        known = np.concatenate([pairs[known[:, 0]], known[:, 1:]], axis=1)
+        own_docs, own_ties = pairs[packed.docs].T
         bucket = (packed.keys >> np.uint64(20)).astype(np.int64) % buckets
         order = np.argsort(bucket, kind="stable")
         edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
@@ -96,45 +133,58 @@ def repeated_spans(df: DataFrame, pack: Callable, find: Callable, counts: Callab
             sizes = np.fromiter(map(len, parts), np.int64, len(parts))
             for name, value in (
                     ("bucket", int(bucket[own[0]])),
-                    ("places", squeeze(np.stack([np.diff(packed.docs[own], prepend=0), packed.starts[own], sizes]))),
+                    ("places", squeeze(np.stack([
+                        np.diff(own_docs[own], prepend=0), own_ties[own], packed.starts[own], sizes]))),
                     ("keys", packed.keys[own].astype(np.uint32).tobytes()),
                     ("known", known[k * share:(k + 1) * share].tobytes()),
                     ("text", zstd.compress(b"".join(parts)))):
                 rows[name].append(value)
-        yield rows
+        return rows
+
+    def deal_all(batches):
+        for batch in batches:
+            docs, ties = (batch.column(c).to_numpy(zero_copy_only=False) for c in (DOC, TIE))
+            places = pa.RecordBatch.from_arrays([pa.array(np.arange(len(docs))), batch.column("text")], ["doc", "text"])
+            for at, texts in doc_blocks([places], block):
+                if rows := deal(docs[at], ties[at], texts):
+                    yield pa.RecordBatch.from_pydict(rows)
 
     def settle(table: pa.Table) -> pa.Table:
-        places = [expand(x).reshape(3, -1) for x in table["places"].to_pylist()]
+        places = [expand(x).reshape(4, -1) for x in table["places"].to_pylist()]
         docs = np.concatenate([np.cumsum(p[0]) for p in places])
-        starts, sizes = np.concatenate([p[1:] for p in places], axis=1)
+        ties, starts, sizes = np.concatenate([p[1:] for p in places], axis=1)
+        numbers, pairs = numbered(docs, ties)
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32)
-        known = np.frombuffer(b"".join(table["known"].to_pylist()), np.int64).reshape(-1, 3)
+        known = np.frombuffer(b"".join(table["known"].to_pylist()), np.int64).reshape(-1, 4)
         data = b"".join(map(zstandard.ZstdDecompressor().decompress, table["text"].to_pylist()))
         ends = np.cumsum(sizes)
-        order = np.lexsort((starts, docs))
+        order = np.lexsort((starts, numbers))
         texts = [data[a:b] for a, b in zip((ends - sizes)[order].tolist(), ends[order].tolist())]
-        packed, again = combined(Packed(docs[order], starts[order], texts, keys[order]), counts)
-        found = np.concatenate([known, again, find(packed)])
-        return pa.table({"doc": found[:, 0], "start": found[:, 1], "stop": found[:, 2]})
+        packed, again = combined(Packed(numbers[order], starts[order], texts, keys[order]), counts)
+        found = np.concatenate([again, find(packed)])
+        found = np.concatenate([known, np.concatenate([pairs[found[:, 0]], found[:, 1:]], axis=1)])
+        return pa.table(dict(zip(("doc", "tie", "start", "stop"), found.T)))
 
-    return mapped(df, deal, PACKED, block).groupBy("bucket").applyInArrow(settle, SPANS)
+    ship_package(df.sparkSession)
+    texts = df.select(DOC, TIE, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(deal_all, PACKED).groupBy("bucket").applyInArrow(settle, SPANS)
 
 
 def without_spans(df: DataFrame, spans: DataFrame, cut: Callable[[bytes, list], tuple],
                   binary: bool) -> DataFrame:
     """All rows of ``df`` with ``text`` cut by its spans, and n_units, n_removed and n_spans.
 
+    ``df`` is what ``told_apart`` returns; what that added is left out.
     ``cut(text, [(start, stop)])`` gets merged spans in order. Columns of ``df`` with the names of
     the new ones are replaced.
     """
-    by_doc = spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
+    by_doc = spans.groupBy(F.col("doc").alias(DOC), F.col("tie").alias(TIE)).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
     kind = (BinaryType(), pa.binary()) if binary else (StringType(), pa.string())
     new = {"text": kind} | {c: (LongType(), pa.int64()) for c in ("n_units", "n_removed", "n_spans")}
-    kept = [c for c in df.columns if c not in new]
+    kept = [c for c in df.columns if c not in new and c not in (DOC, TIE)]
     rows = df.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)],
-                     F.col("text").cast("binary").alias("_text"),
-                     F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"))
-    rows = rows.join(by_doc, "doc", "left").drop("doc")
+                     F.col("text").cast("binary").alias("_text"), DOC, TIE)
+    rows = rows.join(by_doc, [DOC, TIE], "left").drop(DOC, TIE)
 
     def run(batches):
         for batch in batches:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from roadlens.llm.blocks import Words, mixed, runs, sliding_min, window_hashes
-from roadlens.llm.repeats import Packed, repeated_spans, without_spans
+from roadlens.llm.repeats import Packed, repeated_spans, told_apart, without_spans
 
 WINDOW = 20
 #: Words of the grams whose least hash is a window's minimiser.
@@ -80,9 +80,11 @@ def remove_repeated_passages(df: DataFrame, width: int = WINDOW, gram: int = GRA
     Words are runs of anything but ASCII white space. Earlier means a smaller ``doc_id``, or the
     same document and an earlier start. Windows are judged on the input, not on what is left.
     Returns all columns of ``df`` with ``text`` cut, and ``n_units`` (words), ``n_removed`` and
-    ``n_spans``. A null text stays null and has no words, rows with a null ``doc_id`` come first in
-    the order, and repeated rows of one ``doc_id`` count as one document.
+    ``n_spans``. A null text stays null and has no words, and rows with a null ``doc_id`` come first
+    in the order. Different texts of the same or no ``doc_id`` are different documents, in the order
+    of their digests; rows that are equal in both count as one document.
     """
+    df = told_apart(df)
     spans = repeated_spans(df, _packer(width, gram), _finder(width), lambda t: t.count(b" ") + 1,
                            (3 * width - gram) / (width - gram + 2) + 0.3)
     return without_spans(df, spans, _cut_words, binary=False)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from roadlens.llm.blocks import BYTE_VALUES, mixed, runs, sliding_min, window_hashes
-from roadlens.llm.repeats import Packed, repeated_spans, without_spans
+from roadlens.llm.repeats import Packed, repeated_spans, told_apart, without_spans
 
 WIDTH = 100
 #: Bytes of the grams whose least hash is a string's minimiser.
@@ -239,9 +239,11 @@ def remove_repeated_bytes(df: DataFrame, width: int = WIDTH, gram: int = GRAM,
     Earlier means a smaller ``doc_id``, or the same document and an earlier start; strings never
     cross documents and are judged on the input. Returns all columns of ``df`` with ``text`` as the
     remaining bytes (a cut may fall inside a character), ``n_units`` (bytes), ``n_removed`` and
-    ``n_spans`` (maximal cut runs). A null text stays null and has no bytes, rows with a null
-    ``doc_id`` come first in the order, and repeated rows of one ``doc_id`` count as one document.
+    ``n_spans`` (maximal cut runs). A null text stays null and has no bytes, and rows with a null
+    ``doc_id`` come first in the order. Different texts of the same or no ``doc_id`` are different
+    documents, in the order of their digests; rows that are equal in both count as one document.
     """
+    df = told_apart(df)
     spans = repeated_spans(df, _packer(width, gram), _finder(width, gram, shard_bytes), len,
                            (3 * width - gram) / (width - gram + 2) + 0.3, BLOCK_BYTES)
     return without_spans(df, spans, _cut_bytes, binary=True)
