@@ -11,6 +11,10 @@ Equal packed strings are combined before the shuffle and again in the bucket:
 the first one stands for all, and the windows of the others are known to repeat.
 A passage that a third of all documents share therefore costs its bucket one
 string per block of documents, not one per document.
+
+Where the passage begins and ends, strings also hold its different surroundings and
+so are all different. A minimiser that has more text of this kind than one task
+should hold is split: its windows are dealt out one by one, by their digests.
 """
 
 from __future__ import annotations
@@ -18,19 +22,28 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from roadlens.llm.blocks import BLOCK_BYTES, NO_ID, checkpointed, doc_blocks, text_digest, total_bytes
+from roadlens.llm.blocks import BLOCK_BYTES, NO_ID, checkpointed, doc_blocks, mapped, text_digest, total_bytes
 from roadlens.session import ship_package
 
 #: Text that a bucket receives on average, before compression.
 BUCKET_BYTES = 8 << 20
+#: Different strings under one minimiser, in bytes, from which on it is split.
+SPLIT_BYTES = 4 << 20
+#: Texts of this size are always looked at to find such minimisers, shorter ones as often as they are long.
+SAMPLED_BYTES = 256 << 10
+DIGEST_BYTES = 16
+#: Memory that a window takes in a bucket of digests, about, over that of a byte of text in other buckets.
+WINDOW_COST = 16
 PACKED = "bucket long, places binary, keys binary, known binary, text binary"
 ZSTD_LEVEL = 5
 SPANS = "doc long, tie long, start long, stop long"
@@ -50,6 +63,12 @@ class Packed:
     keys: np.ndarray
 
 
+def chosen(p: Packed, keep: np.ndarray) -> Packed:
+    """The strings whose flag is set."""
+    keep = np.flatnonzero(keep)
+    return Packed(p.docs[keep], p.starts[keep], [p.texts[i] for i in keep], p.keys[keep])
+
+
 def squeeze(numbers: np.ndarray) -> bytes:
     """Compress 64-bit numbers by bytes of equal weight, as most of the high ones are zero."""
     planes = np.ascontiguousarray(numbers.astype(np.int64).reshape(-1, 1).view(np.uint8).T)
@@ -101,16 +120,58 @@ def numbered(docs: np.ndarray, ties: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return numbers, pairs[new]
 
 
-def repeated_spans(df: DataFrame, pack: Callable, find: Callable, counts: Callable,
-                   growth: float, block: int = BLOCK_BYTES) -> DataFrame:
+def crowded(df: DataFrame, pack: Callable, counts: Callable, width: int, block: int) -> tuple[np.ndarray, int]:
+    """Minimisers with over ``SPLIT_BYTES`` of different strings, and how many windows these hold.
+
+    Both are estimated from a sample. It only decides where windows meet, not which are found.
+    """
+    def weigh(docs, texts):
+        packed = pack(np.arange(len(texts)), texts)
+        weights = np.maximum(1, SAMPLED_BYTES / np.maximum(1, np.fromiter(map(len, texts), np.int64, len(texts))))
+        sizes = np.fromiter(map(len, packed.texts), np.int64, len(packed.texts))
+        windows = np.fromiter(map(counts, packed.texts), np.int64, len(packed.texts)) - width + 1
+        yield {"key": packed.keys.view(np.int64),
+               "string": np.fromiter(map(xxhash.xxh64_intdigest, packed.texts), np.uint64, len(sizes)).view(np.int64),
+               "size": sizes * weights[packed.docs], "windows": windows * weights[packed.docs]}
+
+    sample = df.where(F.rand(1) * SAMPLED_BYTES < F.octet_length("text"))
+    strings = mapped(sample, weigh, "key long, string long, size double, windows double", block).groupBy(
+        "key", "string").agg(F.max("size").alias("size"), F.max("windows").alias("windows"))
+    found = strings.groupBy("key").agg(F.sum("size").alias("size"), F.sum("windows").alias("windows")).where(
+        F.col("size") > SPLIT_BYTES).collect()
+    return np.array([r.key for r in found], np.int64).view(np.uint64), math.ceil(sum(r.windows for r in found))
+
+
+def split(p: Packed, windows: Callable, width: int) -> tuple[Packed, np.ndarray]:
+    """Digests of the different windows of strings where they come first, and the (doc, start, stop) of the others."""
+    seen: dict[bytes, tuple[int, int]] = {}
+    known: list[list[int]] = []
+    for doc, first, text in zip(p.docs.tolist(), p.starts.tolist(), p.texts):
+        for start, window in enumerate(windows(text), first):
+            if seen.setdefault(blake2b(window, digest_size=DIGEST_BYTES).digest(), (doc, start)) == (doc, start):
+                continue
+            if known and known[-1][0] == doc and known[-1][1] <= start <= known[-1][2]:
+                known[-1][2] = start + width
+            else:
+                known.append([doc, start, start + width])
+    docs, starts = np.array(list(seen.values()), np.int64).reshape(-1, 2).T
+    return Packed(docs, starts, list(seen), np.zeros(len(seen), np.uint64)), np.array(known, np.int64).reshape(-1, 3)
+
+
+def repeated_spans(df: DataFrame, pack: Callable, find: Callable, counts: Callable, windows: Callable,
+                   width: int, growth: float, block: int = BLOCK_BYTES) -> DataFrame:
     """(doc, tie, start, stop) of runs of units that are covered by windows that start earlier elsewhere.
 
     ``df`` is what ``told_apart`` returns.
     ``pack(docs, texts)`` returns the packed strings of a block, ``find(packed)`` the spans that
-    repeat among different strings, ``counts(string)`` its units. ``growth`` is the text that is
-    packed for each byte of input; with it the number of buckets follows the input.
+    repeat among different strings, ``counts(string)`` its units and ``windows(string)`` its
+    windows of ``width`` units. ``growth`` is the text that is packed for each byte of input; with it
+    the number of buckets follows the input.
     """
-    buckets = math.ceil((total_bytes(df) * growth + 1) / BUCKET_BYTES)
+    packed_bytes = total_bytes(df) * growth
+    buckets = math.ceil((packed_bytes + 1) / BUCKET_BYTES)
+    hot, hot_windows = crowded(df, pack, counts, width, block) if packed_bytes > SPLIT_BYTES else (np.zeros(0, np.uint64), 0)
+    digest_buckets = math.ceil((hot_windows + 1) * WINDOW_COST / BUCKET_BYTES)  # numbered from ``buckets`` on
 
     def deal(docs, ties, texts):
         numbers, pairs = numbered(docs, ties)
@@ -119,9 +180,18 @@ def repeated_spans(df: DataFrame, pack: Callable, find: Callable, counts: Callab
         if not len(packed.docs):
             return None
         packed, known = combined(packed, counts)
+        bucket = (packed.keys >> np.uint64(20)).astype(np.int64) % buckets
+        crowd = np.isin(packed.keys, hot)
+        if crowd.any():
+            digests, others = split(chosen(packed, crowd), windows, width)
+            packed = chosen(packed, ~crowd)
+            leads = np.frombuffer(b"".join(digests.texts), np.uint64)[::DIGEST_BYTES // 8]
+            bucket = np.concatenate([bucket[~crowd], buckets + (leads % np.uint64(digest_buckets)).astype(np.int64)])
+            packed = Packed(*(np.concatenate([getattr(packed, c), getattr(digests, c)]) if c != "texts"
+                              else packed.texts + digests.texts for c in ("docs", "starts", "texts", "keys")))
+            known = np.concatenate([known, others])
         known = np.concatenate([pairs[known[:, 0]], known[:, 1:]], axis=1)
         own_docs, own_ties = pairs[packed.docs].T
-        bucket = (packed.keys >> np.uint64(20)).astype(np.int64) % buckets
         order = np.argsort(bucket, kind="stable")
         edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
         zstd = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
@@ -160,8 +230,12 @@ def repeated_spans(df: DataFrame, pack: Callable, find: Callable, counts: Callab
         ends = np.cumsum(sizes)
         order = np.lexsort((starts, numbers))
         texts = [data[a:b] for a, b in zip((ends - sizes)[order].tolist(), ends[order].tolist())]
-        packed, again = combined(Packed(numbers[order], starts[order], texts, keys[order]), counts)
-        found = np.concatenate([again, find(packed)])
+        packed = Packed(numbers[order], starts[order], texts, keys[order])
+        if table["bucket"][0].as_py() >= buckets:
+            found = combined(packed, lambda digest: width)[1]
+        else:
+            packed, again = combined(packed, counts)
+            found = np.concatenate([again, find(packed)])
         found = np.concatenate([known, np.concatenate([pairs[found[:, 0]], found[:, 1:]], axis=1)])
         return pa.table(dict(zip(("doc", "tie", "start", "stop"), found.T)))
 

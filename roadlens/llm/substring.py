@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -56,6 +58,10 @@ def _finder(width: int):
     return find
 
 
+def _windows(words: list[bytes], width: int) -> Iterator[bytes]:
+    return (b" ".join(words[i:i + width]) for i in range(len(words) - width + 1))
+
+
 def _cut_words(text: bytes, spans: list) -> tuple[bytes, int]:
     """Cut runs of words with the white space after them; also count the words."""
     words = text.split()
@@ -86,5 +92,6 @@ def remove_repeated_passages(df: DataFrame, width: int = WINDOW, gram: int = GRA
     """
     df = told_apart(df)
     spans = repeated_spans(df, _packer(width, gram), _finder(width), lambda t: t.count(b" ") + 1,
+                           lambda t: _windows(t.split(b" "), width), width,
                            (3 * width - gram) / (width - gram + 2) + 0.3)
     return without_spans(df, spans, _cut_words, binary=False)

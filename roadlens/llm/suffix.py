@@ -245,5 +245,6 @@ def remove_repeated_bytes(df: DataFrame, width: int = WIDTH, gram: int = GRAM,
     """
     df = told_apart(df)
     spans = repeated_spans(df, _packer(width, gram), _finder(width, gram, shard_bytes), len,
+                           lambda t: (t[i:i + width] for i in range(len(t) - width + 1)), width,
                            (3 * width - gram) / (width - gram + 2) + 0.3, BLOCK_BYTES)
     return without_spans(df, spans, _cut_bytes, binary=True)
