@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.contamination import find_test_items
+from roadlens.llm.divergence import source_divergence
 from roadlens.llm.language_model import score_texts
 from roadlens.llm.licenses import find_licenses
 from roadlens.llm.packing import pack_documents
+from roadlens.llm.pieces import encode_texts
 from roadlens.llm.sharding import assign_shards
 from roadlens.llm.simhash import near_duplicates
 from roadlens.llm.substring import remove_repeated_passages
@@ -99,3 +101,15 @@ def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
     held_out = "crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 1"
     return score_texts(texts(spark, folder), f"NOT ({held_out})").select(
         "doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each one apart."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def piece_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's vocabulary ids, and of the text that they decode to."""
+    return encode_texts(texts(spark, folder)).select(
+        "doc_id", "n_tokens", F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
