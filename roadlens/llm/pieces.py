@@ -3,7 +3,7 @@
 A text begins as single characters. An agenda holds the pairs of neighbours that form a piece of the
 vocabulary; the pair of the best score is merged first, of equal ones the leftmost, and its new neighbours
 join the agenda. Characters that stand together in no piece can't merge, so a text falls into stretches that
-are encoded on their own, each distinct one once in a task. What the agenda gives for the new stretches of a
+are encoded on their own, each distinct one once in a worker. What the agenda gives for the new stretches of a
 batch is compared with the library's own encoding.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -24,9 +25,9 @@ from roadlens.llm.blocks import NO_ID, mapped
 VOCABULARY = "piece_bpe_32k.model"
 #: Stands for a space in the pieces of a vocabulary.
 SPACE = "▁"
-#: Distinct stretches that a task remembers; beyond it, it starts anew.
-REMEMBERED = 300_000
-#: Characters of distinct stretches that a task remembers.
+#: Distinct stretches that a Python worker remembers from task to task; beyond it, it starts anew.
+REMEMBERED = 500_000
+#: Characters of distinct stretches that it remembers.
 REMEMBERED_CHARS = 16 << 20
 ENCODED = "doc_id long, n_tokens long, ids array<int>, decoded string"
 
@@ -44,44 +45,49 @@ class PieceTokenizer:
         self.scores = {piece: lib.get_score(i) for piece, i in self.ids.items()}
         bytes_at = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_at = bytes_at if all(lib.is_byte(i) for i in bytes_at) else None
+        self.keeps_spaces = lib.normalize("  ") == 3 * SPACE
         self.stretches = self._stretches()
         self.known: dict[str, list[int]] = {}
         self.known_chars = 0
 
     def _stretches(self) -> re.Pattern:
         """Finds the stretches of a text: no piece crosses from one into the next."""
-        longer = [p for p in self.ids if len(p) > 1]
-        if any(SPACE in p.lstrip(SPACE) for p in longer):  # a piece may go on after a space
-            return re.compile(".+", re.DOTALL)
-        joined = "".join(map(re.escape, sorted(set("".join(longer)) - {SPACE}))) or SPACE
-        return re.compile(f"{SPACE}*[{joined}]+|{SPACE}+|.", re.DOTALL)
+        groups: dict[str, set[str]] = {}  # characters that pieces bring together, each with its whole group
+        for piece in self.ids:
+            if SPACE in piece.lstrip(SPACE):  # a piece may go on after a space
+                return re.compile(".+", re.DOTALL)
+            letters = set(piece) - {SPACE}
+            if len(piece.lstrip(SPACE)) > 1 and not letters <= groups.get(piece[-1], set()):
+                letters = letters.union(*(groups[c] for c in letters if c in groups))
+                groups.update(dict.fromkeys(letters, letters))
+        classes = {min(g): "".join(map(re.escape, sorted(g))) for g in groups.values()}
+        return re.compile("|".join([*(f"{SPACE}*[{c}]+" for _, c in sorted(classes.items(), key=lambda x: -len(x[1]))),
+                                    f"{SPACE}*[^{SPACE}]|{SPACE}+"]), re.DOTALL)
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a text after all merges, best score first."""
         parts: list[str | None] = list(text)
         before, after = list(range(-1, len(text) - 1)), list(range(1, len(text) + 1))
         after[-1] = -1
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def consider(left: int, right: int) -> None:
-            if left >= 0 and right >= 0:
-                pair = parts[left] + parts[right]
-                score = self.scores.get(pair)
-                if score is not None:
-                    heapq.heappush(agenda, (-score, left, right, pair))
-
-        for left in range(len(text) - 1):
-            consider(left, left + 1)
+        score = self.scores.get
+        agenda = [(-s, k, k + 1, pair) for k, pair in enumerate(map(str.__add__, text, text[1:])) if (s := score(pair)) is not None]
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, pair = heapq.heappop(agenda)
-            if parts[left] is None or parts[right] is None or parts[left] + parts[right] != pair or after[left] != right:
+            if after[left] != right or parts[left] is None or parts[left] + parts[right] != pair:
                 continue  # one of the two has merged since
             parts[left], parts[right] = pair, None
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-            consider(before[left], left)
-            consider(left, after[left])
+            onward = after[left] = after[right]
+            if onward >= 0:
+                before[onward] = left
+                longer = pair + parts[onward]
+                if (s := score(longer)) is not None:
+                    heapq.heappush(agenda, (-s, left, onward, longer))
+            first = before[left]
+            if first >= 0:
+                longer = parts[first] + pair
+                if (s := score(longer)) is not None:
+                    heapq.heappush(agenda, (-s, first, left, longer))
         return [p for p in parts if p is not None]
 
     def _numbered(self, piece: str) -> list[int]:
@@ -100,7 +106,7 @@ class PieceTokenizer:
             self.known[stretch] = ids
             self.known_chars += len(stretch)
         # The library puts a space before each text; those that begin without one can't be compared alone.
-        compared = [s for s in new if s[0] == SPACE and self.library.normalize(s[1:].replace(SPACE, " ")) == s]
+        compared = [s for s in new if len(s) > 1 and s[0] == SPACE and (self.keeps_spaces or s[1] != SPACE)]
         texts = [s[1:].replace(SPACE, " ") for s in compared]
         for stretch, ids in zip(compared, self.library.encode(texts, num_threads=1)):
             if ids != self.known[stretch]:
@@ -118,6 +124,12 @@ class PieceTokenizer:
         return [list(chain.from_iterable(map(known, c))) for c in cut]
 
 
+@lru_cache(1)
+def tokenizer(path: str) -> PieceTokenizer:
+    """A worker's tokenizer, which later tasks use again with all that it has encoded."""
+    return PieceTokenizer(path)
+
+
 def encode_texts(df: DataFrame, vocabulary: str | None = None, decode: bool = True) -> DataFrame:
     """The ids of each document's text, without begin or end, and the text that the ids stand for.
 
@@ -126,15 +138,12 @@ def encode_texts(df: DataFrame, vocabulary: str | None = None, decode: bool = Tr
     for each row of ``df``. A null or empty text has no ids; stray bytes are read as U+FFFD.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    tokenizers: list[PieceTokenizer] = []  # one for each task
 
     def run(docs, texts):
-        if not tokenizers:
-            tokenizers.append(PieceTokenizer(path))
-        ids = tokenizers[0].encode([t.decode(errors="replace") for t in texts])
+        ids = tokenizer(path).encode([t.decode(errors="replace") for t in texts])
         yield {"doc_id": pa.array(docs), "n_tokens": pa.array(map(len, ids), pa.int64()),
                "ids": pa.array(ids, pa.list_(pa.int32())),
-               "decoded": pa.array(tokenizers[0].library.decode(ids, num_threads=1) if decode else [None] * len(ids),
+               "decoded": pa.array(tokenizer(path).library.decode(ids, num_threads=1) if decode else [None] * len(ids),
                                    pa.string())}
 
     return mapped(df, run, ENCODED, 1 << 20).withColumn("doc_id", F.expr(f"nullif(doc_id, {NO_ID}L)"))
