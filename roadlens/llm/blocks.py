@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 from roadlens.session import shared_dir, ship_package
 
@@ -102,27 +102,38 @@ def mapped(df: DataFrame, f: Callable, schema: str, size: int = BLOCK_BYTES) ->
 def with_text_columns(df: DataFrame, f: Callable, new: dict[str, tuple[DataType, pa.DataType]]) -> DataFrame:
     """All columns of ``df`` and those that ``f(texts, columns)`` makes, as lists by name.
 
-    It gets blocks of texts, and the other columns as Arrow arrays by name. A missing text is empty. Columns of ``df`` with the names of new ones are replaced.
+    It gets blocks of texts, and the other columns as Arrow arrays by name. A missing text is empty there. Each text
+    travels once. Columns of ``df`` with the names of new ones are replaced.
     """
     ship_package(df.sparkSession)
     kept = [c for c in df.columns if c not in new]
-    rows = df.select(*(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)),
-                     F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
-                     F.monotonically_increasing_id().alias("doc"))
+    rows = df.select(*(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept) if c != "text"),
+                     F.col("text").cast("binary").alias("text"), F.monotonically_increasing_id().alias("doc"))
 
     def run(batches):
         for batch in batches:
             done = 0
-            for _, texts in doc_blocks([batch]):
+            filled = pa.RecordBatch.from_arrays([batch.column("doc"), pc.fill_null(batch.column("text"), b"")], ["doc", "text"])
+            for _, texts in doc_blocks([filled]):
                 part, done = batch.slice(done, len(texts)), done + len(texts)
-                old = {c: part.column(f"_{i}") for i, c in enumerate(kept)}
+                old = {c: part.column("text" if c == "text" else f"_{i}") for i, c in enumerate(kept)}
                 out = f(texts, old)
                 yield pa.RecordBatch.from_arrays(
                     [*old.values(), *(pa.array(out[c], k) for c, (_, k) in new.items())], [*kept, *new])
 
-    schema = StructType([*(StructField(c, df.schema[c].dataType) for c in kept),
+    schema = StructType([*(StructField(c, BinaryType() if c == "text" else df.schema[c].dataType) for c in kept),
                          *(StructField(c, k) for c, (k, _) in new.items())])
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema).withColumn("text", F.col("text").cast("string"))
+
+
+def rows_where(df: DataFrame, mark: Callable[[DataFrame], DataFrame], condition: Column | str) -> DataFrame:
+    """The rows of ``df`` for which ``condition`` holds among the columns that ``mark`` adds to their texts.
+
+    The other columns travel as one, so that none is replaced by an added one.
+    """
+    rest = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in df.columns if c != "text")).alias("_rest")
+    return mark(df.select(rest, "text")).where(condition).select(
+        *(F.col("text") if c == "text" else F.col(f"_rest.`{c}`") for c in df.columns))
 
 
 class Words:

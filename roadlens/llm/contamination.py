@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StringType
 
-from roadlens.llm.blocks import PLAIN, Words, checkpointed, mixed, runs, total_bytes, window_hashes, with_text_columns
+from roadlens.llm.blocks import PLAIN, Words, checkpointed, mixed, rows_where, runs, total_bytes, window_hashes, with_text_columns
 
 GRAM = 13
 #: A document is contaminated when at least this share of its words is hit.
@@ -39,14 +39,14 @@ def item_grams(rows: list[tuple], n: int) -> dict[int, dict[bytes, list]]:
 
 
 def find_test_items(df: DataFrame, benchmark: DataFrame, n: int = GRAM, share: float = SHARE,
-                    part_bytes: int = PART_BYTES) -> DataFrame:
+                    part_bytes: int = PART_BYTES, clean: bool = True) -> DataFrame:
     """Mark the words of documents that occur in windows of ``n`` words of a benchmark item.
 
     Words are runs of letters, digits and non-ASCII characters, without regard to the case of A-Z.
     An item of fewer than ``n`` words is one window; one without words matches nothing. Returns all
     columns of ``df`` with ``n_words``, ``n_hit``, ``items`` (sorted distinct ids of the items
     found; an item without an id hits words but isn't named), ``contaminated`` (some words are hit,
-    and at least ``share`` of all) and ``clean_text`` (the text without the hit words, null if it is null).
+    and at least ``share`` of all) and, if ``clean``, ``clean_text`` (the text without the hit words, null if it is null).
     """
     parts = math.ceil((total_bytes(benchmark) + 1) / part_bytes)
     items = benchmark.select(F.col("item_id").cast("string"), "text")
@@ -55,13 +55,14 @@ def find_test_items(df: DataFrame, benchmark: DataFrame, n: int = GRAM, share: f
             F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()]
         if part:
             df = checkpointed(df)
-        df = _scanned(df, item_grams(rows, n), [r[0] for r in rows], share)
+        df = _scanned(df, item_grams(rows, n), [r[0] for r in rows], share, clean)
     return df.drop("_hits", "_found")
 
 
-def _scanned(df: DataFrame, grams: dict, names: list, share: float) -> DataFrame:
+def _scanned(df: DataFrame, grams: dict, names: list, share: float, clean: bool) -> DataFrame:
     """One pass; ``_hits`` (a bit for each word) and ``_found`` bring what earlier passes have found."""
     shared = df.sparkSession.sparkContext.broadcast((grams, names))
+    new = {name: kinds for name, kinds in NEW.items() if clean or name != "clean_text"}
 
     def scan(texts: list[bytes], columns: dict) -> dict:
         grams, names = shared.value
@@ -85,7 +86,7 @@ def _scanned(df: DataFrame, grams: dict, names: list, share: float) -> DataFrame
                     found[words.text_of[i]].update(own)
         hit = np.cumsum(hit[:-1]) > 0
         begins = np.cumsum([0, *map(len, texts)]) + np.arange(len(texts) + 1)
-        out: dict[str, list] = {name: [] for name in NEW}
+        out: dict[str, list] = {name: [] for name in new}
         for k, text in enumerate(texts):
             own = slice(words.firsts[k], words.firsts[k] + words.counts[k])
             flags, items = hit[own], {names[i] for i in found[k]} - {None}
@@ -94,25 +95,23 @@ def _scanned(df: DataFrame, grams: dict, names: list, share: float) -> DataFrame
                 flags = flags | np.unpackbits(before, count=len(flags)).astype(bool)
                 items |= set(columns["_found_before"][k].as_py())
             n_hit = int(flags.sum())
-            edges = [0]
-            for a, b in zip(*runs(flags)) if n_hit else ():
-                edges += [words.starts[own][a] - begins[k], words.ends[own][b] - begins[k]]
-            edges.append(len(text))
-            missing = not columns["_text"][k].as_py()
             for name, value in (
                     ("n_words", len(flags)), ("n_hit", n_hit), ("items", sorted(items)), ("_found", sorted(items)),
-                    ("contaminated", n_hit > 0 and n_hit >= share * len(flags)), ("_hits", np.packbits(flags).tobytes()),
-                    ("clean_text", None if missing else b"".join(
-                        text[a:b] for a, b in zip(edges[::2], edges[1::2])).decode())):
+                    ("contaminated", n_hit > 0 and n_hit >= share * len(flags)), ("_hits", np.packbits(flags).tobytes())):
                 out[name].append(value)
+            if clean:
+                edges = [0]
+                for a, b in zip(*runs(flags)) if n_hit else ():
+                    edges += [words.starts[own][a] - begins[k], words.ends[own][b] - begins[k]]
+                edges.append(len(text))
+                out["clean_text"].append(None if not columns["text"][k].is_valid else b"".join(
+                    text[a:b] for a, b in zip(edges[::2], edges[1::2])).decode(errors="replace"))
         return out
 
-    df = df.withColumnsRenamed({"_hits": "_hits_before", "_found": "_found_before"}).withColumn(
-        "_text", F.col("text").isNotNull())
-    return with_text_columns(df, scan, NEW).drop("_text", "_hits_before", "_found_before")
+    df = df.withColumnsRenamed({"_hits": "_hits_before", "_found": "_found_before"})
+    return with_text_columns(df, scan, new).drop("_hits_before", "_found_before")
 
 
 def drop_contaminated(df: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that aren't contaminated, with the columns they came with."""
-    marked = find_test_items(df.withColumn("_row", F.struct("*")), benchmark, **options)
-    return marked.where(~F.col("contaminated")).select("_row.*")
+    return rows_where(df, lambda texts: find_test_items(texts, benchmark, clean=False, **options), "NOT contaminated")

@@ -152,7 +152,7 @@ def pack_documents(df: DataFrame, vocabulary: str | None = None, length: int = L
     def encode(docs, texts):
         if not tokenizers:
             tokenizers.append(WordTokenizer(path))
-        encoded = [tokenizers[0].encode(t.decode()) + end_id.to_bytes(4, "little") for t in texts]
+        encoded = [tokenizers[0].encode(t.decode(errors="replace")) + end_id.to_bytes(4, "little") for t in texts]
         yield {"doc": docs, "tokens": [len(ids) // 4 for ids in encoded],
                "crcs": [[zlib.crc32(ids[a:a + 4 * length]) for a in range(0, len(ids), 4 * length)] for ids in encoded],
                "ids": [zlib.compress(ids, 1) if with_ids else None for ids in encoded]}

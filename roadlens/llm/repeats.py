@@ -272,7 +272,7 @@ def without_spans(df: DataFrame, spans: DataFrame, cut: Callable[[bytes, list],
                         merged.append([s["start"], s["stop"]])
                 text = text.as_py()
                 left, units = cut(text or b"", merged)
-                out["text"].append(None if text is None else left if binary else left.decode())
+                out["text"].append(None if text is None else left if binary else left.decode(errors="replace"))
                 out["n_units"].append(units)
                 out["n_removed"].append(sum(b - a for a, b in merged))
                 out["n_spans"].append(len(merged))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.blocks import NO_ID, Words, checkpointed, mapped, text_digest
 from roadlens.operators.clusters import connected_components
-from roadlens.session import remove_own_path, work_path
+from roadlens.session import new_path, remove_own_path, work_path
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -151,7 +151,7 @@ def linked_documents(df: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_
 
     edges = checkpointed(groups.mapInArrow(join, "a long, b long").distinct())
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    scratch = work_path(spark, "near-duplicates", uuid.uuid4().hex)
+    scratch = new_path(spark, work_path(spark, "near-duplicates", uuid.uuid4().hex))
     try:
         labels = checkpointed(connected_components(spark, nodes, edges, scratch))
     finally:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
-from roadlens.llm.blocks import checkpointed, mapped, with_text_columns
+from roadlens.llm.blocks import checkpointed, mapped, rows_where, with_text_columns
 
 #: Labelled documents that a lexicon is fitted on at most; the lowest hashes of their ids.
 SAMPLE_ROWS = 20_000
@@ -86,7 +86,7 @@ def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...]
     empty, and every score is the share of toxic documents.
     """
     toxic = (F.col(toxic) if isinstance(toxic, str) else toxic).cast("int")
-    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)) * 2 + toxic  # the lowest bit is the label
+    number = F.shiftleft(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), 1) + toxic  # the lowest bit is the label
     rows = df.where(toxic.isin(0, 1)).select(number.alias("doc_id"), "text", F.xxhash64("text").alias("_hash"))
     chosen = rows.groupBy("_hash", F.col("doc_id").bitwiseAND(1)).agg(  # copies say nothing new
         F.min("doc_id").alias("doc_id")).select("doc_id", "_hash").orderBy(F.xxhash64("doc_id"), "_hash").limit(sample_rows)
@@ -102,7 +102,7 @@ def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...]
     def entries(docs, texts):
         counts = (Counter(), Counter())
         for doc, text in zip(docs.tolist(), texts):
-            words = {w.strip(".,;:!?\"'()[]") for w in folded(text.decode()).split()}
+            words = {w.strip(".,;:!?\"'()[]") for w in folded(text.decode(errors="replace")).split()}
             stems = {w[:k] + "*" for w in words for k in STEMS if len(w) > k}
             counts[doc & 1].update({w for w in words if w.isalnum() and len(w) > 2} | {s for s in stems if s[:-1].isalnum()})
         names = list(counts[0] | counts[1])
@@ -127,7 +127,7 @@ def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...]
 
     def measured(docs, texts):
         matcher = Matcher(model)
-        x = [features(matcher.find(t), t) for t in (t.decode() for t in texts)]
+        x = [features(matcher.find(t), t) for t in (t.decode(errors="replace") for t in texts)]
         yield {"toxic": (docs & 1).tolist(), "found": [v[1] for v in x], "size": [v[2] for v in x]}
 
     rows = np.array(mapped(sample, measured, "toxic long, found double, size double").collect(), float)
@@ -148,7 +148,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50
 def score_toxicity(df: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of ``df`` with ``score`` (0 to 1) and ``matches``, the distinct entries found.
 
-    A null text scores as an empty one.
+    A null text scores as an empty one; stray bytes are read as U+FFFD.
     """
     matchers: list[Matcher] = []  # one for each task
 
@@ -156,7 +156,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel) -> DataFrame:
         if not matchers:
             matchers.append(Matcher(model))
         out = {"score": [], "matches": []}
-        for text in (t.decode() for t in texts):
+        for text in (t.decode(errors="replace") for t in texts):
             found = matchers[0].find(text)
             z = sum(a * b for a, b in zip(model.curve, features(found, text)))
             out["score"].append(1 / (1 + math.exp(-max(-30.0, min(30.0, z)))))
@@ -164,3 +164,8 @@ def score_toxicity(df: DataFrame, model: ToxicityModel) -> DataFrame:
         return out
 
     return with_text_columns(df, scan, NEW)
+
+
+def drop_toxic(df: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents that score below ``threshold``, with the columns they came with."""
+    return rows_where(df, lambda texts: score_toxicity(texts, model), F.col("score") < threshold)
