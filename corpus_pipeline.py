@@ -12,15 +12,14 @@ from roadlens.llm.packing import pack_documents
 from roadlens.llm.queries import toxicity_model
 from roadlens.llm.simhash import drop_near_duplicates
 from roadlens.llm.substring import remove_repeated_passages
-from roadlens.llm.toxicity import score_toxicity
+from roadlens.llm.toxicity import drop_toxic
 from roadlens.session import work_path
 from roadlens.sources.landed import read_table
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_toxic_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the lexicon, learned from the labels in ``folder``, holds for toxic."""
-    scored = score_toxicity(docs.withColumn("_row", F.struct("*")), toxicity_model(spark, folder))
-    return scored.where("score < 0.5").select("_row.*")
+    return drop_toxic(docs, toxicity_model(spark, folder))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +46,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
-    ("toxicity", drop_toxic),
+    ("toxicity", drop_toxic_texts),
     ("near_duplicates", drop_copies),
     ("repeated_passages", cut_repeated_passages),
     ("decontamination", drop_benchmark_copies),

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.geo import EARTH_RADIUS_M
 from roadlens.plans.store import Model
-from roadlens.session import remove_own_path, ship_package, work_path
+from roadlens.session import new_path, remove_own_path, ship_package, work_path
 
 LINK_M = 200.0
 MIN_CLUSTER = 5
@@ -182,7 +182,7 @@ def hotspot_clusters(spark: SparkSession, m: Model, link_m: float = LINK_M,
     """
     ship_package(spark)
     cell_m = link_m * CELL_SHARE
-    run = work_path(spark, "clusters", uuid.uuid4().hex)
+    run = new_path(spark, work_path(spark, "clusters", uuid.uuid4().hex))
     acc = m["Acidente"].where("Latitude IS NOT NULL AND Longitude IS NOT NULL").select(
         "ID", F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"))
     row = _row(F.col("lat"), cell_m)

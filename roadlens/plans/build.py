@@ -72,7 +72,7 @@ def build_model_from_archives(spark: SparkSession, files: DataFrame,
     this run, from which the model is built as from landed rows.
     """
     from roadlens.schema import REQUIRED_COLUMNS
-    from roadlens.session import remove_own_path
+    from roadlens.session import new_path, remove_own_path
     from roadlens.sources.exports import export_records
 
     root = root or default_model_root(spark, files)
@@ -84,7 +84,7 @@ def build_model_from_archives(spark: SparkSession, files: DataFrame,
     else:
         import uuid
 
-        landing = f"{root}/_landing-{uuid.uuid4().hex}"
+        landing = new_path(spark, f"{root}/_landing-{uuid.uuid4().hex}")
         try:
             export_records(files).select(*REQUIRED_COLUMNS).write.parquet(landing)
             model = store.build(clean_staging(spark.read.parquet(landing)), fp)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.operators import geo, reports, safety
 from roadlens.operators.clean import clean_staging, filter_age, vanished_accidents
@@ -19,6 +20,7 @@ from roadlens.operators import model as tables
 from roadlens.operators.quality import check_constraints, find_orphans
 from roadlens.plans.build import build_model, load_or_build
 from roadlens.plans.store import Model
+from roadlens.schema import TABLE_NAMES
 from roadlens.session import source_key, work_path
 from roadlens.sources.landed import EXPORT_FILES_TABLE, LANDED_TABLE, read_landed, read_table, table_path
 
@@ -29,6 +31,8 @@ SEVERITY = "Fatal"
 PHYSICAL_STATE = "Óbito"
 WEATHER = "Chuva"
 HOTSPOT_LIMIT = 1000
+# The first loads of the year's lines ended at these times.
+LOADS_END = [_dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc), _dt.datetime(2025, 4, 1, tzinfo=_dt.timezone.utc)]
 NATIONWIDE_HEX_RADIUS_M = 10_000.0
 
 
@@ -428,13 +432,38 @@ def refresh_model_with_revisions_job(spark, folder):
                                         root_of(spark, "models", folder))
 
 
+def extend_model_job(spark, folder):
+    """The model of the lines landed in 2024, with two later loads added; row counts after each."""
+    from roadlens.plans.build import fingerprint_of
+    from roadlens.plans.extend import extend_model
+    landed = read_landed(spark, folder)
+    root = f"{root_of(spark, 'extended', folder)}/{fingerprint_of(spark, landed)}"
+    since, rows = None, []
+    for number, until in enumerate([*LOADS_END, None], 1):
+        lines = landed if since is None else landed.where(F.col("received_at") >= F.lit(since))
+        lines = lines if until is None else lines.where(F.col("received_at") < F.lit(until))
+        counts = extend_model(spark, lines, root, f"load {number}").counts
+        rows += [(number, name, counts[name]) for name in TABLE_NAMES]
+        since = until
+    return spark.createDataFrame(rows, "load int, table_name string, row_count bigint")
+
+
+def retire_superseded_versions_job(spark, folder):
+    """Landed rows and model in three versions, of which the newest two are kept; their row counts."""
+    from roadlens.plans.build import fingerprint_of
+    from roadlens.plans.versions import store_versions
+    landed, revisions = read_landed(spark, folder), _revisions(spark, folder)
+    root = f"{root_of(spark, 'versions', folder)}/{fingerprint_of(spark, landed, revisions)}"
+    return store_versions(spark, landed, revisions, [LOADS_END[1], None], model(spark, folder), root)
+
+
 def publish_reports_job(spark, folder):
     """Write every dashboard result set to its own folder; row counts."""
     from roadlens.plans.publish import publish_reports
     landed = read_landed(spark, folder)
     return publish_reports(spark, landed, root_of(spark, "published", folder), uf=STATE, br=HIGHWAY,
                            after=AFTER, classification=SEVERITY, physical_state=PHYSICAL_STATE,
-                           weather=WEATHER, limit=HOTSPOT_LIMIT)
+                           weather=WEATHER, limit=HOTSPOT_LIMIT, model_root=root_of(spark, "models", folder))
 
 
 def late_arrivals_job(spark, folder):
@@ -568,3 +597,21 @@ def unify_municipalities_job(spark, folder):
 def accident_history_job(spark, folder):
     """Every published version of each accident and what it corrected."""
     return safety.accident_history(read_landed(spark, folder), _revisions(spark, folder))
+
+
+def fatal_condition_sets_job(spark, folder):
+    """Every combination of conditions of at least 1% of all accidents, and how deadly it is."""
+    from roadlens.operators.patterns import fatal_condition_sets
+    return fatal_condition_sets(model(spark, folder))
+
+
+def worst_stretches_job(spark, folder):
+    """Each highway's stretch whose accidents most exceed twice what its traffic lets expect."""
+    from roadlens.operators.stretches import worst_stretches
+    return worst_stretches(read_landed(spark, folder), read_table(spark, folder, "traffic_volumes"))
+
+
+def level_changes_job(spark, folder):
+    """Each highway's months in runs of a steady share of all accidents."""
+    from roadlens.operators.stretches import level_changes
+    return level_changes(model(spark, folder))

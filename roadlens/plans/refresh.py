@@ -1,66 +1,47 @@
 """Keeping the written model current as republished accidents arrive.
 
-A refresh writes a new model version and moves the completion marker to it
-only after validation, so a failed refresh leaves the previous build in use.
-The four accident-keyed tables (Acidente and the three bridges), which grow
-fastest, are upserted: rows of untouched accidents are carried over from the
-previous version and the revised accidents' rows are rebuilt from their
-latest revision only. The dimensions are re-derived from the merged rows,
-which also drops dimension rows that no accident uses any more.
+A refresh takes the lines of revised accidents back and adds those of their latest
+revisions. Every row of the written tables has its number of lines, so the tables follow
+from these changes alone: rows that no line stands behind any more go, in the dimensions too.
+The landed lines are read once, to find those of revised accidents, and aren't shuffled. The
+completion marker moves only after validation; a failed refresh leaves the previous build in use.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.functions.text import clean_text, strict_long
 from roadlens.operators.clean import clean_staging
-from roadlens.operators.model import BUILDERS, build_tables
-from roadlens.operators.revisions import apply_revisions, latest_revisions, winning_rows
+from roadlens.operators.model import LINES
+from roadlens.operators.revisions import accident_key, apply_revisions, latest_revisions, winning_rows
 from roadlens.plans.build import default_model_root, fingerprint_of, load_or_build
 from roadlens.plans.store import ModelStore, ModelValidationError
-from roadlens.session import remove_own_path
 
-# Accident-keyed tables and their accident-id column.
-ACCIDENT_KEYED = {"Acidente": "ID", "Envolveu_veiculo": "AID", "Envolveu_vitima": "AID",
-                  "Tem_causa": "AID"}
+
+def revision_changes(landed: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Staging rows that revisions change: -1 line for each replaced one, 1 for each new one."""
+    revised = latest_revisions(revisions).select("_acc")
+    replaced = landed.withColumn("_acc", accident_key()).join(revised, "_acc", "left_semi")
+    return clean_staging(replaced).withColumn(LINES, F.lit(-1)).unionByName(
+        clean_staging(winning_rows(revisions)).withColumn(LINES, F.lit(1)))
 
 
 def refresh_model_with_revisions(spark: SparkSession, landed: DataFrame, revisions: DataFrame,
                                  root: str | None = None) -> DataFrame:
-    """Upsert revised accidents into the written model; returns table row counts."""
+    """Bring the written model up to date with revised accidents; returns table row counts."""
     root = root or default_model_root(spark, landed)
     store = ModelStore(spark, root)
-    base_fp = fingerprint_of(spark, landed)
-    target_fp = fingerprint_of(spark, landed, revisions)
-    done = store.latest(target_fp)
+    target = fingerprint_of(spark, landed, revisions)
+    done = store.latest(target)
     if done is not None:
         model = store.load(done)
     else:
         try:
-            previous = load_or_build(spark, landed, root, base_fp)
+            previous = load_or_build(spark, landed, root, fingerprint_of(spark, landed))
         except ModelValidationError:  # the revisions may mend it
-            previous = None
-        changed = latest_revisions(revisions).select(
-            strict_long(clean_text("_acc"), "id").alias("_aid")).distinct()
-        new_rows = clean_staging(winning_rows(revisions))
-        # The merged lines feed eight dimension jobs: stage them once.
-        staged = f"{store.root}/_staging-{uuid.uuid4().hex}"
-        try:
-            clean_staging(apply_revisions(landed, revisions)).write.parquet(staged)
-            tables = build_tables(spark.read.parquet(staged))
-            # Only the dimensions are re-derived from the merged lines.
-            for name, key in ACCIDENT_KEYED.items() if previous else ():
-                kept = previous[name].join(changed.withColumnRenamed("_aid", key), key, "left_anti")
-                # Rows of one accident come only from that accident's lines, so the
-                # carried-over and rebuilt rows never overlap.
-                tables[name] = kept.unionByName(BUILDERS[name](new_rows))
-            model = store.write(tables, target_fp)
-        finally:
-            remove_own_path(spark, staged)
+            model = store.build(clean_staging(apply_revisions(landed, revisions)), target)
+        else:
+            model = store.update(previous, revision_changes(landed, revisions), target)
     model.register_views(spark)
     return model.counts_frame(spark)
-
-

@@ -6,6 +6,10 @@ writes the folder's completion marker, a small JSON data set with each table's
 row count and the fingerprint of the input it was built from. Readers take the
 newest folder that has a marker, so a build that stopped half way is never
 read (and is redone), and a failed refresh leaves the previous build in place.
+
+Each written row has the number of export lines behind it, in a column that
+readers of the model don't see. With it, a new version is made from the previous
+one and the lines that were added or taken back.
 """
 
 from __future__ import annotations
@@ -13,17 +17,23 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators.model import BUILDERS, LINES, build_tables, changed_rows, first_offices, station_offices
 from roadlens.operators.quality import check_constraints
 from roadlens.schema import TABLE_NAMES, TABLES
-from roadlens.session import list_dirs, path_exists, remove_own_path
+from roadlens.session import list_dirs, new_path, path_exists, remove_own_path
 
 MARKER = "_MODEL_COMPLETE"
 # Validation results of a finished build, kept next to its tables.
 CHECKS = "_CHECKS"
+#: The regional offices and operating units that stations' lines name, of which the model has one each.
+OFFICES = "_OFFICES"
+STATIONS = "Delegacia"
 CHECKS_SCHEMA = "table_name string, rule string, column_name string, violations bigint"
 
 # Largest row count for which a model table may be broadcast to every task.
@@ -95,6 +105,12 @@ class Model:
         return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _touched(name: str, table: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of a table whose key is that of a changed row."""
+    keys = changed.select(*(F.col(k).alias(f"_changed_{k}") for k in TABLES[name].key)).distinct()
+    return table.join(keys, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_changed_{k}")) for k in TABLES[name].key)), "left_semi")
+
+
 class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -150,34 +166,73 @@ class ModelStore:
         Cleaning then runs once, spread over the cluster, and every table
         job restarts from the written staging rather than the raw lines.
         """
-        from roadlens.operators.model import build_tables
-
-        path = f"{self.root}/_staging-{uuid.uuid4().hex}"
+        path = new_path(self.spark, f"{self.root}/_staging-{uuid.uuid4().hex}")
         try:
             staging.write.parquet(path)
-            return self.write(build_tables(self.spark.read.parquet(path)), fingerprint)
+            lines = self.spark.read.parquet(path).withColumn(LINES, F.lit(1))
+            return self.write(build_tables(lines) | {OFFICES: station_offices(lines)}, fingerprint)
+        finally:
+            remove_own_path(self.spark, path)
+
+    def _counted(self, version: Model) -> dict[str, DataFrame]:
+        """The written tables with the number of lines behind each row."""
+        ddl = {n: f"{TABLES[n].ddl}, {LINES} bigint" for n in TABLE_NAMES if n != STATIONS}
+        ddl[OFFICES] = f"{TABLES[STATIONS].ddl}, {LINES} bigint"
+        return {n: self.spark.read.schema(d).parquet(f"{version.path}/{n}") for n, d in ddl.items()}
+
+    def update(self, previous: Model, changes: DataFrame, fingerprint: str | None) -> Model:
+        """A new version: a finished one with changed lines.
+
+        ``changes`` are staging rows with a number of lines, 1 for an added line and -1 for one that is taken
+        back. Only they and the written tables are read, and only keys that they touch are validated: the
+        previous version has no violation.
+        """
+        path = new_path(self.spark, f"{self.root}/_changes-{uuid.uuid4().hex}")
+        try:
+            changes.write.parquet(f"{path}/lines")
+            lines = self.spark.read.parquet(f"{path}/lines")
+            builders = {n: b for n, b in BUILDERS.items() if n != STATIONS} | {OFFICES: station_offices}
+
+            def reduced(name: str) -> DataFrame:
+                # Written, so that its size is known when it meets the table.
+                rows = builders[name](lines).where(F.col(LINES) != 0)
+                rows.write.parquet(f"{path}/{name}")
+                return self.spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+            with ThreadPoolExecutor(WRITE_THREADS) as pool:
+                changed = dict(zip(builders, pool.map(reduced, builders)))
+            tables = {n: changed_rows(rows, changed[n]) for n, rows in self._counted(previous).items()}
+            tables[STATIONS] = first_offices(tables[OFFICES])
+            return self.write(tables, fingerprint, changed | {STATIONS: changed[OFFICES]})
         finally:
             remove_own_path(self.spark, path)
 
-    def write(self, tables: dict[str, DataFrame], fingerprint: str | None) -> Model:
+    def copy(self, model: Model) -> Model:
+        """A new version with the tables of a finished one."""
+        return self.write(self._counted(model) | {STATIONS: model[STATIONS]}, None)
+
+    def write(self, tables: dict[str, DataFrame], fingerprint: str | None,
+              changed: dict[str, DataFrame] | None = None) -> Model:
         """Write, validate and mark a new version; raise on any violation.
 
+        With ``changed`` only the keys in these rows are validated.
+
         A failed validation removes the folder this call wrote and leaves the
         previous versions and their markers untouched.
         """
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         version = f"v-{stamp}-{uuid.uuid4().hex[:8]}-{_tag(fingerprint)}"
-        path = f"{self.root}/{version}"
+        path = new_path(self.spark, f"{self.root}/{version}")
 
         def write_one(name: str) -> None:
-            df = tables[name].select(*TABLES[name].column_names)
+            df = tables[name]
             if name in CLUSTER_BY:
                 df = df.sortWithinPartitions(*CLUSTER_BY[name])
             df.write.mode("error").parquet(f"{path}/{name}")
 
         try:
             with ThreadPoolExecutor(WRITE_THREADS) as pool:
-                list(pool.map(write_one, TABLE_NAMES))
+                list(pool.map(write_one, tables))
             written = {
                 n: self.spark.read.schema(TABLES[n].ddl).parquet(f"{path}/{n}") for n in TABLE_NAMES
             }
@@ -185,11 +240,10 @@ class ModelStore:
                 written[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
                 for n in TABLE_NAMES
             ]
-            from functools import reduce
-
             counts = {r["table_name"]: int(r["row_count"])
                       for r in reduce(DataFrame.unionByName, counts_rows).collect()}
-            checks = [tuple(r) for r in check_constraints(written).collect()]
+            checks = [tuple(r) for r in check_constraints(
+                written if changed is None else {n: _touched(n, df, changed[n]) for n, df in written.items()}).collect()]
             bad = [r for r in checks if r[3] > 0]
             if bad:
                 raise ModelValidationError(bad)

@@ -55,7 +55,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the stored layout (model tables, stream state, landed batches).
 # It is part of every work path, so state written by a release whose
 # builders differ is never reused by this one.
-STORAGE_LAYOUT = "layout-7"
+STORAGE_LAYOUT = "layout-8"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -74,8 +74,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+#: Folders that this run made itself.
+_MADE: set[str] = set()
+
+
+def new_path(spark: SparkSession, path: str) -> str:
+    """A folder that the calling job is about to make, and may later delete."""
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    _MADE.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """Whether this run made the folder, or one that it lies in."""
+    return any(path == p or path.startswith(f"{p}/") for p in _MADE)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself in this run."""
+    """Delete a folder that this run made itself; refuse any other."""
+    if not made_here(path):
+        raise PermissionError(f"{path} was not made by this run")
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
