@@ -269,10 +269,10 @@ def accidents_by_weekday_hour(m: Model) -> DataFrame:
 def deaths_by_vehicle_type(staging: DataFrame) -> DataFrame:
     """People who died per vehicle type of their own line, most first.
 
-    A person counts once per accident and vehicle type, however many cause
-    and accident-type lines repeat them.
+    A person counts once per accident; of several types in their lines the
+    first in order counts.
     """
-    dead = staging.where(F.col("estado_fisico") == DEATH).select(
-        "pesid", "id", F.col("tipo_veiculo").alias("Tipo")).distinct()
+    dead = staging.where(F.col("estado_fisico") == DEATH).groupBy("pesid", "id").agg(
+        F.min("tipo_veiculo").alias("Tipo"))
     return dead.groupBy("Tipo").agg(F.count(F.lit(1)).alias("Mortes")).orderBy(
         F.desc("Mortes"), F.asc_nulls_first("Tipo"))

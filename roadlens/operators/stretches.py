@@ -45,7 +45,7 @@ def worst_stretches(landed: DataFrame, volumes: DataFrame, factor: int = 2) -> D
     touched = F.explode(F.sequence(F.floor("km_from"), F.ceil("km_to") - 1)).alias("km")
     shared = F.least("km_to", F.col("km") + 1) - F.greatest("km_from", F.col("km"))
     traffic = readings.select("Br", "km_from", "km_to", "vehicles", touched).groupBy("Br", "km").agg(
-        F.sum(F.col("vehicles") * shared).alias("traffic")).where("traffic > 0")
+        F.sum(F.col("vehicles") * shared).alias("traffic"))
 
     places = accidents_once(landed, "data_inversa", "br", "km").where("br IS NOT NULL AND km IS NOT NULL").select(
         "id", highway_number("br").alias("Br"), F.trunc("data_inversa", "month").alias("month"),
@@ -55,9 +55,9 @@ def worst_stretches(landed: DataFrame, volumes: DataFrame, factor: int = 2) -> D
         "id", "Br", "km").distinct().groupBy("Br", "km").agg(F.count(F.lit(1)).alias("n"))
 
     highway = Window.partitionBy("Br")
-    expected = F.sum("n").over(highway) * F.col("traffic") / F.sum("traffic").over(highway)
+    expected = F.try_divide(F.sum("n").over(highway) * F.col("traffic"), F.sum("traffic").over(highway))
     by_km = traffic.join(covered, ["Br", "km"], "left").na.fill(0, ["n"]).withColumn(
-        "expected", F.coalesce(F.round(expected * PARTS), F.lit(0)).cast("long")).withColumn(
+        "expected", F.round(expected * PARTS).cast("long")).where("expected IS NOT NULL").withColumn(  # some traffic
         "excess", F.col("n") * PARTS - factor * F.col("expected"))
     so_far = highway.orderBy("km").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = by_km.select("Br", "km", *(F.sum(c).over(so_far).alias(c) for c in ("excess", "n", "expected")),

@@ -615,3 +615,27 @@ def level_changes_job(spark, folder):
     """Each highway's months in runs of a steady share of all accidents."""
     from roadlens.operators.stretches import level_changes
     return level_changes(model(spark, folder))
+
+
+def fill_missing_positions_job(spark, folder):
+    """A position for accidents without one, from their highway and kilometre."""
+    from roadlens.operators.positions import fill_missing_positions
+    return fill_missing_positions(read_landed(spark, folder))
+
+
+def batch_drift_job(spark, folder):
+    """Missing, new and shifted values of every landing batch and column."""
+    from roadlens.operators.drift import batch_drift
+    return batch_drift(read_landed(spark, folder))
+
+
+def figures_as_known_job(spark, folder):
+    """Each month's accidents and deaths as every monthly report knew them."""
+    from roadlens.operators.known import figures_as_known
+    return figures_as_known(read_landed(spark, folder), _revisions(spark, folder))
+
+
+def death_risk_factors_job(spark, folder):
+    """How much each circumstance raises a person's odds of dying."""
+    from roadlens.operators.factors import death_risk_factors
+    return death_risk_factors(read_landed(spark, folder))
