@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.text import clean_text
 from roadlens.operators.clean import clean_staging
 from roadlens.operators.drift import CHECKED_COLUMNS, batch_drift
+from roadlens.operators.duplicates import FILING, duplicate_accidents
 from roadlens.operators.factors import FACTORS, death_risk_factors, people_at_risk
 from roadlens.operators.known import figures_as_known
 from roadlens.operators.model import build_tables
@@ -190,3 +191,24 @@ def test_risk_factors_minimise_the_loss(spark, data_dir):
 def test_a_death_counts_once_whatever_its_lines_say(spark):
     rows = clean_staging(lines(spark, {}, {"tipo_veiculo": "Moto"}, {"pesid": "12", "tipo_veiculo": "Moto"}, {"pesid": "13", "estado_fisico": "Ileso"}))
     assert [tuple(r) for r in deaths_by_vehicle_type(rows).collect()] == [("Automóvel", 1), ("Moto", 1)]
+
+
+def test_duplicates_are_told_from_neighbours(spark):
+    """Made-up filings: some crashes twice, others only close in time and place."""
+    r = random.Random(8)
+    people = lambda: [f"{r.choice('MF')}|{r.randrange(18, 80)}|Ileso" for _ in range(r.randrange(1, 4))]
+    cars = lambda: [f"Carro|{r.randrange(60)}|{r.randrange(1990, 2024)}" for _ in range(r.randrange(1, 3))]
+    rows, right = [], set()
+    for k in range(300):
+        time, km = r.randrange(40_000_000), r.randrange(5000) / 10
+        mine = (people(), cars())
+        rows.append((k, time, "MG", r.choice(["10", "20"]), "C", km, *mine))
+        if k % 10 == 0:
+            rows.append((k + 1000, time + r.randrange(1800), "MG", rows[-1][3], "C", km + r.randrange(11) / 10, mine[0], mine[1][-1:]))
+            right.add((k, k + 1000))
+        elif k % 10 == 5:
+            rows.append((k + 1000, time + r.randrange(1800), "MG", rows[-1][3], "C", km + r.randrange(11) / 10, people(), cars()))
+    rows += [(5000, None, "MG", "10", "C", 1.0, None, None), (5001, 5, "MG", "10", "C", 1.0, None, None)]
+    found = {(x.ID_1, x.ID_2) for x in duplicate_accidents(spark.createDataFrame(rows, FILING)).collect()}
+    assert len(found & right) >= 0.9 * len(right) and len(found & right) >= 0.9 * len(found)
+    assert duplicate_accidents(spark.createDataFrame([], FILING)).count() == 0
