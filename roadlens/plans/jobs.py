@@ -623,6 +623,12 @@ def fill_missing_positions_job(spark, folder):
     return fill_missing_positions(read_landed(spark, folder))
 
 
+def rescue_sites_job(spark, folder):
+    """Fifty places for rescue teams that reach the most accidents within 30 km."""
+    from roadlens.operators.sites import rescue_sites
+    return rescue_sites(spark, model(spark, folder))
+
+
 def batch_drift_job(spark, folder):
     """Missing, new and shifted values of every landing batch and column."""
     from roadlens.operators.drift import batch_drift
