@@ -2,12 +2,15 @@
 
 The lexicon is learned from labelled documents: words, and beginnings of words
 (languages that inflect and compound need them), that occur in toxic documents far more
-often than chance allows. A document's score weighs what it matches against its length.
+often than chance allows. So are its exceptions: an entry with the word before or after it,
+where the two together stand in clean documents. A document's score weighs what it matches
+against its length.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -22,12 +25,12 @@ from roadlens.llm.blocks import checkpointed, mapped, rows_where, with_text_colu
 
 #: Labelled documents that a lexicon is fitted on at most; the lowest hashes of their ids.
 SAMPLE_ROWS = 20_000
-#: Entries of a lexicon at most, the surest first.
-LEXICON_ROWS = 2_000
 #: Lengths of the word beginnings that may become entries.
 STEMS = (4, 5, 6)
-#: Phrases in which a word of the lexicon is harmless.
+#: Phrases in which a word is harmless, whatever is learned.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clownfish", "worthless check", "pond scum")
+#: Text on either side of a match in which its neighbouring word is looked for.
+REACH = 40
 #: Letters that look like Latin ones, and digits and signs that stand for letters.
 FOLDS = str.maketrans("аеорсухіјѕԁһкмтвαοερικτυν013457@$|", "aeopcyxijsdhkmtbaoepiktuvoieastasi")
 NEW = {"score": (DoubleType(), pa.float64()), "matches": (ArrayType(StringType()), pa.list_(pa.string()))}
@@ -61,8 +64,11 @@ class Matcher:
 
     def find(self, text: str) -> list[tuple[str, float]]:
         """Entries at the beginnings of words, but for those inside an exception phrase."""
+        return [(entry, weight) for _, _, entry, weight in self.places(folded(text))]
+
+    def places(self, text: str) -> list[tuple[int, int, str, float]]:
+        """First and last character of what ``find`` finds in a folded text."""
         hits, safe = [], []
-        text = folded(text)
         for last, entries in self.automaton.iter(text) if self.automaton.kind == ahocorasick.AHOCORASICK else ():
             for entry, weight in entries:
                 first = last + 1 - len(entry.rstrip("*"))
@@ -71,7 +77,25 @@ class Matcher:
                 if not entry.endswith("*") and text[last + 1:last + 2].isalnum():
                     continue
                 hits.append((first, last, entry, weight)) if weight is not None else safe.append((first, last))
-        return [(e, w) for a, b, e, w in hits if not any(c <= a and b <= d for c, d in safe)]
+        return [hit for hit in hits if not any(c <= hit[0] and hit[1] <= d for c, d in safe)]
+
+
+def phrases(text: str, first: int, last: int) -> list[str]:
+    """The word at ``first`` with the word before it, and with the one after it, one space between them."""
+    end = last + 1 + re.match(r"\w*", text[last + 1:last + REACH]).end()
+    before = re.search(r"\w+ \Z", text[max(0, first - REACH):first])
+    after = re.match(r" \w+", text[end:end + REACH])
+    return [part for part in (before and before[0] + text[first:end], after and text[first:end] + after[0]) if part]
+
+
+def surprise(toxic: Column, clean: Column, rate: Column | float) -> Column:
+    """How unlikely such a share of toxic documents is by chance if it should be ``rate``.
+
+    A bound on the binomial tail, as a negative logarithm. It must outweigh the number of things tried.
+    """
+    n, rate = toxic + clean, F.lit(rate) if isinstance(rate, float) else rate
+    term = lambda count, odds: F.when(count > 0, count * F.log(count / n / odds)).otherwise(0.0)
+    return term(toxic, rate) + term(clean, 1 - rate)
 
 
 def features(found: list[tuple[str, float]], text: str) -> tuple[float, float, float]:
@@ -79,10 +103,10 @@ def features(found: list[tuple[str, float]], text: str) -> tuple[float, float, f
 
 
 def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...] = EXCEPTIONS,
-                 sample_rows: int = SAMPLE_ROWS, lexicon_rows: int = LEXICON_ROWS) -> ToxicityModel:
-    """Learn a lexicon and its curve from labelled documents (``toxic``: 0 or 1; others are left out).
+                 sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn a lexicon, its exceptions and its curve from labelled documents (``toxic``: 0 or 1; others are left out).
 
-    At most ``sample_rows`` documents are used. Without both kinds of documents the lexicon is
+    At most ``sample_rows`` documents are used. ``exceptions`` are kept beside the learned ones. Without both kinds of documents the lexicon is
     empty, and every score is the share of toxic documents.
     """
     toxic = (F.col(toxic) if isinstance(toxic, str) else toxic).cast("int")
@@ -110,13 +134,9 @@ def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...]
 
     counted = checkpointed(mapped(sample, entries, "entry string, toxic long, clean long").groupBy("entry").agg(
         F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
-    # Surprise: how unlikely it is that so many of an entry's documents are toxic by chance
-    # (a bound on the binomial tail); it must outweigh the number of entries that were tried.
-    rate, part = F.lit(share), F.col("t") / (F.col("t") + F.col("c"))
-    surprise = (F.col("t") + F.col("c")) * (
-        part * F.log(part / rate) + F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - rate))).otherwise(0))
-    best = counted.where((F.col("t") >= 3) & (part > 0.5)).withColumn("surprise", surprise).where(
-        F.col("surprise") > 3 + math.log(counted.count() + 1)).orderBy(F.desc("surprise"), F.length("entry"), "entry").limit(lexicon_rows).collect()
+    sure = surprise(F.col("t"), F.col("c"), share)
+    best = counted.where((F.col("t") >= 3) & (F.col("t") > F.col("c"))).withColumn("sure", sure).where(
+        F.col("sure") > 3 + math.log(counted.count() + 1)).orderBy(F.desc("sure"), F.length("entry"), "entry").collect()
     lexicon: dict[str, float] = {}
     for r in best:  # a longer entry under one that is as sure adds nothing
         if not any(r.entry[:k] + "*" in lexicon for k in STEMS if k < len(r.entry.rstrip("*"))):
@@ -124,6 +144,7 @@ def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...]
     if not lexicon:
         return flat
     model = ToxicityModel(lexicon, flat.curve, exceptions)
+    model.exceptions += tuple(_harmless(sample, model, share))
 
     def measured(docs, texts):
         matcher = Matcher(model)
@@ -135,6 +156,30 @@ def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...]
     return model
 
 
+def _harmless(sample: DataFrame, model: ToxicityModel, share: float) -> list[str]:
+    """Phrases around an entry that are toxic no more often than any document, though the entry is.
+
+    The lowest bit of the sample's ``doc_id`` is the label.
+    """
+    def around(docs, texts):
+        matcher, counts = Matcher(model), (Counter(), Counter())
+        for doc, text in zip(docs.tolist(), texts):
+            text = folded(text.decode(errors="replace"))
+            found = matcher.places(text)
+            counts[doc & 1].update({(e, p) for a, b, e, _ in found for p in ("", *phrases(text, a, b))})
+        pairs = list(counts[0] | counts[1])
+        yield {"entry": [e for e, _ in pairs], "phrase": [p for _, p in pairs],
+               "toxic": [counts[1][p] for p in pairs], "clean": [counts[0][p] for p in pairs]}
+
+    counted = checkpointed(mapped(sample, around, "entry string, phrase string, toxic long, clean long").groupBy(
+        "entry", "phrase").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
+    usual = counted.where("phrase = ''").select("entry", ((F.col("t") + 0.5) / (F.col("t") + F.col("c") + 1)).alias("usual"))
+    clean = counted.where("phrase != ''").join(usual, "entry").where(
+        (F.col("t") <= share * (F.col("t") + F.col("c"))) & (F.col("usual") > share)
+        & (surprise(F.col("t"), F.col("c"), F.col("usual")) > 3 + math.log(counted.count() + 1)))
+    return sorted(r.phrase for r in clean.select("phrase").distinct().collect())
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> tuple:
     """Ridge logistic regression by Newton's method."""
     w, keep = np.zeros(x.shape[1]), ridge * np.eye(x.shape[1])

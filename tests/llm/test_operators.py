@@ -1,5 +1,6 @@
 """The other text operators against brute force on small invented rows."""
 
+import math
 import os
 import random
 import re
@@ -97,6 +98,37 @@ def test_toxicity(spark):
     assert isinstance(fit_toxicity(df.where("false"), "toxic"), ToxicityModel)
 
 
+def test_harmless_uses_of_toxic_words_are_learned(spark):
+    r = random.Random(8)
+    rows = []
+    for i in range(900):  # an invented insult, which is harmless before one noun
+        text = [r.choice("bcdfg") + r.choice("aeiou") + r.choice("klmnp") + str(r.randrange(9)) for _ in range(30)]
+        kind = i % 6
+        if kind < 3:
+            text[9:9] = [["blorgus"], ["snarfeln", "blorgus"], ["blorgus", "soup"]][kind]
+        rows.append((i, " ".join(text), int(kind < 2)))
+    df = spark.createDataFrame(rows, DOCS + ", toxic int")
+    model = fit_toxicity(df.where("doc_id < 600"), "toxic", exceptions=())
+    assert model.exceptions == ("blorgus soup",)
+    assert all((x.score >= 0.5) == bool(x.toxic) for x in score_toxicity(df.where("doc_id >= 600"), model).collect())
+
+
+def test_matches_equal_a_search_for_each_entry(spark):
+    r = random.Random(4)
+    model = ToxicityModel({"vex": 1.0, "vexo": 2.0, "vex*": 0.5, "blor*": 1.5, "a": 0.1}, (0.0, 1.0, -1.0), ("vexo tin", "old blor"))
+    rows = [(i, "".join(r.choice(["vex", "vexo", "blor", "BLOR", "old", "tin", "a", " ", " ", ".", "\n", "é"]) for _ in range(r.randrange(60))))
+            for i in range(300)]
+    for x in score_toxicity(spark.createDataFrame(rows, DOCS), model).collect():
+        text = x.text.lower()
+        safe = [m.span(1) for p in model.exceptions for m in re.finditer(rf"(?<![^\W_])(?=({p})(?![^\W_]))", text)]
+        found = [(entry, weight) for entry, weight in model.lexicon.items()
+                 for m in re.finditer(rf"(?<![^\W_]){entry.rstrip('*')}" + ("" if entry.endswith("*") else r"(?![^\W_])"), text)
+                 if not any(a <= m.start() and m.end() <= b for a, b in safe)]
+        assert x.matches == sorted({e for e, _ in found})
+        z = math.log1p(sum(w for _, w in found)) - math.log1p(len(text) / 100)
+        assert x.score == pytest.approx(1 / (1 + math.exp(-z)))
+
+
 def test_shards(spark):
     rows = made_up(300)
     for cell_rows in (500_000, 40):
