@@ -136,10 +136,14 @@ def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...]
         F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
     sure = surprise(F.col("t"), F.col("c"), share)
     best = counted.where((F.col("t") >= 3) & (F.col("t") > F.col("c"))).withColumn("sure", sure).where(
-        F.col("sure") > 3 + math.log(counted.count() + 1)).orderBy(F.desc("sure"), F.length("entry"), "entry").collect()
+        F.col("sure") > 3 + math.log(counted.count() + 1)).orderBy(
+        F.desc("sure"), F.desc(F.endswith("entry", F.lit("*"))), F.desc(F.length("entry")), "entry").collect()
     lexicon: dict[str, float] = {}
-    for r in best:  # a longer entry under one that is as sure adds nothing
-        if not any(r.entry[:k] + "*" in lexicon for k in STEMS if k < len(r.entry.rstrip("*"))):
+    beginnings: set[str] = set()  # of the entries so far
+    for r in best:  # of entries that overlap the surest stays, and of equal ones the longest beginning
+        word = r.entry.rstrip("*")
+        if word not in beginnings and not any(word[:k] + "*" in lexicon for k in STEMS):
+            beginnings.update(word[:k] for k in range(min(STEMS), len(word) + 1))
             lexicon[r.entry] = math.log((r.t + 0.5) / (n_toxic + 1)) - math.log((r.c + 0.5) / (n_clean + 1))
     if not lexicon:
         return flat
