@@ -16,7 +16,7 @@ from roadlens.llm.simhash import near_duplicates
 from roadlens.llm.substring import remove_repeated_passages
 from roadlens.llm.suffix import remove_repeated_bytes
 from roadlens.llm.topk import nearest_vectors
-from roadlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from roadlens.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
 from roadlens.sources.landed import read_table
 
 #: One document in five is held out of what a model learns.
@@ -62,8 +62,8 @@ def license_notices_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """Learned from the labelled documents outside the held-out fold."""
-    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("_toxic"))
-    return fit_toxicity(texts(spark, folder).where(fold() != 0).join(labels, "doc_id"), "_toxic")
+    known = texts(spark, folder).where(fold() != 0)
+    return fit_toxicity(labelled_sample(known, read_table(spark, folder, "labels")), "toxic")
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,6 +102,23 @@ def features(found: list[tuple[str, float]], text: str) -> tuple[float, float, f
     return 1.0, math.log1p(sum(w for _, w in found)), math.log1p(len(text) / 100)
 
 
+def _chosen(rows: DataFrame, sample_rows: int) -> DataFrame:
+    """(doc_id, toxic, _hash) of one document for each text and label, those with the lowest hashes of their ids."""
+    return rows.groupBy("_hash", "toxic").agg(F.min("doc_id").alias("doc_id")).orderBy(  # copies say nothing new
+        F.xxhash64("doc_id"), "toxic", "_hash").limit(sample_rows)
+
+
+def labelled_sample(df: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """At most ``sample_rows`` documents of ``df`` with ``toxic`` (0 or 1) from ``labels``, to fit a lexicon on.
+
+    They are chosen by ids and hashes, so that whole texts aren't shuffled to meet their labels.
+    """
+    rows = df.withColumn("_hash", F.xxhash64("text"))
+    keys = rows.select("doc_id", "_hash").join(labels.where("toxic IN (0, 1)").select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    return rows.drop("toxic").join(F.broadcast(checkpointed(_chosen(keys, sample_rows))), ["doc_id", "_hash"]).drop("_hash")
+
+
 def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...] = EXCEPTIONS,
                  sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn a lexicon, its exceptions and its curve from labelled documents (``toxic``: 0 or 1; others are left out).
@@ -110,11 +127,11 @@ def fit_toxicity(df: DataFrame, toxic: Column | str, exceptions: tuple[str, ...]
     empty, and every score is the share of toxic documents.
     """
     toxic = (F.col(toxic) if isinstance(toxic, str) else toxic).cast("int")
-    number = F.shiftleft(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), 1) + toxic  # the lowest bit is the label
-    rows = df.where(toxic.isin(0, 1)).select(number.alias("doc_id"), "text", F.xxhash64("text").alias("_hash"))
-    chosen = rows.groupBy("_hash", F.col("doc_id").bitwiseAND(1)).agg(  # copies say nothing new
-        F.min("doc_id").alias("doc_id")).select("doc_id", "_hash").orderBy(F.xxhash64("doc_id"), "_hash").limit(sample_rows)
-    sample = rows.join(F.broadcast(chosen), ["doc_id", "_hash"]).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    rows = df.where(toxic.isin(0, 1)).select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), toxic.alias("toxic"), "text", F.xxhash64("text").alias("_hash"))
+    sample = rows.join(F.broadcast(_chosen(rows, sample_rows)), ["doc_id", "toxic", "_hash"]).dropDuplicates(["doc_id", "toxic", "_hash"])
+    number = F.shiftleft("doc_id", 1) + F.col("toxic")  # the lowest bit is the label
+    sample = sample.select(number.alias("doc_id"), "text")
     sample = checkpointed(sample.repartition(sample.sparkSession.sparkContext.defaultParallelism))
     sizes = {r[0]: r[1] for r in sample.groupBy(F.col("doc_id").bitwiseAND(1)).count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)

@@ -17,7 +17,7 @@ from roadlens.llm.packing import VOCABULARY, fill, pack_documents
 from roadlens.llm.sharding import assign_shards, schedule
 from roadlens.llm.simhash import drop_near_duplicates, near_duplicates
 from roadlens.llm.topk import nearest_vectors
-from roadlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from roadlens.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
 
 DOCS = "doc_id long, text string"
 
@@ -113,6 +113,14 @@ def test_harmless_uses_of_toxic_words_are_learned(spark):
     assert all((x.score >= 0.5) == bool(x.toxic) for x in score_toxicity(df.where("doc_id >= 600"), model).collect())
 
 
+def test_labelled_sample(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (None, "c"), (5, "d"), (2**63 - 1, "e"), (6, "f")], DOCS)
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (3, 1), (4, 0), (None, 1), (5, None), (2**63 - 1, 1), (9, 1)], "doc_id long, toxic int")
+    got = sorted((x.doc_id, x.text or "", x.toxic) for x in labelled_sample(docs, labels).collect())
+    assert got == [(1, "a", 1), (3, "b", 0), (3, "b", 1), (4, "", 0), (2**63 - 1, "e", 1)]
+    assert labelled_sample(docs, labels, 2).count() == 2
+
+
 def test_matches_equal_a_search_for_each_entry(spark):
     r = random.Random(4)
     model = ToxicityModel({"vex": 1.0, "vexo": 2.0, "vex*": 0.5, "blor*": 1.5, "a": 0.1}, (0.0, 1.0, -1.0), ("vexo tin", "old blor"))
