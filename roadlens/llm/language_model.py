@@ -1,8 +1,8 @@
 """Log-likelihood of documents under a hidden Markov model of words.
 
 Latent states follow each other by learned odds, and each has its own odds for
-classes of words (by their first and last letters, so that rare words have a
-known class too). Within its class a word keeps its share of all training words:
+every frequent word and for classes of the other words (by their first and last
+letters, so that unknown words have a class too). Within its class a word keeps its share of all training words:
 
     P(word | state) = P(class | state) * P(word) / P(class)
 
@@ -33,9 +33,12 @@ STATES = 6
 CLASS_BITS = 12
 #: The class of what follows a document's last word.
 END = 1 << CLASS_BITS
-CLASSES = END + 1
+#: A word is a class of its own from this many training tokens on, if it is also at least one in so many of
+#: them all. So there are never more than ``OWN_SHARE`` such words.
+OWN_TOKENS = 100
+OWN_SHARE = 1 << 14
 ROUNDS = 4
-#: Tokens of a training sequence at most; longer documents train as several.
+#: Tokens that training takes one after another; the stretches of a document run side by side.
 STRETCH = 128
 #: Text whose distinct words one task counts, on average.
 PART_BYTES = 16 << 20
@@ -44,11 +47,15 @@ ENCODED = "block long, docs binary, sizes binary, words binary, ids binary"
 
 @dataclass
 class HiddenMarkovModel:
-    """``start`` and ``move``: odds of states; ``emit``: a state's odds for a class, over the class's share."""
+    """``start`` and ``move``: odds of states; ``emit``: a state's odds for a class, over the class's share.
+
+    ``own``: sorted ids of the words that are classes of their own, which come after all others.
+    """
 
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray  # by class and state
+    own: np.ndarray
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -80,7 +87,7 @@ def encode(docs: np.ndarray, texts: list[bytes]):
 def word_totals(blocks: DataFrame, parts: int) -> DataFrame:
     """(block, part, totals, shares): training counts of each block's words, in the order of their ids.
 
-    One row of each part, without a block, has the classes' sums instead.
+    One row of each part, without a block, has the classes' sums instead, and the part's frequent words.
     """
     def deal(batches):
         for batch in batches:
@@ -104,12 +111,14 @@ def word_totals(blocks: DataFrame, parts: int) -> DataFrame:
         known = sums > 0
         kinds = (ids[known] >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
         shares = np.stack([np.bincount(kinds, minlength=END), np.bincount(kinds, sums[known], END)])
-        part = table["part"][0].as_py()
+        part, none = table["part"][0].as_py(), [None] * len(own)
+        often = sums >= max(OWN_TOKENS, sums.sum() / OWN_SHARE)
         return pa.table({"block": [*table["block"].to_pylist(), None], "part": [part] * (len(own) + 1),
-                         "totals": [*totals, None], "shares": [*[None] * len(own), _squeeze(shares.astype(float))]})
+                         "totals": [*totals, None], "shares": [*none, _squeeze(shares.astype(float))],
+                         "often": [*none, np.stack([ids[often].view(np.int64), sums[often]]).tobytes()]})
 
     return blocks.mapInArrow(deal, "block long, part long, ids binary, counts binary").groupBy("part").applyInArrow(
-        total, "block long, part long, totals binary, shares binary")
+        total, "block long, part long, totals binary, shares binary, often binary")
 
 
 def class_sums(totals: DataFrame) -> np.ndarray:
@@ -129,17 +138,67 @@ def class_sums(totals: DataFrame) -> np.ndarray:
     return out
 
 
-def _kinds(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def frequent_words(totals: DataFrame, tokens: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ids of the words that are classes of their own, with their training tokens."""
+    def list_words(batches):
+        for batch in batches:
+            for x in batch.column("often").to_pylist():
+                ids, n = np.frombuffer(x, np.int64).reshape(2, -1)
+                yield pa.RecordBatch.from_pydict({"id": ids, "n": n})
+
+    found = totals.where("block IS NULL").select("often").mapInArrow(list_words, "id long, n long").where(
+        F.col("n") >= tokens / OWN_SHARE).collect()
+    ids = np.array([r["id"] for r in found], np.int64).view(np.uint64)
+    order = np.argsort(ids)
+    return ids[order], np.array([r["n"] for r in found], float)[order]
+
+
+def _kinds(row: dict, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Classes of the tokens of a block, each document's first token, and how many it has with its end."""
     ids, words = np.frombuffer(row["ids"], np.uint64), _expand(row["words"], np.int32)
     sizes = _expand(row["sizes"], np.int32).astype(np.int64)
-    kinds = (ids >> np.uint64(64 - CLASS_BITS)).astype(np.int64)[words]
-    return np.insert(kinds, np.cumsum(sizes), END), np.cumsum(sizes + 1) - sizes - 1, sizes + 1
+    kinds = (ids >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
+    if len(own):
+        place = np.minimum(np.searchsorted(own, ids), len(own) - 1)
+        kinds = np.where(own[place] == ids, END + 1 + place, kinds)
+    return np.insert(kinds[words], np.cumsum(sizes), END), np.cumsum(sizes + 1) - sizes - 1, sizes + 1
+
+
+def _across_cuts(model: HiddenMarkovModel, emit: np.ndarray, inner: np.ndarray, cut: np.ndarray):
+    """For each stretch, the odds of the state before it and what the text after it makes of its last state.
+
+    ``inner`` numbers a document's stretches, and ``cut`` tells which are of a document with several.
+    The product of a stretch's steps takes any odds from one end of it to the other.
+    """
+    before, after = np.zeros((len(inner), STATES)), np.ones((len(inner), STATES))
+    cut = np.flatnonzero(cut)
+    if not len(cut):
+        return before, after
+    number = inner[cut]
+    through = np.where(number[:, None, None] == 0, np.eye(STATES), model.move) * emit[0][cut][:, None]
+    for t in range(1, len(emit)):
+        through = (through.reshape(-1, STATES) @ model.move).reshape(through.shape) * emit[t][cut][:, None]
+        if t % 16 == 0:
+            through /= through.sum(axis=(1, 2), keepdims=True)
+    through /= through.sum(axis=(1, 2), keepdims=True)
+    turns = np.split(np.argsort(number, kind="stable"), np.cumsum(np.bincount(number))[:-1])
+    reached = np.tile(model.start, (len(cut), 1))
+    for turn, at in enumerate(turns):
+        if turn:
+            before[cut[at]] = reached[at - 1]
+            reached[at] = reached[at - 1]
+        ahead = np.einsum("ns,nst->nt", reached[at], through[at])
+        reached[at] = ahead / ahead.sum(axis=1, keepdims=True)
+    for at in turns[:0:-1]:
+        back = np.einsum("nst,nt->ns", through[at], after[cut[at]])
+        after[cut[at] - 1] = back / back.sum(axis=1, keepdims=True)
+    return before, after
 
 
 def expected_counts(model: HiddenMarkovModel, row: dict) -> np.ndarray:
-    """Baum-Welch: expected starts, moves and emissions of a block, all its stretches side by side."""
-    kinds, firsts, sizes = _kinds(row)
+    """Baum-Welch: expected starts, moves and emissions of a block's whole documents."""
+    classes = len(model.emit)
+    kinds, firsts, sizes = _kinds(row, model.own)
     pieces = -(-sizes // STRETCH)
     inner = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     begin = np.repeat(firsts, pieces) + inner * STRETCH
@@ -147,33 +206,34 @@ def expected_counts(model: HiddenMarkovModel, row: dict) -> np.ndarray:
     steps = np.arange(length.max())
     real = steps[:, None] < length
     # After its end a stretch emits what every state is as likely to emit, which changes nothing.
-    kinds = np.where(real, kinds[np.minimum(begin + steps[:, None], len(kinds) - 1)], CLASSES)
+    kinds = np.where(real, kinds[np.minimum(begin + steps[:, None], len(kinds) - 1)], classes)
     emit = np.vstack([model.emit, np.ones(STATES)])[kinds]
+    before, after = _across_cuts(model, emit, inner, np.repeat(pieces > 1, pieces))
     ahead, scale = np.empty_like(emit), np.empty(kinds.shape)
-    now = model.start * emit[0]
+    now = np.where(inner[:, None] == 0, model.start, before @ model.move) * emit[0]
     for t in steps:
         if t:
             now = (ahead[t - 1] @ model.move) * emit[t]
         scale[t] = now.sum(axis=1)
         ahead[t] = now / scale[t][:, None]
-    back, moves = np.ones_like(now), np.zeros((STATES, STATES))
+    back, moves = after / (ahead[-1] * after).sum(axis=1, keepdims=True), np.zeros((STATES, STATES))
     for t in steps[::-1]:
         later = emit[t] * back / scale[t][:, None]
         ahead[t] *= back
-        if t:
-            moves += (ahead[t - 1] * real[t][:, None]).T @ later
-            back = later @ model.move.T
+        moves += ((ahead[t - 1] * real[t][:, None]) if t else before).T @ later
+        back = later @ model.move.T
     starts = ahead[0][inner == 0].sum(axis=0)
-    weights = [np.bincount(kinds.ravel(), ahead[:, :, s].ravel(), CLASSES + 1)[:CLASSES] for s in range(STATES)]
+    weights = [np.bincount(kinds.ravel(), ahead[:, :, s].ravel(), classes + 1)[:classes] for s in range(STATES)]
     return np.concatenate([starts, (moves * model.move).ravel(), np.concatenate(weights)])
 
 
-def train(blocks: DataFrame, share: np.ndarray, rounds: int = ROUNDS) -> HiddenMarkovModel:
-    """Fit the states by Baum-Welch on all blocks. ``share``: P(class) by class."""
-    noise = np.random.default_rng(1).uniform(0.5, 1.5, (CLASSES, STATES))
+def train(blocks: DataFrame, share: np.ndarray, own: np.ndarray, rounds: int = ROUNDS) -> HiddenMarkovModel:
+    """Fit the states by Baum-Welch on all blocks. ``share``: P(class) by class; ``own``: words with their own."""
+    classes = len(share)
+    noise = np.random.default_rng(1).uniform(0.5, 1.5, (classes, STATES))
     smooth = share / share.sum()
     model = HiddenMarkovModel(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES),
-                              smooth[:, None] * noise / (smooth @ noise) / share[:, None])
+                              smooth[:, None] * noise / (smooth @ noise) / share[:, None], own)
     for _ in range(rounds):
         shared = blocks.sparkSession.sparkContext.broadcast(model)
 
@@ -187,14 +247,14 @@ def train(blocks: DataFrame, share: np.ndarray, rounds: int = ROUNDS) -> HiddenM
                 used = np.flatnonzero(found)
                 yield pa.RecordBatch.from_pydict({"cell": used, "n": found[used]})
 
-        sums = np.zeros(STATES * (1 + STATES + CLASSES))
+        sums = np.zeros(STATES * (1 + STATES + classes))
         for cell, n in blocks.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n")).collect():
             sums[cell] = n
         shared.unpersist()
         start, move, emit = np.split(sums, [STATES, STATES * (1 + STATES)])
-        move, emit = move.reshape(STATES, STATES) + 0.1, emit.reshape(STATES, CLASSES).T + smooth[:, None]
+        move, emit = move.reshape(STATES, STATES) + 0.1, emit.reshape(STATES, classes).T + smooth[:, None]
         model = HiddenMarkovModel((start + 0.1) / (start + 0.1).sum(), move / move.sum(axis=1, keepdims=True),
-                                  emit / emit.sum(axis=0) / share[:, None])
+                                  emit / emit.sum(axis=0) / share[:, None], own)
     return model
 
 
@@ -203,7 +263,7 @@ def log_odds(model: HiddenMarkovModel, row: dict) -> np.ndarray:
 
     All documents of a block take the scaled forward recursion together, the longest first.
     """
-    kinds, firsts, sizes = _kinds(row)
+    kinds, firsts, sizes = _kinds(row, model.own)
     order = np.argsort(-sizes, kind="stable")
     firsts, ends = firsts[order], np.searchsorted(-sizes[order], -np.arange(sizes.max()))
     out = np.zeros(len(sizes))
@@ -235,8 +295,9 @@ def score_texts(df: DataFrame, learn: str, rounds: int = ROUNDS) -> DataFrame:
     ends = training.agg(F.sum(F.octet_length("docs") / 8)).first()[0] or 0
     n, distinct = int(tokens.sum() + ends), int(words.sum() + (ends > 0))
     weight = n + 0.5 * (distinct + 1)
-    share = np.append(tokens + 0.5 * words + 0.5, ends + 0.5) / weight
-    model = train(training, share, rounds) if n else None
+    own, often = frequent_words(totals, tokens.sum())
+    rest = tokens + 0.5 * words + 0.5 - np.bincount((own >> np.uint64(64 - CLASS_BITS)).astype(np.int64), often + 0.5, END)
+    model = train(training, np.concatenate([rest, [ends + 0.5], often + 0.5]) / weight, own, rounds) if n else None
     shared = df.sparkSession.sparkContext.broadcast(model)
     by_block = totals.where("block IS NOT NULL").groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("found"))

@@ -4,9 +4,13 @@ import math
 import random
 from collections import Counter
 
+from itertools import product
+
 import numpy as np
+import pytest
 
-from roadlens.llm.language_model import CLASSES, END, STATES, HiddenMarkovModel, log_odds, score_texts
+from roadlens.llm import language_model
+from roadlens.llm.language_model import END, STATES, HiddenMarkovModel, _squeeze, expected_counts, log_odds, score_texts
 
 
 def tokens(text):
@@ -35,23 +39,46 @@ def test_scores(spark):
     assert score_texts(df.where("false"), "true").collect() == []
 
 
-def test_forward_recursion_sums_over_all_paths():
-    from itertools import product
-
-    from roadlens.llm.language_model import _squeeze
-
+@pytest.fixture
+def block():
+    """Made-up odds, a block of three documents, and the classes that each of them holds."""
     r = np.random.default_rng(2)
     odds = lambda *shape: (x := r.random(shape)) / x.sum(axis=-1, keepdims=True)
-    model = HiddenMarkovModel(odds(STATES), odds(STATES, STATES), r.random((CLASSES, STATES)))
     ids = np.sort(r.integers(0, 1 << 62, 9).astype(np.uint64))
-    words, sizes = np.array([3, 1, 4, 8, 2], np.int32), np.array([3, 0, 2], np.int32)
-    got = log_odds(model, {"ids": ids.tobytes(), "words": _squeeze(words), "sizes": _squeeze(sizes)})
-    kinds = (ids >> np.uint64(64 - 12)).astype(int)[words].tolist()
-    for value, own in zip(got, ([*kinds[:3], END], [END], [*kinds[3:], END])):
-        total = 0
-        for path in product(range(STATES), repeat=len(own)):
-            p = model.start[path[0]] * model.emit[own[0], path[0]]
-            for a, b, k in zip(path, path[1:], own[1:]):
-                p *= model.move[a, b] * model.emit[k, b]
-            total += p
-        assert math.isclose(value, math.log10(total), rel_tol=1e-9)
+    own = ids[[1, 4]]  # these two words are classes of their own
+    model = HiddenMarkovModel(odds(STATES), odds(STATES, STATES), r.random((END + 3, STATES)), own)
+    words, sizes = np.array([3, 1, 4, 8, 2, 2], np.int32), np.array([4, 0, 2], np.int32)
+    kinds = (ids >> np.uint64(64 - 12)).astype(int)
+    kinds[[1, 4]] = END + 1, END + 2
+    kinds = kinds[words].tolist()
+    row = {"ids": ids.tobytes(), "words": _squeeze(words), "sizes": _squeeze(sizes)}
+    return model, row, ([*kinds[:4], END], [END], [*kinds[4:], END])
+
+
+def paths(model, kinds):
+    """Every path of states through a document, with its odds."""
+    for path in product(range(STATES), repeat=len(kinds)):
+        p = model.start[path[0]] * model.emit[kinds[0], path[0]]
+        for a, b, k in zip(path, path[1:], kinds[1:]):
+            p *= model.move[a, b] * model.emit[k, b]
+        yield path, p
+
+
+def test_forward_recursion_sums_over_all_paths(block):
+    model, row, docs = block
+    for value, kinds in zip(log_odds(model, row), docs):
+        assert math.isclose(value, math.log10(sum(p for _, p in paths(model, kinds))), rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 3, 128])
+def test_expected_counts_are_those_of_whole_documents(block, monkeypatch, stretch):
+    monkeypatch.setattr(language_model, "STRETCH", stretch)
+    model, row, docs = block
+    starts, moves, emissions = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, len(model.emit)))
+    for kinds in docs:
+        total = sum(p for _, p in paths(model, kinds))
+        for path, p in paths(model, kinds):
+            starts[path[0]] += p / total
+            np.add.at(moves, (path[:-1], path[1:]), p / total)
+            np.add.at(emissions, (path, kinds), p / total)
+    assert np.allclose(expected_counts(model, row), np.concatenate([starts, moves.ravel(), emissions.ravel()]))
