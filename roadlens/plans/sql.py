@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.plans.store import Model
 
 
-def run_sql(spark: SparkSession, m: Model, text: str, **params: Any) -> DataFrame:
+def run_sql(spark: SparkSession, m: Model, text: str, /, **params: Any) -> DataFrame:
     """Run a caller's SQL over the model tables, registered as views.
 
     Parameters are bound by name (``:name`` in the text), never pasted into

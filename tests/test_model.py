@@ -4,10 +4,11 @@ import datetime as dt
 
 import pytest
 
-from roadlens.operators import geo, reports
+from roadlens.operators import geo, profile, reports
 from roadlens.operators.clean import clean_staging, vanished_accidents
 from roadlens.operators.model import build_tables
 from roadlens.operators.quality import check_constraints, find_orphans
+from roadlens.plans.sql import run_sql
 from roadlens.plans.store import Model
 from tests.fixtures import edge_frame, edge_rows
 
@@ -119,3 +120,24 @@ def test_tied_causes_go_to_the_first_text(spark):
     lines = [_line(causa_acidente="Zebra na pista"), _line(causa_acidente="Animais na pista")]
     m = Model(build_tables(clean_staging(edge_frame(spark, lines))))
     assert rows(reports.top_cause_per_state(m)) == [("MG", "Animais na pista", 1)]
+
+
+def test_pickers(model):
+    assert sorted(rows(reports.distinct_states(model))) == [("MG",), ("SP",)]
+    assert sorted(rows(reports.distinct_highways(model))) == [("116",), ("381",)]
+    assert rows(reports.distinct_classifications(model)) == [("Fatal",)]
+    assert sorted(rows(reports.distinct_physical_states(model))) == [("Ileso",), ("Óbito",)]
+
+
+def test_inspection(spark, model):
+    assert {r.table_name for r in profile.list_tables(spark, model).collect()} == set(model.tables)
+    shapes = {r.table_name: (r.n_rows, r.n_columns) for r in profile.table_shape(spark, model).collect()}
+    assert shapes["Causa"] == (2, 2) and shapes["Municipio"] == (2, 3) and len(shapes) == 12
+    columns = [tuple(r) for r in profile.table_columns(spark, model).collect() if r.table_name == "Municipio"]
+    assert [(i, c) for _, i, c in columns] == list(enumerate(model["Municipio"].columns))
+
+
+def test_sql_takes_parameters_as_values(spark, model):
+    query = "SELECT ID FROM Acidente WHERE Data > :after OR Classificacao = :text ORDER BY ID"
+    found = run_sql(spark, model, query, after=dt.date(2024, 3, 1), text="' OR 1 = 1 --")
+    assert rows(found) == [(2,)]
