@@ -95,7 +95,9 @@ def mapped(df: DataFrame, f: Callable, schema: str, size: int = BLOCK_BYTES) ->
     def run(batches):
         for docs, texts in doc_blocks(batches, size):
             for out in f(docs, texts):
-                yield pa.RecordBatch.from_pydict(out)
+                rows = pa.RecordBatch.from_pydict(out)
+                if rows.num_rows:  # empty lists have no type, and all batches of a task need the same
+                    yield rows
     return keyed_text(df).mapInArrow(run, schema)
 
 

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from roadlens.llm.blocks import mapped
 from roadlens.llm.contamination import drop_contaminated, find_test_items
 from roadlens.llm.licenses import find_licenses
 from roadlens.llm.packing import VOCABULARY, fill, pack_documents
@@ -113,6 +114,16 @@ def test_harmless_uses_of_toxic_words_are_learned(spark):
     assert all((x.score >= 0.5) == bool(x.toxic) for x in score_toxicity(df.where("doc_id >= 600"), model).collect())
 
 
+def test_blocks_without_results_among_others(spark):
+    df = spark.createDataFrame([(1, ""), (2, "word"), (3, "")], DOCS).coalesce(1)
+
+    def words(docs, texts):
+        found = [w.decode() for t in texts for w in t.split()]
+        yield {"word": found, "n": [1] * len(found)}
+
+    assert mapped(df, words, "word string, n long", size=1).collect() == [("word", 1)]
+
+
 def test_labelled_sample(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (None, "c"), (5, "d"), (2**63 - 1, "e"), (6, "f")], DOCS)
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (3, 1), (4, 0), (None, 1), (5, None), (2**63 - 1, 1), (9, 1)], "doc_id long, toxic int")
