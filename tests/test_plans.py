@@ -7,6 +7,7 @@ import pytest
 from roadlens.operators import geo, reports
 from roadlens.operators.clean import clean_staging
 from roadlens.operators.model import build_tables
+from roadlens.plans import jobs
 from roadlens.plans.build import load_or_build
 from roadlens.sources.landed import read_landed
 
@@ -86,3 +87,11 @@ def test_no_unpartitioned_windows(model):
         text = plan(df)
         # A window whose specification starts with an ordering has no partition keys.
         assert not re.search(r"windowspecdefinition\([^,()]*(ASC|DESC)", text), name
+
+
+@pytest.mark.parametrize("job", [jobs.check_constraints_job, jobs.find_orphans_job])
+def test_checks_of_unbuilt_tables_clean_the_lines_once(spark, data_dir, tmp_path, job):
+    read_landed(spark, f"{data_dir}/sf0.001").write.parquet(str(tmp_path / "crash_records.parquet"))
+    report = job(spark, str(tmp_path))
+    assert "FileScan" not in plan(report)  # it is worked out, and doesn't clean the lines for each table
+    assert report.count() > 10
