@@ -17,9 +17,8 @@ it without comparing all pairs of accidents:
    Python pass per partition with vectorized NumPy distances. Cells of many
    points are tested block by block, in different tasks. Two blocks yield a
    single row, never a row per point pair.
-4. Connected components of the cell graph are found with min-label
-   propagation plus pointer jumping, each round written to the shared folder
-   to cut the lineage; it stops when no label changes.
+4. Connected components of the cell graph are found in rounds that halve the
+   length of chains, each written to the shared folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -44,6 +43,9 @@ MIN_CLUSTER = 5
 CELL_SHARE = 1 / math.sqrt(2) * 0.999
 # Points per block in the pairwise distance test of two cells.
 BLOCK = 2048
+# Distances worked out in one go, and those of a pair that is tested along with others.
+AT_ONCE = 1 << 18
+SMALL_PAIR = 2048
 # What is tested together: two cells and a block of points of each.
 PAIR = ["a", "b", "block_a", "block_b"]
 ROW_OFFSET = 1 << 21
@@ -92,32 +94,38 @@ def _neighbour_cells(cells: DataFrame, link_m: float) -> DataFrame:
     return pairs.join(present, "b", "left_semi").distinct()
 
 
-def _pair_linked(a: pd.DataFrame, b: pd.DataFrame, link_m: float) -> bool:
-    """Whether any point of ``a`` lies within ``link_m`` of any point of ``b``."""
-    la, oa = np.radians(a["lat"].to_numpy()), np.radians(a["lon"].to_numpy())
-    lb, ob = np.radians(b["lat"].to_numpy()), np.radians(b["lon"].to_numpy())
+def _near(lat: np.ndarray, lon: np.ndarray, i, j, link_m: float) -> np.ndarray:
+    """Whether points ``i`` and ``j``, given in radians, lie within ``link_m`` of each other."""
     # Haversine: d <= L  <=>  hav(d/R) <= hav(L/R).
-    limit = math.sin(link_m / EARTH_RADIUS_M / 2) ** 2
-    for i in range(0, len(la), BLOCK):
-        p1, l1 = la[i:i + BLOCK, None], oa[i:i + BLOCK, None]
-        c1 = np.cos(p1)
-        for j in range(0, len(lb), BLOCK):
-            p2, l2 = lb[None, j:j + BLOCK], ob[None, j:j + BLOCK]
-            h = np.sin((p2 - p1) / 2) ** 2 + c1 * np.cos(p2) * np.sin((l2 - l1) / 2) ** 2
-            if (h <= limit).any():
-                return True
-    return False
+    h = np.sin((lat[j] - lat[i]) / 2) ** 2 + np.cos(lat[i]) * np.cos(lat[j]) * np.sin((lon[j] - lon[i]) / 2) ** 2
+    return h <= math.sin(link_m / EARTH_RADIUS_M / 2) ** 2
 
 
 def _test_pairs(rows: pd.DataFrame, link_m: float) -> pd.DataFrame:
-    out_a, out_b, out_l = [], [], []
-    for (a, b, _, _), grp in rows.groupby(PAIR, sort=False):
-        side = grp["side"].to_numpy()
-        out_a.append(a)
-        out_b.append(b)
-        out_l.append(_pair_linked(grp[side == 0], grp[side == 1], link_m))
-    return pd.DataFrame({"a": pd.Series(out_a, dtype="int64"), "b": pd.Series(out_b, dtype="int64"),
-                         "linked": pd.Series(out_l, dtype="bool")})
+    """Whether any points of the two sides of each pair are linked; rows are sorted by pair and side.
+
+    The distances of many small pairs are worked out together, as a pair alone costs more than its distances.
+    """
+    lat, lon = np.radians(rows["lat"].to_numpy()), np.radians(rows["lon"].to_numpy())
+    keys = rows[PAIR].to_numpy()
+    first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+    end = np.r_[first[1:], len(rows)]
+    second = end - np.add.reduceat(rows["side"].to_numpy().astype(np.int64), first)
+    n_b = end - second
+    distances = (second - first) * n_b
+    linked = np.zeros(len(first), bool)
+    small = np.flatnonzero((distances > 0) & (distances <= SMALL_PAIR))
+    for pairs in np.split(small, np.flatnonzero(np.diff(np.cumsum(distances[small]) // AT_ONCE)) + 1):
+        pair = np.repeat(pairs, distances[pairs])
+        k = np.arange(len(pair)) - np.repeat(np.cumsum(distances[pairs]) - distances[pairs], distances[pairs])
+        near = _near(lat, lon, first[pair] + k // n_b[pair], second[pair] + k % n_b[pair], link_m)
+        linked[pair[near]] = True
+    for p in np.flatnonzero(distances > SMALL_PAIR):
+        step = max(1, AT_ONCE // n_b[p])
+        linked[p] = any(_near(lat, lon, np.arange(i, min(i + step, second[p]))[:, None],
+                              np.arange(second[p], end[p])[None, :], link_m).any()
+                        for i in range(first[p], second[p], step))
+    return pd.DataFrame({"a": keys[first, 0], "b": keys[first, 1], "linked": linked})
 
 
 def _linked_pairs(batches, link_m: float):
@@ -141,33 +149,30 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                          scratch: str) -> DataFrame:
     """Component label (smallest node id) of every node of an undirected graph.
 
-    Each round a node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label; rounds repeat until no
-    label changes. Every round is written below ``scratch``.
+    Links point from a node to a smaller one. In each round every node passes its smallest neighbour
+    on, first to its larger and then to its smaller neighbours. This about halves the length of chains,
+    until every node is linked to the smallest of its component alone. Every round is written below
+    ``scratch``.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    path = f"{scratch}/round-0"
-    labels.write.parquet(path)
-    labels = spark.read.parquet(path)
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     rounds = 0
     while True:
-        rounds += 1
-        heard = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("l")), "b") \
-            .select(F.col("a").alias("node"), "l")
-        best = labels.select("node", F.col("label").alias("l")).unionByName(heard) \
-            .groupBy("node").agg(F.min("l").alias("label"))
-        jumped = best.alias("x").join(
-            best.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce("ll", F.col("label"))).alias("label"))
         path = f"{scratch}/round-{rounds}"
-        jumped.write.parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
+        links.write.parquet(path)
+        links = spark.read.parquet(path)
+        up = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        ends = links.select("a", F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+            up.select("a", F.lit(0).alias("down"), F.lit(1).alias("up"))).groupBy("a").agg(
+            F.sum("down").alias("down"), F.max("up").alias("up"))
+        if ends.where("down > 1 OR down = 1 AND up = 1").isEmpty():
+            return nodes.join(links.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left").select(
+                "node", F.coalesce("label", "node").alias("label"))
+        rounds += 1
+        least = links.unionByName(up).groupBy("a").agg(F.min("b").alias("least"))
+        larger = up.join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        links = larger.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
+            least.select("a", F.col("least").alias("b"))).distinct()
 
 
 def hotspot_clusters(spark: SparkSession, m: Model, link_m: float = LINK_M,

@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
+import pandas as pd
 
-from roadlens.operators.clusters import LINK_M, hotspot_clusters
+from roadlens.operators.clusters import LINK_M, _test_pairs, connected_components, hotspot_clusters
 from roadlens.plans.store import Model
 from roadlens.schema import TABLES
 
@@ -107,3 +108,33 @@ def test_other_link_distance(spark):
     lon = np.array([r[2] for r in rows])
     got = clusters_of(hotspot_clusters(spark, accident_model(spark, rows), link_m=350.0))
     assert got == brute_force(ids, lat, lon, link=350.0) == {frozenset(range(6))}
+
+
+def test_long_chains_take_few_rounds(spark, tmp_path):
+    # A chain of 800 nodes whose ids are in no order along it, a pair and a lone node.
+    chain = [int(x) for x in np.random.default_rng(7).permutation(800)]
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), (901, 900)], "a long, b long")
+    nodes = spark.createDataFrame([(n,) for n in [*range(800), 900, 901, 950]], "node long")
+    labels = dict(map(tuple, connected_components(spark, nodes, edges, str(tmp_path)).collect()))
+    assert labels == dict.fromkeys(range(800), 0) | {900: 900, 901: 900, 950: 950}
+    assert len(list(tmp_path.glob("round-*"))) <= 12
+
+
+def test_pairs_of_all_sizes_are_tested_alike():
+    rng = np.random.default_rng(11)
+    parts, expected = [], []
+    for pair in range(400):
+        sizes = (700, 600) if pair % 100 == 7 else rng.integers(1, 9, 2)
+        apart = 300.0 if pair % 2 else 150.0
+        sides = [pd.DataFrame({"a": pair, "b": pair + 1, "block_a": 0, "block_b": 0, "side": side,
+                               "lat": -15.0 + rng.uniform(0, 4e-4, n),
+                               "lon": -45.0 + np.degrees(side * apart / R) + rng.uniform(0, 4e-4, n)})
+                 for side, n in enumerate(sizes)]
+        points = [np.radians(s[["lat", "lon"]].to_numpy()) for s in sides]
+        (p1, l1), (p2, l2) = points[0].T[:, :, None], points[1].T[:, None, :]
+        h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((l2 - l1) / 2) ** 2
+        expected.append(bool((h <= math.sin(LINK_M / R / 2) ** 2).any()))
+        parts += sides
+    got = _test_pairs(pd.concat(parts, ignore_index=True), LINK_M)
+    assert got["a"].tolist() == list(range(400)) and got["linked"].tolist() == expected
+    assert {True, False} == set(expected)
