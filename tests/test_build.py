@@ -6,7 +6,7 @@ from roadlens.operators.clean import clean_staging
 from roadlens.operators.model import build_tables
 from roadlens.plans.build import build_model, load_or_build
 from roadlens.plans.store import ModelStore, ModelValidationError
-from roadlens.session import list_dirs, path_exists, work_path
+from roadlens.session import METHOD_LIMIT, list_dirs, path_exists, work_path
 from roadlens.sources.landed import read_landed
 from tests.fixtures import edge_frame, edge_rows
 
@@ -112,3 +112,22 @@ def test_bad_id_or_date_fails_the_load(spark):
 def test_scientific_id_is_accepted(spark):
     got = clean_staging(edge_frame(spark, [_with({"id": "1e+05"})])).first()
     assert got.id == 100000
+
+
+def test_lines_are_cleaned_in_compiled_methods(spark, tmp_path):
+    before, seen = spark.conf.get(METHOD_LIMIT), []
+
+    class Stopped(Exception):
+        pass
+
+    class Lines:
+        """Staging rows whose write notes the session's setting and stops."""
+
+        @property
+        def write(self):
+            seen.append(spark.conf.get(METHOD_LIMIT))
+            raise Stopped
+
+    with pytest.raises(Stopped):
+        ModelStore(spark, str(tmp_path)).build(Lines(), None)
+    assert seen == ["8000"] and spark.conf.get(METHOD_LIMIT) == before
