@@ -20,6 +20,9 @@ MAX_BITS = 4
 BITS = 64
 #: Seed of XXH64, the one that Spark's own function has.
 SEED = 42
+#: Bytes of text, and shingles, that a task works on at a time.
+TEXT_BYTES = 1 << 20
+PIECE = 1 << 14
 #: Blocks that fingerprints must agree in before the trie compares them. Larger makes smaller groups
 #: and more of them.
 SHARED_BLOCKS = 2
@@ -27,30 +30,39 @@ SHARED_BLOCKS = 2
 FRONTIER = 1 << 18
 
 
+def text_fingerprints(texts: list[bytes], shingle: int = SHINGLE) -> np.ndarray:
+    """Each bit is the majority of the hashes of a text's shingles; no words make zero.
+
+    A shingle's bits take much more room than its text, so that only ``PIECE`` shingles are spread out at a time.
+    """
+    words = Words([b" ".join(t.lower().split()) for t in texts])
+    first = np.arange(len(words))
+    last = np.minimum(first + shingle, (words.firsts + words.counts)[words.text_of]) - 1
+    whole = (last - first == shingle - 1) | (first == words.firsts[words.text_of])
+    first, last, own = first[whole], last[whole], words.text_of[whole]
+    ones = np.zeros((len(texts), BITS), np.int64)
+    for k in range(0, len(first), PIECE):
+        piece = slice(k, k + PIECE)
+        spans = zip(words.starts[first[piece]].tolist(), words.ends[last[piece]].tolist())
+        hashes = np.fromiter((xxhash.xxh64_intdigest(words.data[a:b], SEED) for a, b in spans), np.uint64)
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS)
+        here, at = np.unique(own[piece], return_index=True)
+        ones[here] += np.add.reduceat(bits, at, axis=0, dtype=np.int32)
+    most = ones * 2 > np.bincount(own, minlength=len(texts))[:, None]
+    return np.packbits(most, axis=1, bitorder="little").view(np.int64)[:, 0]
+
+
 def fingerprints(df: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc, digest, fingerprint): each bit is the majority of the shingles' hashes; no words make zero.
+    """(doc, digest, fingerprint) of documents, by ``text_fingerprints``.
 
     Words are runs of anything but ASCII white space, without regard to the case of A-Z. A text of
     fewer words than a shingle is one shingle. ``digest`` is that of the text as ``text_digest`` has it.
     """
     def sketch(docs, texts):
-        words = Words([b" ".join(t.lower().split()) for t in texts])
-        first = np.arange(len(words))
-        last = np.minimum(first + shingle, (words.firsts + words.counts)[words.text_of]) - 1
-        whole = (last - first == shingle - 1) | (first == words.firsts[words.text_of])
-        begins, ends = words.starts[first[whole]].tolist(), words.ends[last[whole]].tolist()
-        digest = xxhash.xxh64_intdigest
-        hashes = np.fromiter((digest(words.data[a:b], SEED) for a, b in zip(begins, ends)), np.uint64, len(begins))
-        out = np.zeros(len(texts), np.int64)
-        if len(hashes):
-            own, at, times = np.unique(words.text_of[whole], return_index=True, return_counts=True)
-            bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS)
-            most = np.add.reduceat(bits, at, axis=0, dtype=np.int32) * 2 > times[:, None]
-            out[own] = np.packbits(most, axis=1, bitorder="little").view(np.int64)[:, 0]
-        whole_texts = np.fromiter((digest(t, SEED) for t in texts), np.uint64, len(texts)).view(np.int64)
-        yield {"doc": docs, "digest": whole_texts, "fingerprint": out}
-
-    return mapped(df, sketch, "doc long, digest long, fingerprint long")
+        digests = np.fromiter((xxhash.xxh64_intdigest(t, SEED) for t in texts), np.uint64, len(texts)).view(np.int64)
+        yield {"doc": docs, "digest": digests, "fingerprint": text_fingerprints(texts, shingle)}
+
+    return mapped(df, sketch, "doc long, digest long, fingerprint long", TEXT_BYTES)
 
 
 class Forest:

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import pytest
@@ -11,12 +12,12 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadlens.llm.blocks import mapped
+from roadlens.llm.blocks import Words, mapped
 from roadlens.llm.contamination import drop_contaminated, find_test_items
 from roadlens.llm.licenses import find_licenses
 from roadlens.llm.packing import VOCABULARY, fill, pack_documents
 from roadlens.llm.sharding import assign_shards, schedule
-from roadlens.llm.simhash import drop_near_duplicates, near_duplicates
+from roadlens.llm.simhash import drop_near_duplicates, near_duplicates, text_fingerprints
 from roadlens.llm.topk import nearest_vectors
 from roadlens.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
 
@@ -243,6 +244,22 @@ def test_near_duplicates(spark):
     assert near_duplicates(df.where("false")).collect() == []
 
 
+def test_fingerprints_take_little_more_memory_than_the_words():
+    rng = random.Random(3)
+    text = " ".join(rng.choice("abcdefgh") for _ in range(300_000))  # made up for the test
+
+    def most_memory(f) -> int:
+        tracemalloc.start()
+        f()
+        try:
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert most_memory(lambda: text_fingerprints([text.encode()])) < 2 * most_memory(lambda: Words([text.encode()]))
+    assert text_fingerprints([b"", text.encode(), b"a b"]).view("uint64").tolist() == [sketch(t) for t in ("", text, "a b")]
+
+
 def test_near_duplicates_without_an_id_or_with_a_shared_one(spark):
     texts = [" ".join(f"{name}{k}" for k in range(40)) for name in ("sand", "reef", "gull", "foam", "kelp")]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (5, texts[1]), (6, texts[3]), (6, texts[4]),
