@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.clean import clean_staging
 from roadlens.operators.model import LINES
+from roadlens.plans.build import clean_parts
 from roadlens.plans.store import Model, ModelStore
 
 
@@ -27,5 +28,5 @@ def extend_model(spark: SparkSession, lines: DataFrame, root: str, load: str) ->
         return store.load(done)
     newest = store.latest()
     if newest is None:
-        return store.build(clean_staging(lines), name)
+        return store.build(clean_parts(lines), name)
     return store.update(store.load(newest), clean_staging(lines).withColumn(LINES, F.lit(1)), name)

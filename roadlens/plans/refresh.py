@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadlens.operators.clean import clean_staging
 from roadlens.operators.model import LINES
 from roadlens.operators.revisions import accident_key, apply_revisions, latest_revisions, winning_rows
-from roadlens.plans.build import default_model_root, fingerprint_of, load_or_build
+from roadlens.plans.build import clean_parts, default_model_root, fingerprint_of, load_or_build
 from roadlens.plans.store import ModelStore, ModelValidationError
 
 
@@ -40,7 +40,7 @@ def refresh_model_with_revisions(spark: SparkSession, landed: DataFrame, revisio
         try:
             previous = load_or_build(spark, landed, root, fingerprint_of(spark, landed))
         except ModelValidationError:  # the revisions may mend it
-            model = store.build(clean_staging(apply_revisions(landed, revisions)), target)
+            model = store.build(clean_parts(apply_revisions(landed, revisions)), target)
         else:
             model = store.update(previous, revision_changes(landed, revisions), target)
     model.register_views(spark)

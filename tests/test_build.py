@@ -1,13 +1,15 @@
 """The load job: completion marker, reuse, validation failures, refresh."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.operators.clean import clean_staging
-from roadlens.operators.model import build_tables
-from roadlens.plans.build import build_model, load_or_build
+from roadlens.operators.model import LINES, build_tables
+from roadlens.plans.build import build_model, clean_parts, load_or_build
 from roadlens.plans.store import ModelStore, ModelValidationError
 from roadlens.session import METHOD_LIMIT, list_dirs, path_exists, work_path
 from roadlens.sources.landed import read_landed
+from tests.conftest import same_rows
 from tests.fixtures import edge_frame, edge_rows
 
 
@@ -131,3 +133,14 @@ def test_lines_are_cleaned_in_compiled_methods(spark, tmp_path):
     with pytest.raises(Stopped):
         ModelStore(spark, str(tmp_path)).build(Lines(), None)
     assert seen == ["8000"] and spark.conf.get(METHOD_LIMIT) == before
+
+
+def test_repeated_values_of_an_accident_are_cleaned_once(spark):
+    # Made-up lines: one accident with 40 people, its town padded in half of them, and a line without a role.
+    lines = [_with({"pesid": str(i), "municipio": "BETIM" if i % 2 else " BETIM "}) for i in range(40)]
+    raw = edge_frame(spark, edge_rows() + lines + [_with({"id": "junk", "tipo_envolvido": "NA"})])
+    parts = clean_parts(raw)
+    assert parts["accidents"].where("id = 1").count() == 2 and parts["people"].where("id = 1").count() == 41
+    once, each = build_tables(parts), build_tables(clean_staging(raw).withColumn(LINES, F.lit(1)))
+    for name in once:
+        assert same_rows(once[name].collect(), each[name].collect()), name
