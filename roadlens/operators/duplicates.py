@@ -80,6 +80,19 @@ def match_chances(candidates: Counter, others: Counter, turns: int = 100) -> dic
     return chances
 
 
+def _close(rows: DataFrame) -> DataFrame:
+    """The numbers ``first`` and ``second`` of filings that are close; people and vehicles don't travel for it."""
+    places = rows.select(F.struct("a.time", "a.Km", "a.ID", "number").alias("a"), *ROAD)
+    hour, band = F.floor(F.col("a.time") / WITHIN_S), F.floor(F.col("a.Km") / WITHIN_KM)
+    home = places.select(*ROAD, F.col("a").alias("b"), hour.alias("hour"), band.alias("band"))
+    near = places.withColumn("hour", F.explode(F.array(hour - 1, hour))).withColumn("band", F.explode(F.array(band - 1, band, band + 1)))
+    # The earlier filing comes second; of two at the same second, that with the smaller place and then id.
+    before = F.struct("b.time", "b.Km", "b.ID") < F.struct("a.time", "a.Km", "a.ID")
+    return near.join(home, [*ROAD, "hour", "band"]).where(
+        before & (F.col("a.time") - F.col("b.time") <= WITHIN_S) & (F.abs(F.col("a.Km") - F.col("b.Km")) <= WITHIN_KM)).select(
+        F.col("a.number").alias("first"), F.col("b.number").alias("second"))
+
+
 def duplicate_accidents(given: DataFrame, at_least: float = 0.5) -> DataFrame:
     """Pairs of ``filings`` that are probably one crash, with the estimated chance ``p_same``.
 
@@ -87,19 +100,17 @@ def duplicate_accidents(given: DataFrame, at_least: float = 0.5) -> DataFrame:
     cells of an hour and two kilometres. Ids take no part in the search.
     """
     spark = given.sparkSession
-    rows = given.where("time IS NOT NULL AND Km IS NOT NULL AND UF IS NOT NULL AND Br IS NOT NULL AND Sentido_via IS NOT NULL").select(
-        F.struct("ID", "time", "Km", _numbered("people").alias("people"), _numbered("vehicles").alias("vehicles")).alias("a"), *ROAD)
-    hour, band = F.floor(F.col("a.time") / WITHIN_S), F.floor(F.col("a.Km") / WITHIN_KM)
-    cell = [*ROAD, "hour", "band"]
-    home = rows.select(*ROAD, F.col("a").alias("b"), hour.alias("hour"), band.alias("band"))
-    near = rows.withColumn("hour", F.explode(F.array(hour - 1, hour))).withColumn("band", F.explode(F.array(band - 1, band, band + 1)))
-    # The earlier filing comes second; of two at the same second, that with the smaller place and then id.
-    before = F.struct("b.time", "b.Km", "b.ID") < F.struct("a.time", "a.Km", "a.ID")
-    close = near.join(home, cell).where(before & (F.col("a.time") - F.col("b.time") <= WITHIN_S)
-                                        & (F.abs(F.col("a.Km") - F.col("b.Km")) <= WITHIN_KM))
     path = new_path(spark, work_path(spark, "duplicates", uuid.uuid4().hex))
-    _levels(close).write.parquet(path)
-    pairs = spark.read.parquet(path)
+    # Written once, with a number for each filing: ids may repeat.
+    given.where("time IS NOT NULL AND Km IS NOT NULL AND UF IS NOT NULL AND Br IS NOT NULL AND Sentido_via IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("number"),
+        F.struct("ID", "time", "Km", _numbered("people").alias("people"), _numbered("vehicles").alias("vehicles")).alias("a"),
+        *ROAD).write.parquet(f"{path}/filings")
+    rows = spark.read.parquet(f"{path}/filings")
+    close = _close(rows).join(rows.select(F.col("number").alias("first"), "a"), "first").join(
+        rows.select(F.col("number").alias("second"), F.col("a").alias("b")), "second")
+    _levels(close).write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
 
     following = Window.partitionBy(*ROAD, F.floor(F.col("a.time") / (86400 * 7))).orderBy("a.time", "a.Km")
     apart = _levels(rows.withColumn("b", F.lag("a").over(following)).where(F.col("a.time") - F.col("b.time") > WITHIN_S))
