@@ -80,6 +80,16 @@ def _fatal_counts(fatal: DataFrame, sets: list[list[str]]) -> DataFrame:
     return fatal.select("conditions").mapInArrow(run, "conditions array<string>, fatal long")
 
 
+def frequent_sets(accidents: DataFrame, total: int, min_share: float) -> DataFrame:
+    """(conditions, accidents) of every set that ``min_share`` of the ``total`` accidents have, kept once it is found."""
+    # The share given to FP-growth is a little lower, so that rounding loses no set; the exact test follows.
+    mined = FPGrowth(itemsCol="conditions", minSupport=min_share * (1 - 1e-9)).fit(accidents).freqItemsets
+    often = mined.where(F.col("freq") >= F.lit(min_share) * total - 1e-6).select(
+        F.array_sort("items").alias("conditions"), F.col("freq").alias("accidents")).persist(StorageLevel.MEMORY_AND_DISK)
+    often.count()  # finds the sets of all partitions at once; an iterator over the rows would wait for one after the other
+    return often
+
+
 def fatal_condition_sets(m: Model, min_share: float = MIN_SHARE, sets_at_once: int = SETS_AT_ONCE) -> DataFrame:
     """Every set of conditions that at least ``min_share`` of all accidents have, and how much deadlier it is.
 
@@ -93,10 +103,7 @@ def fatal_condition_sets(m: Model, min_share: float = MIN_SHARE, sets_at_once: i
     schema = "conditions array<string>, accidents long, fatal long, lift double"
     if not total:
         return spark.createDataFrame([], schema)
-    # The share given to FP-growth is a little lower, so that rounding loses no set; the exact test follows.
-    mined = FPGrowth(itemsCol="conditions", minSupport=min_share * (1 - 1e-9)).fit(accidents).freqItemsets
-    often = mined.where(F.col("freq") >= F.lit(min_share) * total - 1e-6).select(
-        F.array_sort("items").alias("conditions"), F.col("freq").alias("accidents")).persist(StorageLevel.MEMORY_AND_DISK)
+    often = frequent_sets(accidents, total, min_share)
     counts, sets = [], []
     for row in often.select("conditions").toLocalIterator():
         sets.append(row[0])
