@@ -21,7 +21,7 @@ OLDEST = 116
 def people_at_risk(landed: DataFrame) -> DataFrame:
     """(factors, died) of each person of an accident whose state is known, people without a vehicle too."""
     named = clean_text("pesid").isNotNull() & clean_text("tipo_envolvido").isNotNull() & clean_text("id").isNotNull()
-    lines = landed.where(named).select(*typed_columns(landed))
+    lines = landed.where(named).select(*typed_columns())
     people = lines.groupBy("id", "pesid").agg(
         *(F.min(c).alias(c) for c in [*FACTORS, "tipo_envolvido", "estado_fisico"]))
     age = F.when(F.col("idade").between(0, OLDEST), (F.floor(F.col("idade") / 10) * 10).cast("string"))
